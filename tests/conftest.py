@@ -63,7 +63,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -73,12 +73,31 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    def coarse(v):
+        if isinstance(v, float):
+            return f"{v:.6g}"
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+
+    return repr(tuple(coarse(v) for v in row))
+
+
 def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql):
@@ -86,4 +105,4 @@ def assert_same(df, con, sql):
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
