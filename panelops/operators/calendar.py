@@ -156,3 +156,19 @@ def expand_trading_days(ranges: DataFrame, calendar: DataFrame, start_col: str,
     tagged = tagged.withColumn("_any", F.max(F.col("_is_trade").cast("int")).over(w) > 0)
     keep = F.col("_is_trade") | (F.lit(fallback) & ~F.col("_any") & (F.weekday(out_col) < 5))
     return tagged.where(keep).drop(rid, "_is_trade", "_any")
+
+
+def nth_trading_day_before(dates: DataFrame, calendar: DataFrame, n: int, date_col: str = "date", out_col: str = "nth_before") -> DataFrame:
+    """For each distinct date, the ``n``-th latest trading day strictly before it (null if
+    the calendar has fewer).  The calendar is numbered once; each date finds its previous
+    trading day by interval and steps back ``n - 1`` positions by an equi-join."""
+    cal = trading_days(calendar)
+    # The calendar is a bounded dimension, so numbering it with one window is cheap.
+    numbered = cal.withColumn("_i", F.row_number().over(Window.orderBy("trade_date")))
+    intervals = numbered.withColumn("_next", F.lead("trade_date").over(Window.orderBy("trade_date")))
+    probe = dates.select(F.col(date_col).alias("_d")).distinct()
+    iv = F.broadcast(intervals)
+    prev = probe.join(iv, (F.date_sub(probe["_d"], 1) >= iv["trade_date"]) & (iv["_next"].isNull() | (F.date_sub(probe["_d"], 1) < iv["_next"])), "left")
+    prev = prev.select("_d", (F.col("_i") - (n - 1)).alias("_j"))
+    back = F.broadcast(numbered.select(F.col("_i").alias("_j"), F.col("trade_date").alias(out_col)))
+    return prev.join(back, "_j", "left").select(F.col("_d").alias(date_col), out_col)
