@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelops.session import checkpoint_root
 from panelops.sources import files
 
 CURRENT_POINTER = "_CURRENT"
@@ -90,10 +91,13 @@ def sync_if_incomplete(spark: SparkSession, incoming: DataFrame, target_path: st
     """Per ``by`` value: ``insert`` if the table is new, ``skip`` when stored and incoming
     counts are equal (unless forced), otherwise ``replace``; then loads only what is not
     skipped.  Returns ``(by, action, existing_rows, incoming_rows)``."""
-    plan = sync_plan(spark, incoming, target_path, by, force)
+    checkpoint_root(spark)
+    # The plan reads the stored table, which the load below rewrites: materialise it first
+    # (one row per day) in the shared checkpoint folder.
+    plan = sync_plan(spark, incoming, target_path, by, force).checkpoint(eager=True)
     todo = plan.where(F.col("action") != "skip").select(by)
     rows = incoming.join(todo, by, "left_semi")
-    if plan.where(F.col("action") != "skip").limit(1).count():
+    if todo.limit(1).count():
         replace_partitions(rows, target_path, by)
     return plan
 
