@@ -44,6 +44,26 @@ def day_spine(start, end, name: str = "date") -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(_as_date(start), _as_date(end))).alias(name))
 
 
+MAX_GRID_DAYS = 4000  # about 16 years of calendar days
+
+
+def attach_days(df: DataFrame, days: DataFrame, name: str = "day", max_days: int = MAX_GRID_DAYS) -> DataFrame:
+    """Pair every row of ``df`` with every day of a short, bounded list of days.
+
+    Grids such as task x day or node x day are the product of an entity table and a window
+    of the calendar.  The day list is checked to hold at most ``max_days`` dates, brought to
+    the driver (a few kilobytes) and exploded as a literal array, so the grid is a narrow
+    projection of ``df`` that keeps its partitioning: no cross join and no shuffle.
+    """
+    col = days.columns[0]
+    picked = days.select(F.col(col).cast("date").alias("_d")).where(F.col("_d").isNotNull()).distinct()
+    values = sorted(r[0] for r in picked.limit(max_days + 1).collect())
+    if len(values) > max_days:
+        raise ValueError(f"a day grid is limited to {max_days} days")
+    arr = F.array(*[F.lit(v) for v in values]).cast("array<date>")
+    return df.withColumn(name, F.explode(arr))
+
+
 def previous_trading_day(dates: DataFrame, calendar: DataFrame, date_col: str = "date", out_col: str = "prev_trade_date") -> DataFrame:
     """Backward as-of lookup: greatest trading day on or before ``date - 1``, else ``date - 1``.
 
@@ -129,11 +149,7 @@ def flag_expected(df: DataFrame, calendar: DataFrame, date_col: str, freq_col: s
 
 def expected_days(calendar: DataFrame, start, end) -> DataFrame:
     """``(frequency, date, expected)`` for every frequency and calendar day in ``[start, end]``."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    freqs = spark.createDataFrame([(f,) for f in FREQUENCIES], "frequency string")
-    grid = freqs.crossJoin(day_spine(start, end))  # 3 frequencies x days: a bounded generated grid
+    grid = day_spine(start, end).withColumn("frequency", F.explode(F.array(*[F.lit(f) for f in FREQUENCIES])))
     return flag_expected(grid, calendar, "date", "frequency").select("frequency", "date", "expected")
 
 

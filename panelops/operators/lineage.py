@@ -4,7 +4,7 @@ cycles and downstream impact.
 All pipelines are processed at once as node rows ``(pipeline_id, task_id)`` and edge rows
 ``(pipeline_id, parent, child)``.  Graph walks are frontier loops of joins: each step is a
 distributed join, the loop stops when a step changes nothing, and ``checkpoint()`` cuts the
-lineage every few steps (never a machine-local checkpoint).  The number of steps is bounded
+plan and lineage at every step (never a machine-local checkpoint).  The number of steps is bounded
 by the longest path of any pipeline, not by the number of pipelines.
 """
 
@@ -18,7 +18,6 @@ from panelops.session import checkpoint_root
 
 NODE_SCHEMA = "array<struct<task_id:string,x:double,y:double>>"
 EDGE_SCHEMA = "array<struct<`from`:string,`to`:string>>"
-CHECKPOINT_EVERY = 4
 
 
 def _is_array(c: str) -> Column:
@@ -75,13 +74,12 @@ def graph_entries(pipelines: DataFrame) -> DataFrame:
     return explicit.unionByName(roots)
 
 
-def _checkpointed(df: DataFrame, step: int) -> DataFrame:
-    """Keep a loop's state between steps: cached, and every few steps written to the
-    shared checkpoint folder so the lineage stays short and survives lost executors."""
-    if step > 0 and step % CHECKPOINT_EVERY == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=False)
-    return df.persist()
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Keep a loop's state between steps: written to the shared checkpoint folder, which
+    cuts both the plan and the lineage (so neither grows with the number of steps) and
+    survives lost executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def graph_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -96,12 +94,12 @@ def graph_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     level = 0
     while True:
         targets = e.select("pipeline_id", F.col("child").alias("task_id"))
-        free = remaining.join(targets, keys, "left_anti").withColumn("level", F.lit(level)).persist()
+        free = _checkpointed(remaining.join(targets, keys, "left_anti").withColumn("level", F.lit(level)))
         if free.limit(1).count() == 0:
             break
         levelled = free if levelled is None else levelled.unionByName(free)
-        remaining = _checkpointed(remaining.join(free.select(*keys), keys, "left_anti"), level + 1)
-        e = _checkpointed(e.join(free.select("pipeline_id", F.col("task_id").alias("parent")), ["pipeline_id", "parent"], "left_anti"), level + 1)
+        remaining = _checkpointed(remaining.join(free.select(*keys), keys, "left_anti"))
+        e = _checkpointed(e.join(free.select("pipeline_id", F.col("task_id").alias("parent")), ["pipeline_id", "parent"], "left_anti"))
         level += 1
     all_nodes = nodes.select(*keys).distinct()
     out = all_nodes.join(levelled, keys, "left") if levelled is not None else all_nodes.withColumn("level", F.lit(None).cast("int"))
@@ -119,7 +117,7 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     while True:
         has_in = edges.select("pipeline_id", F.col("child").alias("task_id"))
         has_out = edges.select("pipeline_id", F.col("parent").alias("task_id"))
-        kept = _checkpointed(nodes.join(has_in, keys, "left_semi").join(has_out, keys, "left_semi"), step)
+        kept = _checkpointed(nodes.join(has_in, keys, "left_semi").join(has_out, keys, "left_semi"))
         n_kept = kept.count()
         if n_kept == n_nodes:
             return nodes, edges
@@ -127,7 +125,7 @@ def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         edges = edges.join(kept.withColumnRenamed("task_id", "parent"), ["pipeline_id", "parent"], "left_semi").join(
             kept.withColumnRenamed("task_id", "child"), ["pipeline_id", "child"], "left_semi"
         )
-        edges = _checkpointed(edges, step)
+        edges = _checkpointed(edges)
         step += 1
 
 
@@ -141,9 +139,9 @@ def _propagate_min(labels: DataFrame, edges: DataFrame, src: str, dst: str) -> D
         sent = sent.join(labels.select("pipeline_id", F.col("task_id").alias(dst), F.col("group").alias("_g2")), ["pipeline_id", dst])
         sent = sent.where(F.col("_g1") == F.col("_g2")).select("pipeline_id", F.col(dst).alias("task_id"), "_l")
         best = sent.groupBy(*keys).agg(F.min("_l").alias("_m"))
-        new = labels.join(best, keys, "left").withColumn("_new", F.least("label", F.coalesce("_m", "label")))
+        new = _checkpointed(labels.join(best, keys, "left").withColumn("_new", F.least("label", F.coalesce("_m", "label"))))
         changed = new.where(F.col("_new") < F.col("label")).limit(1).count()
-        labels = _checkpointed(new.select(*keys, "group", F.col("_new").alias("label")), step + 1)
+        labels = new.select(*keys, "group", F.col("_new").alias("label"))
         if not changed:
             return labels
         step += 1
@@ -172,7 +170,7 @@ def cycle_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         sizes = comp.groupBy("pipeline_id", "group").agg(F.count("*").alias("_size"))
         members = comp.join(sizes, ["pipeline_id", "group"]).where(F.col("_size") > 1).select(*keys)
         found = members if found is None else found.unionByName(members)
-        current = _checkpointed(bwd.where(F.col("label") != "").select(*keys, "group"), 0)
+        current = _checkpointed(bwd.where(F.col("label") != "").select(*keys, "group"))
     out = self_loops if found is None else found.unionByName(self_loops)
     return out.distinct()
 
@@ -229,10 +227,10 @@ def graph_downstream(edges: DataFrame, tasks: DataFrame, seeds: DataFrame) -> Da
         nxt = nxt.where(F.col("task_id") != F.col("seed_task_id"))
         if reached is not None:
             nxt = nxt.join(reached, keys, "left_anti")
-        nxt = nxt.persist()
+        nxt = _checkpointed(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = nxt if reached is None else _checkpointed(reached.unionByName(nxt), step + 1)
+        reached = nxt if reached is None else _checkpointed(reached.unionByName(nxt))
         frontier = nxt
         step += 1
     if reached is None:

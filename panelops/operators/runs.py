@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from panelops.functions import labels
 from panelops.functions import runs as rf
 from panelops.functions.dates import epoch_seconds_to_wall_clock, whole_seconds_between
+from panelops.operators.calendar import attach_days
 
 HEARTBEAT_TTL_SECONDS = 90
 DEFAULT_TIMEOUT_SECONDS = 3600
@@ -87,7 +88,7 @@ def coverage_status(runs: DataFrame, cells: DataFrame | None = None) -> DataFram
 def task_day_coverage(runs: DataFrame, tasks: DataFrame, days: DataFrame) -> DataFrame:
     """Task-by-day grid: coverage status, or ``not_downloaded`` when no run covers the day."""
     d = F.broadcast(days.select(F.col(days.columns[0]).alias("day")))  # a short list of days
-    grid = tasks.select("task_id").distinct().crossJoin(d)
+    grid = attach_days(tasks.select("task_id").distinct(), d, "day")
     cov = coverage_status(runs.join(tasks.select("task_id"), "task_id", "left_semi"), None)
     cov = cov.join(d, "day", "left_semi")
     return grid.join(cov, ["task_id", "day"], "left").select(
@@ -194,8 +195,8 @@ def page(df: DataFrame, order: list[Column], page_no: int, size: int, limits: tu
     skip = (page_no - 1) * size
     rows = df.orderBy(*order).offset(skip).limit(size)
     ranked = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + F.lit(skip)).cast("bigint"))
-    total = df.agg(F.count("*").alias("total"))
-    return ranked.crossJoin(total)  # the right side is one row
+    total = df.count()
+    return ranked.withColumn("total", F.lit(total).cast("bigint"))
 
 
 def heartbeats(messages: DataFrame) -> DataFrame:

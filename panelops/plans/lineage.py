@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelops.functions import labels
 from panelops.functions.runs import duration_seconds
 from panelops.operators import lineage
-from panelops.operators.calendar import recent_trading_days
+from panelops.operators.calendar import attach_days, recent_trading_days
 from panelops.session import fresh_folder
 from panelops.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def dag_day_status(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, n_
     runs = runs.withColumn("day", F.to_date("start_time")).join(F.broadcast(days), "day", "left_semi")
     pick = F.max(F.struct((F.col("status") == 1).alias("ok"), "start_time", "exec_id", "status", "end_time"))
     best = runs.groupBy("task_id", "day").agg(pick.alias("_b"))
-    grid = nodes.crossJoin(F.broadcast(days))  # pipeline nodes x a handful of days
+    grid = attach_days(nodes, days, "day")
     j = grid.join(best, ["task_id", "day"], "left")
     return j.select(
         "pipeline_id",
