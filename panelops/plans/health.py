@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from panelops.functions import labels
 from panelops.operators import calendar as cal
-from panelops.operators import health
+from panelops.operators import counts, health
+from panelops.session import fresh_folder
+from panelops.sources import sinks
 from panelops.sources.tables import read_table
 
 # Monitor groups known to the monitoring service, in display order (sort order 1 to 5).
@@ -91,3 +93,30 @@ def previous_trading_day(spark: SparkSession, root: str) -> DataFrame:
 def recent_trading_days(spark: SparkSession, root: str, as_of: str = "2024-06-28", n: int = 30) -> DataFrame:
     """The last ``n`` trading days on or before ``as_of``."""
     return cal.recent_trading_days(read_table(spark, root, "trade_days"), as_of, n)
+
+
+# Monitored tables of the raw feeds and their date columns; ``bar_archive`` is listed on
+# purpose although it is not delivered, so the job always shows how a failed read looks.
+COUNTED_TABLES = [
+    ("bar_feed", "datetime", "timestamp"),
+    ("panel_feed", "date", "date"),
+    ("member_feed", "date", "date"),
+    ("code_map", "date", "date"),
+    ("feed_batches", "request_date", "date"),
+    ("bar_archive", "date", "date"),
+]
+COUNT_START = "2024-01-01"
+COUNT_END = "2024-06-30"
+
+
+def daily_row_counts(spark: SparkSession, root: str, start: str = COUNT_START, end: str = COUNT_END) -> DataFrame:
+    """Per monitored table and calendar day: row count and status, then upserted into the
+    snapshot table by ``(table_name, date)``; returns the upserted rows read back."""
+    tables = [
+        counts.CountedTable(name, (lambda n=name: read_table(spark, root, n)), col, enc) for name, col, enc in COUNTED_TABLES
+    ]
+    result = counts.daily_row_counts(spark, tables, start, end)
+    target = fresh_folder(spark, "row_count_snapshots")
+    stored = sinks.upsert(spark, target, result, ["table_name", "date"])
+    names = [t[0] for t in COUNTED_TABLES]
+    return stored.where(F.col("table_name").isin(names) & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from panelops.functions import labels
 from panelops.functions.runs import duration_seconds
-from panelops.operators import lineage
+from panelops.operators import cascade, lineage
 from panelops.operators.calendar import attach_days, recent_trading_days
-from panelops.session import fresh_folder
+from panelops.session import checkpoint_root, fresh_folder
+from panelops.sources import sinks
 from panelops.sources.tables import read_table
 
 IMPACT_DAY = "2024-06-28"
@@ -74,3 +75,22 @@ def dag_day_status(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, n_
         F.col("_b.end_time").alias("end_time"),
         duration_seconds(F.col("_b.start_time"), F.col("_b.end_time")).alias("duration_s"),
     )
+
+
+def delete_cascade(spark: SparkSession, root: str, mode: str = cascade.CASCADE) -> DataFrame:
+    """Delete disabled tasks with their runs and every pipeline edge touching them.
+
+    The three tables are copied into a versioned store, rewritten without the removed rows
+    and published together in one switch; returns the list of removed rows."""
+    tasks = read_table(spark, root, "task_defs")
+    runs = read_table(spark, root, "task_runs")
+    pipelines = read_table(spark, root, "dag_defs")
+    doomed = tasks.where(~F.col("enabled")).select("task_id")
+    store = fresh_folder(spark, "control_tables")
+    sinks.publish_together({"task_defs": tasks, "task_runs": runs, "dag_defs": pipelines}, store)
+    current = {name: sinks.read_current_table(spark, store, name) for name in ("task_defs", "task_runs", "dag_defs")}
+    removed = cascade.cascade_plan(current["task_defs"], current["task_runs"], current["dag_defs"], doomed, mode)
+    checkpoint_root(spark)
+    removed = removed.checkpoint(eager=True)  # the plan reads the version the switch below replaces
+    sinks.publish_together(cascade.apply_cascade(current["task_defs"], current["task_runs"], current["dag_defs"], removed), store)
+    return removed

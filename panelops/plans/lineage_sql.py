@@ -149,3 +149,14 @@ SELECT g.pipeline_id, g.task_id, g.day, r.exec_id,
        CASE WHEN r.end_time >= r.start_time THEN date_diff('second', date_trunc('second', r.start_time), date_trunc('second', r.end_time)) END AS duration_s
 FROM grid g LEFT JOIN ranked r ON r.task_id = g.task_id AND r.day = g.day AND r.rn = 1
 """
+
+DELETE_CASCADE_SQL = f"""
+WITH {_PARSED},
+doomed AS (SELECT task_id FROM task_defs WHERE NOT enabled)
+SELECT 'task_defs' AS table_name, task_id AS row_id FROM doomed
+UNION ALL
+SELECT 'task_runs', exec_id FROM task_runs WHERE task_id IN (SELECT task_id FROM doomed)
+UNION ALL
+SELECT 'edges', pipeline_id || ':' || parent || '>' || child
+FROM e WHERE parent IN (SELECT task_id FROM doomed) OR child IN (SELECT task_id FROM doomed)
+"""

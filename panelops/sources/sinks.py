@@ -149,6 +149,24 @@ def publish(df: DataFrame, path: str) -> int:
     return nxt
 
 
+def publish_together(tables: dict[str, DataFrame], path: str) -> int:
+    """Write several tables as one new version and switch readers to all of them at once:
+    the pointer names the version only after every table is written."""
+    spark = next(iter(tables.values())).sparkSession
+    known = _versions(spark, path)
+    nxt = (max(known) + 1) if known else 1
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v{nxt:08d}/{name}")
+    files.write_text(spark, f"{path.rstrip('/')}/{CURRENT_POINTER}", str(nxt))
+    return nxt
+
+
+def read_current_table(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """One table of the published version written by :func:`publish_together`."""
+    v = current_version(spark, path)
+    return None if v is None else spark.read.parquet(f"{path.rstrip('/')}/v{v:08d}/{name}")
+
+
 def merge_upsert(current: DataFrame | None, updates: DataFrame, keys: list[str], update_cols: list[str] | None = None) -> DataFrame:
     """Insert new keys; on a matched key change only ``update_cols`` (all non-key columns
     when None; an empty list keeps the stored row, i.e. insert-ignore).  ``updates`` must

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelops.operators import health
 from panelops.plans import health as jobs
 from panelops.plans import health_sql as sql
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
     ("table_health", jobs.table_health, sql.TABLE_HEALTH_SQL),
@@ -71,3 +71,43 @@ def test_anomaly_rules(spark, history, count, freq, base, anomaly):
     m = health.health_matrix(snapshots, monitors, calendar).where(F.col("date") == day).first()
     assert m["baseline"] == base
     assert m["anomaly"] is anomaly
+
+
+COUNTED_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 DAY) t(d)),
+c AS (
+  SELECT 'bar_feed' AS table_name, CAST(datetime AS DATE) AS date, count(*) AS n FROM bar_feed GROUP BY 2
+  UNION ALL SELECT 'panel_feed', date, count(*) FROM panel_feed GROUP BY 2
+  UNION ALL SELECT 'member_feed', date, count(*) FROM member_feed GROUP BY 2
+  UNION ALL SELECT 'code_map', date, count(*) FROM code_map GROUP BY 2
+  UNION ALL SELECT 'feed_batches', request_date, count(*) FROM feed_batches GROUP BY 2
+),
+t AS (SELECT * FROM (VALUES ('bar_feed'), ('panel_feed'), ('member_feed'), ('code_map'), ('feed_batches')) v(table_name))
+SELECT t.table_name, days.date, coalesce(c.n, 0) AS row_count,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'success' ELSE 'zero' END AS status
+FROM t CROSS JOIN days LEFT JOIN c ON c.table_name = t.table_name AND c.date = days.date
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_row_counts(spark, scale):
+    root = data_dir(scale)
+    got = jobs.daily_row_counts(spark, root)
+    assert_same(got.where("status != 'failed'").drop("error_message"), duck(root), COUNTED_SQL)
+    failed = got.where("table_name = 'bar_archive'").collect()
+    assert len(failed) == 182
+    assert all(r.status == "failed" and r.row_count == -1 and 0 < len(r.error_message) <= 4000 for r in failed)
+
+
+def test_row_count_upsert_is_idempotent(spark, small_dir):
+    from panelops.operators import counts
+    from panelops.session import fresh_folder
+    from panelops.sources import sinks
+
+    t = [counts.CountedTable("code_map", lambda: spark.read.parquet(f"{small_dir}/code_map.parquet"), "date")]
+    result = counts.daily_row_counts(spark, t, "2024-01-01", "2024-01-31")
+    target = fresh_folder(spark, "count-upsert")
+    first = sinks.upsert(spark, target, result, ["table_name", "date"])
+    second = sinks.upsert(spark, target, result, ["table_name", "date"])
+    assert first.count() == second.count() == 31
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))

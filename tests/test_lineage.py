@@ -93,6 +93,7 @@ CASES = [
     ("graph_levels", jobs.graph_levels, sql.GRAPH_LEVELS_SQL),
     ("graph_downstream", jobs.graph_downstream, sql.GRAPH_DOWNSTREAM_SQL),
     ("dag_day_status", jobs.dag_day_status, sql.DAG_DAY_STATUS_SQL),
+    ("delete_cascade", jobs.delete_cascade, sql.DELETE_CASCADE_SQL),
 ]
 
 
@@ -138,3 +139,38 @@ def test_downstream_goes_through_enabled_children_only(spark, graph_dir):
 def test_graph_tables_writes_node_and_edge_tables(spark, graph_dir):
     counts = {r.pipeline_id: (r.n_nodes, r.n_edges) for r in jobs.graph_tables(spark, graph_dir).collect()}
     assert counts["pl_bad"] == (0, 0) and counts["pl_self"] == (4, 4) and counts["pl_edges_only"] == (0, 2)
+
+
+def test_cascade_rewrites_all_three_tables_in_one_switch(spark, graph_dir):
+    from panelops.operators import cascade
+    from panelops.session import fresh_folder
+    from panelops.sources import sinks
+
+    tasks, runs, pipes = (spark.read.parquet(f"{graph_dir}/{t}.parquet") for t in ("task_defs", "task_runs", "dag_defs"))
+    doomed = tasks.where("task_id IN ('a', 'q', 'b')").select("task_id")
+    removed = cascade.cascade_plan(tasks, runs, pipes, doomed).checkpoint(eager=True)
+    store = fresh_folder(spark, "cascade-test")
+    version = sinks.publish_together(cascade.apply_cascade(tasks, runs, pipes, removed), store)
+    assert version == 1
+    left = {n: sinks.read_current_table(spark, store, n) for n in ("task_defs", "task_runs", "dag_defs")}
+    assert {r.task_id for r in left["task_defs"].collect()} == set(TASKS) - {"a", "q", "b"}
+    assert {r.task_id for r in left["task_runs"].collect()} == {"x", "c", "g"}
+    edges = {r.pipeline_id: json.loads(r.edges) for r in left["dag_defs"].collect() if r.pipeline_id != "pl_bad"}
+    assert edges["pl_diamond"][0] == {"from": "c", "to": "d"} and len(edges["pl_diamond"]) == 5
+    assert edges["pl_edges_only"] == []  # both edges touch q
+    assert [e for e in edges["pl_dangling"]] == [{"from": "m", "to": "n"}]
+    assert {r.pipeline_id: r.edges for r in left["dag_defs"].collect()}["pl_bad"] == "not json"
+
+
+def test_restrict_refuses_tasks_with_runs_or_edges(spark, graph_dir):
+    from panelops.operators import cascade
+
+    tasks, runs, pipes = (spark.read.parquet(f"{graph_dir}/{t}.parquet") for t in ("task_defs", "task_runs", "dag_defs"))
+    doomed = tasks.where("task_id IN ('a', 'r', 'b', 'n')").select("task_id")
+    got = {r.row_id for r in cascade.cascade_plan(tasks, runs, pipes, doomed, cascade.RESTRICT).collect()}
+    # a has runs; r, b and n have edges: nothing may go.
+    assert got == set()
+    doomed = tasks.where("task_id IN ('a', 'w')").select("task_id")
+    pipes_without_w = pipes.where("pipeline_id != 'pl_cycle'")
+    got = {r.row_id for r in cascade.cascade_plan(tasks, runs, pipes_without_w, doomed, cascade.RESTRICT).collect()}
+    assert got == {"w"}
