@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from panelops.functions import labels
 from panelops.operators import calendar as cal
+from panelops.operators import catalog as mcat
 from panelops.operators import counts, health
 from panelops.session import fresh_folder
-from panelops.sources import sinks
+from panelops.sources import catalog, sinks
 from panelops.sources.tables import read_table
 
 # Monitor groups known to the monitoring service, in display order (sort order 1 to 5).
@@ -120,3 +121,22 @@ def daily_row_counts(spark: SparkSession, root: str, start: str = COUNT_START, e
     stored = sinks.upsert(spark, target, result, ["table_name", "date"])
     names = [t[0] for t in COUNTED_TABLES]
     return stored.where(F.col("table_name").isin(names) & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+CATALOG_DATABASE = "dfs://ops_test"
+CATALOG_TABLES = [
+    "trade_days", "code_map", "bar_feed", "panel_feed", "feed_batches", "member_feed",
+    "monitors", "row_snapshots", "task_defs", "task_runs", "dag_defs", "agent_messages",
+]
+
+
+def sync_monitor_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Monitors derived from the column catalog of the folder's tables, merged into the
+    stored monitors (user settings kept, vanished tables removed unless their database
+    failed to list); returns the derived monitors."""
+    columns, failed_tables = catalog.column_catalog(spark, root, CATALOG_TABLES, CATALOG_DATABASE)
+    derived = mcat.derive_monitors(columns)
+    failed_dbs = [CATALOG_DATABASE] if failed_tables else []
+    target = fresh_folder(spark, "monitors")
+    sinks.publish(mcat.sync_monitors(derived, read_table(spark, root, "monitors"), failed_dbs), target)
+    return derived

@@ -174,3 +174,33 @@ SELECT CAST(row_number() OVER (ORDER BY trade_date DESC) AS INT) AS rank, trade_
 FROM trade_days WHERE trade_date <= DATE '2024-06-28'
 QUALIFY rank <= 30
 """
+
+SYNC_MONITOR_CATALOG_SQL = """
+WITH cols AS (
+  SELECT 'dfs://ops_test' AS database, table_name, column_name, column_index AS ordinal, data_type
+  FROM duckdb_columns()
+  WHERE table_name IN ('trade_days', 'code_map', 'bar_feed', 'panel_feed', 'feed_batches', 'member_feed',
+                       'monitors', 'row_snapshots', 'task_defs', 'task_runs', 'dag_defs', 'agent_messages')
+),
+scored AS (
+  SELECT *,
+         CASE lower(column_name)
+           WHEN 'date' THEN 1 WHEN 'trade_date' THEN 2 WHEN 'report_date' THEN 3 WHEN 'update_date' THEN 4
+           WHEN 'end_date' THEN 5 WHEN 'datetime' THEN 6 WHEN 'time' THEN 7
+           ELSE CASE WHEN lower(column_name) LIKE '%date%' OR data_type = 'DATE' OR data_type LIKE 'TIMESTAMP%'
+                     THEN 100 + ordinal END
+         END AS priority
+  FROM cols
+),
+picked AS (
+  SELECT *, row_number() OVER (PARTITION BY database, table_name ORDER BY priority) AS rn
+  FROM scored WHERE priority IS NOT NULL
+)
+SELECT substr(regexp_replace('mon_' || database || '_' || table_name, '[^A-Za-z0-9]+', '_', 'g'), 1, 64) AS monitor_id,
+       database, table_name, column_name AS date_column,
+       CASE WHEN data_type = 'VARCHAR' THEN 'iso_text'
+            WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT') THEN 'yyyymmdd'
+            WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+            ELSE 'date' END AS date_format
+FROM picked WHERE rn = 1
+"""

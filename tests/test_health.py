@@ -111,3 +111,40 @@ def test_row_count_upsert_is_idempotent(spark, small_dir):
     second = sinks.upsert(spark, target, result, ["table_name", "date"])
     assert first.count() == second.count() == 31
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sync_monitor_catalog(spark, scale):
+    root = data_dir(scale)
+    assert_same(jobs.sync_monitor_catalog(spark, root), duck(root), sql.SYNC_MONITOR_CATALOG_SQL)
+
+
+def test_catalog_picks_and_sync_keeps_user_settings(spark):
+    from panelops.operators import catalog as mcat
+
+    # Invented catalog: preference order, a name fallback, a type fallback, a skipped table.
+    cols = spark.createDataFrame(
+        [
+            ("db/x", "t1", "DateTime", "timestamp_ntz", 1), ("db/x", "t1", "Trade_Date", "int", 2),
+            ("db/x", "t2", "value", "double", 1), ("db/x", "t2", "asof_date_txt", "string", 2),
+            ("db/x", "t3", "stamp", "timestamp", 1), ("db/x", "t4", "value", "double", 1),
+            ("db/x", "a very-long.name" * 5, "date", "date", 1),
+        ],
+        "database string, table_name string, column_name string, data_type string, ordinal int",
+    )
+    got = {r.table_name: (r.monitor_id, r.date_column, r.date_format) for r in mcat.derive_monitors(cols).collect()}
+    assert got["t1"] == ("mon_db_x_t1", "Trade_Date", "yyyymmdd")
+    assert got["t2"] == ("mon_db_x_t2", "asof_date_txt", "iso_text")
+    assert got["t3"] == ("mon_db_x_t3", "stamp", "timestamp")
+    assert "t4" not in got
+    long_id = got["a very-long.name" * 5][0]
+    assert len(long_id) == 64 and "__" not in long_id
+    stored = spark.createDataFrame(
+        [("mon_db_x_t1", "db/x", "t1", "old", "date", False, 0.9), ("mon_db_x_gone", "db/x", "gone", "date", "date", True, None),
+         ("mon_db_y_t9", "db/y", "t9", "date", "date", True, None)],
+        "monitor_id string, database string, table_name string, date_column string, date_format string, enabled boolean, anomaly_threshold_pct double",
+    )
+    after = {r.monitor_id: r for r in mcat.sync_monitors(mcat.derive_monitors(cols), stored, ["db/y"]).collect()}
+    assert after["mon_db_x_t1"].date_column == "Trade_Date" and after["mon_db_x_t1"].enabled is False
+    assert after["mon_db_x_t1"].anomaly_threshold_pct == 0.9
+    assert "mon_db_x_gone" not in after and "mon_db_y_t9" in after and after["mon_db_x_t2"].enabled is True
