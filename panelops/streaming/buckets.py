@@ -1,0 +1,82 @@
+"""Replay-safe keyed tables for ``foreachBatch`` sinks.
+
+A sink table is partitioned by a hash bucket of its key.  Each micro-batch rewrites only
+the buckets its rows touch: the stored rows of those buckets and the new rows are reduced
+by a caller-given function (keep the first, the latest, a sum ...) and the buckets are
+replaced with dynamic partition overwrite.  The reduced rows are checkpointed to the
+shared folder before the overwrite, because a path being read is never overwritten.
+
+Reductions are idempotent (applying the same batch twice gives the same rows), so a batch
+replayed after a restart from the stream checkpoint neither loses nor repeats anything.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelops.session import checkpoint_root
+from panelops.sources import files
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+
+
+def read_buckets(df_path: str, spark, buckets: list[int] | None = None) -> DataFrame | None:
+    if not files.exists(spark, df_path):
+        return None
+    stored = spark.read.parquet(df_path)
+    if buckets is not None:
+        stored = stored.where(F.col(BUCKET).isin(buckets))
+    return stored
+
+
+def merge_batch(
+    batch: DataFrame,
+    path: str,
+    bucket_keys: list[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> list[int]:
+    """Merge one micro-batch into the bucketed table at ``path``; returns the touched buckets.
+
+    ``reduce`` receives stored and new rows of the touched buckets together (with the
+    ``_bucket`` column) and returns the rows to keep for those buckets.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn(BUCKET, bucket_of(bucket_keys, n_buckets))
+    touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())  # at most n_buckets ids
+    if not touched:
+        return []
+    stored = read_buckets(path, spark, touched)
+    both = rows if stored is None else stored.unionByName(rows.select(*stored.columns))
+    checkpoint_root(spark)
+    kept = reduce(both).checkpoint(eager=True)
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return touched
+
+
+def keep_first(keys: list[str], order: list[Column]) -> Callable[[DataFrame], DataFrame]:
+    """A reduction keeping, per key, the row that sorts first by ``order``."""
+    from pyspark.sql.window import Window
+
+    def run(df: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+    return run
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates()
+
+
+def replace_buckets(rows: DataFrame, path: str, keys: list[str], n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the buckets that ``rows`` cover with exactly ``rows`` (rebuilt whole elsewhere)."""
+    rows.withColumn(BUCKET, bucket_of(keys, n_buckets)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
