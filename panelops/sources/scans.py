@@ -165,7 +165,7 @@ def scan_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     stays); untagged lines are stdout.  Each file is one record, so numbering needs no
     ordering across tasks.
     """
-    raw = spark.read.option("wholetext", "true").text(folder.rstrip("/") + "/*.log")
+    raw = spark.read.text(folder.rstrip("/") + "/*.log", wholetext=True)
     raw = raw.withColumn("exec_id", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.log$", 1))
     lines = raw.select("exec_id", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line"))
     tag = F.substring("line", 1, 8)
