@@ -2,7 +2,8 @@
 
 Everything is keyed set algebra: doomed keys are joined (``left_semi``/``left_anti``)
 against each dependent table, so the work is a few distributed joins whatever the size of
-the run history.  The doomed key set is small (task definitions) and is broadcast.
+the run history.  No side is hinted for broadcast: AQE broadcasts the doomed keys at run time
+when their measured size allows and keeps a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def _edge_id() -> F.Column:
 
 def touching_edges(pipelines: DataFrame, doomed: DataFrame) -> DataFrame:
     """Distinct ``(pipeline_id, parent, child)`` edges of readable edge arrays with a doomed end."""
-    d = F.broadcast(doomed.select(F.col("task_id").alias("_t")).distinct())
+    d = doomed.select(F.col("task_id").alias("_t")).distinct()
     e = edge_rows(pipelines).where(F.col("parent").isNotNull() & F.col("child").isNotNull()).select("pipeline_id", "parent", "child").distinct()
     hit_parent = e.join(d, e["parent"] == d["_t"], "left_semi")
     hit_child = e.join(d, e["child"] == d["_t"], "left_semi")
@@ -51,9 +52,8 @@ def cascade_plan(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame, doomed
         return d.select(F.lit("task_defs").alias("table_name"), F.col("task_id").alias("row_id"))
     if mode != CASCADE:
         raise ValueError(f"unknown delete mode {mode!r}")
-    bd = F.broadcast(d)
     out_tasks = d.select(F.lit("task_defs").alias("table_name"), F.col("task_id").alias("row_id"))
-    out_runs = runs.join(bd, "task_id", "left_semi").select(F.lit("task_runs").alias("table_name"), F.col("exec_id").alias("row_id"))
+    out_runs = runs.join(d, "task_id", "left_semi").select(F.lit("task_runs").alias("table_name"), F.col("exec_id").alias("row_id"))
     out_edges = touching_edges(pipelines, d).select(F.lit("edges").alias("table_name"), _edge_id().alias("row_id"))
     return out_tasks.unionByName(out_runs).unionByName(out_edges)
 
@@ -61,7 +61,7 @@ def cascade_plan(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame, doomed
 def apply_cascade(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame, removed: DataFrame) -> dict[str, DataFrame]:
     """The three tables without the removed rows.  Edge arrays are rewritten without the
     removed edges; an unreadable edge column is left as it was."""
-    gone_tasks = F.broadcast(removed.where(F.col("table_name") == "task_defs").select(F.col("row_id").alias("task_id")))
+    gone_tasks = removed.where(F.col("table_name") == "task_defs").select(F.col("row_id").alias("task_id"))
     gone_runs = removed.where(F.col("table_name") == "task_runs").select(F.col("row_id").alias("exec_id"))
     gone_edges = removed.where(F.col("table_name") == "edges").select(F.col("row_id").alias("_edge"))
     new_tasks = tasks.join(gone_tasks, "task_id", "left_anti")

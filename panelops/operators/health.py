@@ -41,7 +41,10 @@ def dedup_snapshots(snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("monitor_id", "date").orderBy(
         F.col("checked_at").desc_nulls_last(), F.col("row_count").desc_nulls_last()
     )
-    return snapshots.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    # Hash partitioning by monitor alone also satisfies this window's (monitor, date)
+    # clustering and the per-monitor baseline windows after it: one shuffle in all.
+    by_monitor = snapshots.repartition("monitor_id")
+    return by_monitor.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def _median_of_sorted(s: Column) -> Column:

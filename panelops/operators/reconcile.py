@@ -176,10 +176,10 @@ def write_compare_report(result: dict[str, DataFrame], folder: str, by: str) ->
         df = result[name]
         if by in df.columns:
             # One shuffle by day so each day's report is one file, not one file per task.
-            df.repartition(by).write.mode("overwrite").partitionBy(by).option("header", True).csv(f"{folder}/{name}")
+            df.repartition(by).write.mode("errorifexists").partitionBy(by).option("header", True).csv(f"{folder}/{name}")
         else:
-            df.write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
-    result["summary"].repartition(by).write.mode("overwrite").partitionBy(by).json(f"{folder}/summary")
+            df.write.mode("errorifexists").option("header", True).csv(f"{folder}/{name}")
+    result["summary"].repartition(by).write.mode("errorifexists").partitionBy(by).json(f"{folder}/summary")
 
 
 def snapshot_diff(new: DataFrame, current: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

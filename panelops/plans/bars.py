@@ -103,5 +103,5 @@ def write_shadow_table(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_folder(spark, "bars_daily")
     clean = clean_daily(spark, root)
     # The target exists with its schema; the shadow load never writes to it.
-    clean.limit(0).write.mode("overwrite").parquet(target)
+    clean.limit(0).write.mode("errorifexists").parquet(target)
     return sinks.write_shadow(clean, target, target + sinks.SHADOW_SUFFIX, "date")

@@ -30,17 +30,19 @@ def stage_by_day(df: DataFrame, root: str, date_col: str = "date", if_exists: st
         if clash:
             raise FileExistsError(f"day {clash[0][date_col]} is already staged under {root}")
     todo = df.where(~stems.isin(sorted(existing))) if (existing and if_exists == "skip") else df
-    scratch = scratch or f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    # A new, uniquely named folder of this run (below ``scratch`` when one is given): the
+    # only thing this function ever deletes.
+    work = f"{(scratch or root).rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     staged = todo.withColumn("_stem", stems)
     (
         staged.repartition("_stem")
         .write.mode("overwrite")
         .option("compression", "snappy")
         .partitionBy("_stem")
-        .parquet(scratch)
+        .parquet(work)
     )
     written = []
-    for name, full, is_dir, _ in files.list_dir(spark, scratch):
+    for name, full, is_dir, _ in files.list_dir(spark, work):
         if not is_dir or not name.startswith("_stem="):
             continue
         stem = name.split("=", 1)[1]
@@ -50,7 +52,7 @@ def stage_by_day(df: DataFrame, root: str, date_col: str = "date", if_exists: st
         dest = f"{root.rstrip('/')}/{stem[:4]}/{stem}.parquet"
         files.replace_file(spark, parts[0], dest)
         written.append(stem)
-    files.delete_own(spark, scratch)
+    files.delete_own(spark, work)
     return sorted(written)
 
 
