@@ -29,6 +29,7 @@ def test_no_python_and_no_cartesian_product(spark, job):
 
 
 def test_day_scan_pushes_its_range_and_prunes_columns(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # print whole filter lists
     plan = _plan(bars.scan_day(spark, data_dir("sf0.001")))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PushedFilters: [IsNotNull(datetime)" in scan and "GreaterThanOrEqual(datetime" in scan and "LessThan(datetime" in scan
