@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelops.session import checkpoint_root
 from panelops.sources import files
@@ -58,10 +60,22 @@ def replace_partitions(df: DataFrame, path: str, by: str = "date", write: bool =
         .partitionBy(by)
         .parquet(path)
     )
-    stored = df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    stored = read_parquet_or_none(spark, path)
+    if stored is None:
+        # Nothing was ever written: the input was empty, so there is nothing to check.
+        return spark.createDataFrame([], StructType([df.schema[by], StructField("incoming_rows", LongType()), StructField("stored_rows", LongType())]))
     return verify_counts(df, stored, by)
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when no data file was ever written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Plain append without a key check."""
     df.write.mode("append").parquet(path)

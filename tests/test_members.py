@@ -81,3 +81,17 @@ def test_blocked_run_keeps_older_list(spark):
     dates = spark.createDataFrame([(x,) for x in d], "date date")
     chain = {r.date: (r.state_date, r.accepted) for r in members.resolve_refresh_chain(lists, dates).collect()}
     assert chain == {d[1]: (d[0], False), d[2]: (d[2], True), d[3]: (d[3], True)}
+
+
+def test_empty_day_load_is_a_no_op(spark):
+    from panelops.session import fresh_folder
+    from panelops.sources import sinks
+
+    target = fresh_folder(spark, "empty-load")
+    empty = spark.createDataFrame([], "date date, code string")
+    assert sinks.replace_partitions(empty, target, "date").count() == 0
+    assert sinks.read_parquet_or_none(spark, target) is None
+    rows = spark.createDataFrame([(dt.date(2024, 1, 2), "a")], "date date, code string")
+    assert [tuple(r) for r in sinks.replace_partitions(rows, target, "date").collect()] == [(dt.date(2024, 1, 2), 1, 1)]
+    assert sinks.replace_partitions(empty, target, "date").count() == 0
+    assert spark.read.parquet(target).count() == 1
