@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelops.operators.bars import nan_to_null, restrict_to_universe
 from panelops.operators.calendar import filter_trading_days
+from panelops.session import checkpoint_root
 
 # The statement feed's metric columns, grouped into panels in feed order.
 PANELS = {
@@ -29,10 +30,14 @@ class ConflictingRowsError(RuntimeError):
 def conform_panel(feed: DataFrame, code_map: DataFrame, calendar: DataFrame, metrics: list[str]) -> DataFrame:
     """Rows dated on a trading day whose instrument is listed that day, re-keyed to ``code``,
     NaN turned into null and exact repeats collapsed.  A key repeated with different values
-    is an error, raised before anything is written."""
+    is an error, raised before anything is written.
+
+    The result feeds a check and several panel loads (each with a read-back count), so it is
+    written once to the shared checkpoint folder instead of being recomputed for each."""
     rows = filter_trading_days(feed, calendar, "date")
     rows = restrict_to_universe(rows, code_map).select("order_book_id", "code", "date", *[nan_to_null(F.col(m)).alias(m) for m in metrics])
-    rows = rows.distinct()
+    checkpoint_root(feed.sparkSession)
+    rows = rows.distinct().checkpoint(eager=True)
     conflict = rows.groupBy("order_book_id", "date").count().where(F.col("count") > 1).limit(1).collect()
     if conflict:
         raise ConflictingRowsError(f"key {conflict[0]['order_book_id']} {conflict[0]['date']} arrives with different values")
