@@ -39,6 +39,10 @@ def verify_counts(incoming: DataFrame, stored: DataFrame, by: str) -> DataFrame:
     inc = day_counts(incoming, by).withColumnRenamed("rows", "incoming_rows")
     sto = day_counts(stored.join(inc.select(by), by, "left_semi"), by).withColumnRenamed("rows", "stored_rows")
     report = inc.join(sto, by, "left").select(by, "incoming_rows", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
+    # Materialised once: the check and the caller see the same counts, even after the
+    # stored table is rewritten by a later load.
+    checkpoint_root(incoming.sparkSession)
+    report = report.checkpoint(eager=True)
     bad = report.where(F.col("incoming_rows") != F.col("stored_rows")).limit(1).collect()
     if bad:
         raise LoadCheckError(f"stored rows differ from input: {bad[0].asDict()}")
