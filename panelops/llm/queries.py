@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, packing, token_counts, vector_search, warc
+from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, ngram_join, packing, token_counts, vector_search, warc
 from panelops.llm.tables import read_table, tokenizer_file
 from panelops.session import fresh_folder
 
@@ -63,3 +63,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     packed = packing.pack(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and its component of near copies."""
+    return ngram_join.linked_documents(read_table(spark, folder, "documents"))
