@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from panelops.llm.tables import map_batches, slices
@@ -193,17 +194,12 @@ def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> Model:
     return fit_texts(texts)
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """Per row of ``docs``: ``doc_id, lang_pred, score, accepted``, from the whole text alone.
-
-    ``lang_pred`` is ``und`` (score 0) for null texts and texts without letters.  ``score`` is the
-    language's share among all languages.  ``accepted`` is false for ``und`` and for texts that no
-    model explains.  Repeated rows each give a row; other columns are ignored.
-    """
+def _predictor(docs: DataFrame, model: Model):
+    """A function from texts to the columns lang_pred, score and accepted."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known, texts = shared.value, batch.column(1).to_pylist()
+    def predict(texts: list[str]) -> list[pa.Array]:
+        known = shared.value
         best, share, good = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         if known.languages:
             parts = [known.cross_entropy(texts[a:b]) for a, b in slices(texts, WINDOW)]
@@ -213,8 +209,32 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             share[some] = 1 / np.exp(-10 * (entropy - lowest[:, None])).sum(1)[some]
             good = some & (lowest <= known.limit)
             best = [known.languages[i] if s else UNKNOWN for i, s in zip(order, some)]
-        return pa.record_batch([batch.column(0), pa.array(best), pa.array(share), pa.array(good)], ["doc_id", "lang_pred", "score", "accepted"])
+        return [pa.array(best, pa.string()), pa.array(share), pa.array(good)]
+
+    return predict
+
+
+RESULT = ["lang_pred", "score", "accepted"]
+
+
+def identify(docs: DataFrame, model: Model) -> DataFrame:
+    """Per row of ``docs``: ``doc_id, lang_pred, score, accepted``, from the whole text alone.
+
+    ``lang_pred`` is ``und`` (score 0) for null texts and texts without letters.  ``score`` is the
+    language's share among all languages.  ``accepted`` is false for ``und`` and for texts that no
+    model explains.  Repeated rows each give a row; other columns are ignored.
+    """
+    return identify_rows(docs.select("doc_id", "text"), model).drop("text")
+
+
+def identify_rows(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with all its columns and ``lang_pred, score, accepted``, which replace columns of these names."""
+    docs = docs.drop(*RESULT)
+    predict, names, at = _predictor(docs, model), docs.columns, docs.columns.index("text")
+
+    def add(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [t or "" for t in batch.column(at).to_pylist()]
+        return pa.record_batch([*batch.columns, *predict(texts)], [*names, *RESULT])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(rows, predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+    added = [StructField(c, t()) for c, t in zip(RESULT, (StringType, DoubleType, BooleanType))]
+    return map_batches(docs, add, StructType([*docs.schema.fields, *added]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, ngram_join, packing, token_counts, vector_search, warc
+from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, ngram_join, packing, token_counts, vector_search, warc
 from panelops.llm.tables import read_table, tokenizer_file
 from panelops.session import fresh_folder
 
@@ -68,3 +68,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and its component of near copies."""
     return ngram_join.linked_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents: the first line it repeats, exactly or nearly, and whether it stays."""
+    return line_dedup.mark_lines(read_table(spark, folder, "documents")).drop("line")
