@@ -24,7 +24,12 @@ FILTER_BITS = 1 << 27
 
 def normalized(text: Column) -> Column:
     """The text compared: null counts as empty, each run of white space is one space."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return single_spaced(F.coalesce(text, F.lit("")))
+
+
+def single_spaced(text: Column) -> Column:
+    """Each run of white space as one space; the many single spaces need no replacement."""
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
 def _positions(digest: str, bits: int) -> list[Column]:
@@ -33,18 +38,23 @@ def _positions(digest: str, bits: int) -> list[Column]:
 
 def repeated_positions(digests: DataFrame, digest: str = "text_sha256", bits: int = FILTER_BITS) -> DataFrame:
     """The filter: rows (word, bits) with the positions that at least two rows hit, 64 to a word."""
-    hits = digests.select(F.explode(F.array(*_positions(digest, bits))).alias("position"))
-    twice = hits.groupBy("position").count().where("count > 1")
-    return twice.groupBy(F.shiftright("position", 6).alias("word")).agg(
+    return filter_words(digests, digest, bits, times=2)
+
+
+def filter_words(keys: DataFrame, key: str, bits: int = FILTER_BITS, times: int = 1) -> DataFrame:
+    """A Bloom filter as rows (word, bits): the positions hit by at least ``times`` of the keys."""
+    hits = keys.select(F.explode(F.array(*_positions(key, bits))).alias("position"))
+    known = hits.groupBy("position").count().where(F.col("count") >= times)
+    return known.groupBy(F.shiftright("position", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(position & 63 as int)))").alias("bits")
     )
 
 
-def with_suspicion(df: DataFrame, filter_words: DataFrame, digest: str = "text_sha256", bits: int = FILTER_BITS) -> DataFrame:
+def with_suspicion(df: DataFrame, words_of_filter: DataFrame, digest: str = "text_sha256", bits: int = FILTER_BITS) -> DataFrame:
     """Add ``_suspect``: whether all positions of the row are in the filter (bounded, so broadcast)."""
     out = df
     for i, position in enumerate(_positions(digest, bits)):
-        words = F.broadcast(filter_words.select(F.col("word").alias(f"_word{i}"), F.col("bits").alias(f"_bits{i}")))
+        words = F.broadcast(words_of_filter.select(F.col("word").alias(f"_word{i}"), F.col("bits").alias(f"_bits{i}")))
         out = out.withColumn(f"_at{i}", position).join(words, F.shiftright(f"_at{i}", 6) == F.col(f"_word{i}"), "left")
     hit = [F.coalesce(F.expr(f"getbit(_bits{i}, cast(_at{i} & 63 as int)) = 1"), F.lit(False)) for i in range(HASHES)]
     suspect = hit[0]

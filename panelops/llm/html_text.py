@@ -140,6 +140,7 @@ def folded(keys: list[str], groups: list[tuple[str, ...]]) -> tuple[tuple[str, .
 
 def infer_template(pages: list[Page]) -> dict:
     """``groups`` and ``items`` of the template: [key, fixed text or null for a slot, optional]."""
+    pages = [p for p in pages if p.texts]  # empty pages say nothing about the template
     groups = sorted(set().union(*(repeated_groups(p.keys) for p in pages)), key=lambda g: (-len(g), g))
     items: list[list] | None = None
     for page in pages:
@@ -200,8 +201,9 @@ class Wrapper:
         kept = [t for t, slot in slots.items() if slot == ARTICLE_SLOT]
         if not kept:
             kept = [t for t, slot in slots.items() if slot == SLOT]
-            # pages that are all the same have no varying texts
-            kept = self.pages > 1 and [t for t in kept if t not in fixed] or kept
+            varying = {page.texts[t][1] for t in kept if t not in fixed}
+            if self.pages > 1 and varying:  # pages that are all the same have no varying texts
+                kept = [t for t in kept if page.texts[t][1] in varying]
         blocks: dict[int, str] = {}
         for text, block in (page.texts[t] for t in kept):
             blocks[block] = blocks.get(block, "") + text

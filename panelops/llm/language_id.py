@@ -118,8 +118,11 @@ class Model:
         return total / np.maximum(size, 1)[:, None], size
 
 
-def _counts(codes: np.ndarray) -> list[dict[str, np.ndarray]]:
-    """Kneser-Ney estimates of one language: for each order its n-grams, contexts and weights."""
+def _counts(codes: np.ndarray, alphabet: int) -> list[dict[str, np.ndarray]]:
+    """Kneser-Ney estimates of one language: for each order its n-grams, contexts and weights.
+
+    Below single characters stands the uniform distribution over an ``alphabet`` of all languages.
+    """
     keys, real = ngram_keys(codes), np.flatnonzero(codes != EDGE)
     levels, lower = [], None
     at, count = real, None
@@ -141,7 +144,7 @@ def _counts(codes: np.ndarray) -> list[dict[str, np.ndarray]]:
             position, _ = find(lower["gram"], level["suffix"])
             shorter = lower["p"][position]
         else:
-            shorter = 1 / (len(n) + 1)
+            shorter = 1 / alphabet
         level["p"] = (n - discount) / total[where] + weight[where] * shorter
         level["contexts"], level["weight"] = contexts, weight
         lower = level
@@ -152,7 +155,9 @@ def fit_texts(texts: dict[str, list[str]]) -> Model:
     """A model from texts by language; every fifth text sets the rejection limit instead of counting."""
     languages = sorted(x for x, known in texts.items() if any(c.isalpha() for t in known for c in t))
     counted = {x: [t for i, t in enumerate(texts[x]) if i % 5 or len(texts[x]) < 5] for x in languages}
-    each = [_counts(characters(counted[x])[0]) for x in languages]
+    codes = [characters(counted[x])[0] for x in languages]
+    alphabet = len(np.unique(np.concatenate(codes))) if codes else 1
+    each = [_counts(c, alphabet) for c in codes]
     levels: list[Level] = []
     for k in range(ORDER if each else 0):
         gram, first = np.unique(np.concatenate([e[k]["gram"] for e in each]), return_index=True)
@@ -167,7 +172,7 @@ def fit_texts(texts: dict[str, list[str]]) -> Model:
             at, known = find(e["gram"], gram)
             log_p[known, i] = np.log(e["p"][at[known]])
             context, _ = find(contexts, before[~known])
-            log_p[~known, i] = log_weight[context, i] + (levels[k - 1].log_p[suffix[~known], i] if k else -np.log(len(gram) + 1))
+            log_p[~known, i] = log_weight[context, i] + (levels[k - 1].log_p[suffix[~known], i] if k else -np.log(alphabet))
         levels.append(Level(gram, log_p, contexts, log_weight))
     model = Model(languages, levels, -float(np.log(1e5)))
     held = [t for x in languages for i, t in enumerate(texts[x]) if not i % 5 and len(texts[x]) >= 5]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelops.llm.components import block_edges, connected_components
+from panelops.llm.exact_dedup import filter_words, single_spaced, with_suspicion
 from panelops.llm.tables import written
 
 SHINGLE = 8
@@ -29,7 +30,7 @@ SIMILARITY = 0.8
 
 def comparable(line: Column) -> Column:
     """What is compared of a line: lower case, white space as single spaces, none at the ends."""
-    return F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")))
+    return F.lower(F.trim(single_spaced(line)))
 
 
 def shingles(line: str) -> Column:
@@ -38,30 +39,37 @@ def shingles(line: str) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line, name``; ``name`` is the digest of what is compared, null for blank lines."""
+    """``doc_id, line_no, line, clean, name``: ``clean`` is what is compared and ``name`` its digest, null for blank lines."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    clean = lines.withColumn("_clean", comparable(F.col("line")))
-    return clean.withColumn("name", F.when(F.col("_clean") != "", F.md5("_clean"))).drop("_clean")
+    cleaned = lines.withColumn("clean", comparable(F.col("line")))
+    return cleaned.withColumn("name", F.when(F.col("clean") != "", F.unhex(F.md5("clean"))))
 
 
-def line_components(docs: DataFrame) -> DataFrame:
-    """``name, first``: each distinct line's component by its first line (struct of doc_id and line_no)."""
-    lines = numbered_lines(docs).where("name is not null")
-    distinct = lines.groupBy("name").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first(comparable(F.col("line"))).alias("line"))
+def signed_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line_no, name, least`` of every line, written once: ``least`` is the MinHash signature."""
+    least = F.slice(F.sort_array(shingles("clean")), 1, SIGNATURE)
+    return written(numbered_lines(docs).select("doc_id", "line_no", "name", F.when(F.col("name").isNotNull(), least).alias("least")), "signed-lines")
+
+
+def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``name, first`` of each distinct line: the first line of its component (struct of doc_id and line_no)."""
+    distinct = lines.where("name is not null").groupBy("name").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("least").alias("least"))
     # numbered as written, so that the graph works on short ids
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-
-    signed = nodes.select("node", F.slice(F.sort_array(shingles("line")), 1, SIGNATURE).alias("least"))
     pairs = F.expr("transform(sequence(1, greatest(size(least) - 1, 1)), i -> xxhash64(least[i - 1], get(least, i)))")
-    members = signed.select("node", F.explode(pairs).alias("key"))
-
-    hashed = nodes.select("node", "line")
-    candidates = block_edges(members, both_ends=True)
-    left = hashed.select(F.col("node").alias("a"), F.col("line").alias("line_a"))
-    right = hashed.select(F.col("node").alias("b"), F.col("line").alias("line_b"))
-    sets = candidates.join(left, "a").join(right, "b").select("a", "b", shingles("line_a").alias("s"), shingles("line_b").alias("t"))
+    candidates = written(block_edges(nodes.select("node", F.explode(pairs).alias("key")), both_ends=True), "line-pairs")
+
+    # only lines that a Bloom filter of the candidates lets through are read again with their text
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    asked = written(nodes.select("node", "name").join(ends, "node"), "asked-lines")
+    possible = with_suspicion(numbered_lines(docs).select("name", "clean").where("name is not null"), filter_words(asked, "name"), "name")
+    texts = possible.where("_suspect").select("name", "clean").distinct().join(asked, "name")
+    known = written(texts.select("node", shingles("clean").alias("set")), "line-shingles")
+    left = known.select(F.col("node").alias("a"), F.col("set").alias("s"))
+    right = known.select(F.col("node").alias("b"), F.col("set").alias("t"))
     both = F.size(F.array_intersect("s", "t"))
-    links = sets.where(both >= SIMILARITY * (F.size("s") + F.size("t") - both)).select("a", "b")
+    alike = both >= SIMILARITY * (F.size("s") + F.size("t") - both)
+    links = candidates.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
     named = nodes.select("node", "name", "first").join(connected_components(links), "node", "left")
     own = named.where("component is null").select("name", "first")
@@ -71,22 +79,27 @@ def line_components(docs: DataFrame) -> DataFrame:
 
 
 def mark_lines(docs: DataFrame) -> DataFrame:
-    """Per line of ``docs``: ``doc_id, line_no, line, first_doc_id, first_line_no, kept``.
+    """Per line of ``docs``: ``doc_id, line_no, first_doc_id, first_line_no, kept``.
 
     The first line of each component is kept; so is every blank line, which has no first line.
     Null texts count as one blank line.  Rows that repeat a ``doc_id`` each give their lines, and a
     first line that they repeat is kept in each.  Other columns are ignored.
     """
-    lines = numbered_lines(docs)
-    known = written(line_components(docs), "line-components")
+    lines = signed_lines(docs)
+    known = written(line_components(docs, lines), "line-components")
     first = F.col("first")
     kept = first.isNull() | ((first["doc_id"].eqNullSafe(F.col("doc_id"))) & (first["line_no"] == F.col("line_no")))
-    return lines.join(known, "name", "left").select(
-        "doc_id", "line_no", "line", first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"), kept.alias("kept")
+    return lines.select("doc_id", "line_no", "name").join(known, "name", "left").select(
+        "doc_id", "line_no", first["doc_id"].alias("first_doc_id"), first["line_no"].alias("first_line_no"), kept.alias("kept")
     )
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` with only the kept lines; documents without any keep an empty text."""
-    lines = mark_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("line_no", "line")))).alias("lines"))
-    return lines.select("doc_id", F.array_join(F.transform("lines", lambda x: x["line"]), "\n").alias("text"))
+    """``docs`` without the lines that are not kept; a text may become empty.
+
+    Of rows that repeat a ``doc_id`` all lose the same line numbers.
+    """
+    dropped = mark_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
+    rest = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(_dropped, i)), '\\n')")
+    joined = docs.join(dropped, "doc_id", "left")
+    return joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest)).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -3,9 +3,10 @@
 Documents are tokenised and cut at full sequences; what remains of each is one item.  The items'
 length histogram is the demand of a cutting-stock problem: a linear program over patterns (how many
 items of each length fill one sequence), whose columns a knapsack dynamic program prices until no
-better pattern exists.  The patterns' whole parts are laid out over the items, ranked within their
-length.  The few items that rounding leaves over are strung together and cut at sequence ends, and
-the last, incomplete sequence is split at powers of two, which need no padding.
+better pattern exists.  Patterns that fill a sequence are laid out over the items, ranked within
+their length.  Items that no full pattern takes (what rounding leaves over, or a length that nothing
+matches) are strung together and cut at sequence ends, and the last, incomplete sequence is split at
+powers of two, which need no padding.
 
 The histogram has at most ``length / unit`` bins however many documents there are, so the linear
 program is small and solved on the driver; texts, ids and items stay distributed.
@@ -33,6 +34,8 @@ END_ID = 1
 SHARD = 1_000_000
 # A pattern must improve the program by this share to be worth another step.
 TOLERANCE = 1e-3
+# A pattern is used when it leaves at most this share of a sequence empty.
+SLACK = 1 / 128
 
 # Characters that end a word for the tokenizer but not for bytes.split().
 OTHER_SPACE = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -173,9 +176,9 @@ def cutting_patterns(demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray
         patterns[:, out] = items[rows]
     found = []
     for i, times in enumerate(np.floor(amount + 1e-6).astype(np.int64)):
-        if times > 0:
-            items = np.zeros(len(demand), np.int64)
-            items[rows] = patterns[:, i].round()
+        items = np.zeros(len(demand), np.int64)
+        items[rows] = patterns[:, i].round()
+        if times > 0 and (items * np.arange(1, len(items) + 1)).sum() >= capacity * (1 - SLACK):
             found.append((items, int(times)))
     return found
 
@@ -194,23 +197,41 @@ def layout(patterns: list[tuple[np.ndarray, int]], demand: np.ndarray) -> tuple[
     return rows, sequence
 
 
-def string_together(items: list[tuple[int, int]], length: int, sequence: int) -> list[tuple[int, int, int, int, int]]:
-    """Cut items (id, tokens) laid end to end: rows (id, skipped, taken, sequence, offset).
+def string_together(items: DataFrame, length: int, sequence: int) -> DataFrame:
+    """Lay items (``piece, length, size, shard``) end to end and cut them at sequence ends.
 
-    Sequences hold ``length`` tokens; the rest at the end is split at powers of two.
+    Result: ``piece, skipped, taken, sequence_id, offset``.  Sequences hold ``length`` tokens; the
+    rest at the end is split at powers of two.
     """
-    total = sum(n for _, n in items)
-    sizes = [length] * (total // length) + [1 << b for b in range(length.bit_length(), -1, -1) if total % length >> b & 1]
-    rows, at, offset = [], 0, 0
-    for item, n in items:
-        skipped = 0
-        while skipped < n:
-            taken = min(n - skipped, sizes[at] - offset)
-            rows.append((item, skipped, taken, sequence + at, offset))
-            skipped, offset = skipped + taken, offset + taken
-            if offset == sizes[at]:
-                at, offset = at + 1, 0
-    return rows
+    # running sums within a shard, and over the shards' sums: one row per size and shard
+    sums = items.groupBy("size", "shard").agg(F.sum("length").alias("held"))
+    total = sums.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    over = Window.orderBy("size", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sums.select("size", "shard", F.coalesce(F.sum("held").over(over), F.lit(0)).alias("base"))
+    within = Window.partitionBy("size", "shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
+    laid = items.withColumn("last", F.sum("length").over(within)).join(bases, ["size", "shard"]).select(
+        "piece", (F.col("base") + F.col("last") - F.col("length")).alias("start"), (F.col("base") + F.col("last")).alias("end")
+    )
+    whole, cells, at = total // length, [], total // length * length
+    for bit in range(length.bit_length(), -1, -1):
+        if total % length >> bit & 1:
+            cells.append(f"named_struct('at', {at}L, 'past', {at + (1 << bit)}L, 'id', {sequence + whole + len(cells)}L)")
+            at += 1 << bit
+    full = f"""transform(sequence(start div {length}, (least(end, {whole * length}L) - 1) div {length}),
+        s -> named_struct('at', s * {length}L, 'past', (s + 1) * {length}L, 'id', s + {sequence}L))"""
+    tail = f"filter(array({', '.join(cells)}), c -> c.at < end and c.past > start)" if cells else None
+    in_full = f"if(start < {whole * length}L, {full}, array())"
+    return (
+        laid.withColumn("cell", F.explode(F.expr(f"concat({in_full}, {tail})" if tail else in_full)))
+        .withColumn("from", F.greatest("start", F.col("cell")["at"]))
+        .select(
+            "piece",
+            (F.col("from") - F.col("start")).alias("skipped"),
+            (F.least("end", F.col("cell")["past"]) - F.col("from")).alias("taken"),
+            F.col("cell")["id"].alias("sequence_id"),
+            (F.col("from") - F.col("cell")["at"]).alias("offset"),
+        )
+    )
 
 
 def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int = END_ID, unit: int = UNIT) -> DataFrame:
@@ -246,20 +267,17 @@ def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int =
     table = spark.createDataFrame(segments, "of_size int, first long, past long, sequence long, each long")
     placed = written(
         ranked.join(F.broadcast(table), (F.col("size") == F.col("of_size")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("past")), "left").select(
-            "piece", "length", "size", (F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("each"))).alias("sequence_id")
+            "piece", "length", "size", "shard", (F.col("sequence") + F.floor((F.col("rank") - F.col("first")) / F.col("each"))).alias("sequence_id")
         ),
         "packed-items",
     )
-    # fewer than one sequence's items for each pattern of the program, whatever the input
-    left = [(r["piece"], r["length"]) for r in placed.where("sequence_id is null").orderBy("size", "piece").collect()]
-    cut = string_together(left, length, sequences)
-    sequences += len({r[3] for r in cut})
+    strung = string_together(placed.where("sequence_id is null"), length, sequences)
 
     within = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "piece").rowsBetween(Window.unboundedPreceding, -1)
     fitted = placed.where("sequence_id is not null").select(
         "piece", F.lit(0).cast("long").alias("skipped"), F.col("length").alias("taken"), "sequence_id", F.coalesce(F.sum("length").over(within), F.lit(0)).alias("offset")
     )
-    plan = fitted.unionByName(spark.createDataFrame(cut, "piece long, skipped long, taken long, sequence_id long, offset long"))
+    plan = fitted.unionByName(strung)
     packed = pieces.where(~whole).join(plan, "piece").select(
         "doc_id",
         (F.col("start") + F.col("skipped")).alias("start"),
@@ -269,7 +287,8 @@ def pack(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, end_id: int =
         "sequence_id",
         "offset",
     )
+    # pieces that fill a sequence need no plan; their sequences count down from -1
     full = pieces.where(whole).select(
-        "doc_id", "start", "length", "doc_tokens", "ids", (F.col("piece") + sequences).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+        "doc_id", "start", "length", "doc_tokens", "ids", (-1 - F.col("piece")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     return full.unionByName(packed)

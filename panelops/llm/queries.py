@@ -72,4 +72,4 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents: the first line it repeats, exactly or nearly, and whether it stays."""
-    return line_dedup.mark_lines(read_table(spark, folder, "documents")).drop("line")
+    return line_dedup.mark_lines(read_table(spark, folder, "documents"))

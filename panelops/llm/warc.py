@@ -4,24 +4,27 @@
 occur more than once are stored once; the other rows become ``revisit`` records that refer to the
 stored one.
 
-``WarcDataSource`` reads archives back: a partition per file, headers before content.  Filters on
-the header columns (record type, record id, target, digest, referred record) are evaluated on the
-headers, and the content of records that fail them is skipped, not decoded.  Spark hands filters to
-Python sources only with ``spark.sql.python.filterPushdown.enabled``, which ``read_archives``
-switches on.  With option ``payload`` set to ``false`` no content is decoded.
+``WarcDataSource`` reads archives back: a partition per file, headers before content.  Predicates on
+the header columns (record type, record id, target, digest, referred record) go to the reader, which
+tests them on the headers and skips the content of other records without decoding it.  With option
+``payload`` set to ``false`` no content is decoded.
+
+The predicates are an option of the read, not taken from later ``where`` calls: Spark 4.1 keeps one
+reader for all uses of a loaded table, so filters of one use would take rows from another.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull, IsNull, StringStartsWith
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 REVISIT_BYTES = 1000
 ID_PREFIX = "urn:record:"
@@ -102,18 +105,10 @@ class FilePartition(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, payload: bool):
-        self.path, self.payload = path, payload
-        self.tests: list[tuple[str, str, object]] = []
-
-    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
-        kinds = {EqualTo: "equal", In: "in", StringStartsWith: "starts", IsNotNull: "present", IsNull: "absent"}
-        for f in filters:
-            name = f.attribute[0] if hasattr(f, "attribute") and len(f.attribute) == 1 else None
-            if type(f) in kinds and name in HEADERS:
-                self.tests.append((name, kinds[type(f)], getattr(f, "value", None)))
-            else:
-                yield f
+    def __init__(self, path: str, payload: bool, only: dict[str, list[str | None]]):
+        if unknown := only.keys() - HEADERS.keys():
+            raise ValueError(f"not header columns: {sorted(unknown)}")
+        self.path, self.payload, self.only = path, payload, only
 
     def partitions(self) -> list[FilePartition]:
         system, root = _open(self.path)
@@ -123,21 +118,7 @@ class WarcReader(DataSourceReader):
         return [FilePartition(prefix + n) for n in sorted(names)]
 
     def wanted(self, row: dict[str, str | None]) -> bool:
-        for name, kind, value in self.tests:
-            v = row[name]
-            if kind == "absent":
-                ok = v is None
-            elif v is None:
-                ok = False
-            elif kind == "equal":
-                ok = v == value
-            elif kind == "in":
-                ok = v in value
-            else:
-                ok = kind == "present" or v.startswith(value)
-            if not ok:
-                return False
-        return True
+        return all(row[name] in values for name, values in self.only.items())
 
     def read(self, partition: FilePartition) -> Iterator[tuple]:
         system, path = _open(partition.path)
@@ -191,17 +172,17 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
+        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false", json.loads(self.options.get("only", "{}")))
 
 
-def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payload: bool = True, only: dict[str, list[str | None]] | None = None) -> DataFrame:
     """Records of all archives below ``path``: header columns, ``payload_bytes`` and ``payload``.
 
+    ``only`` lists the wanted values of header columns, such as ``{"record_type": ["response"]}``.
     ``payload_bytes`` is the size of the full payload, also for revisits, whose payload is null.
     """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").option("payload", str(payload).lower()).option("only", json.dumps(only or {})).load(path)
 
 
 def page_records(records: DataFrame, id_type: str = "long") -> DataFrame:
