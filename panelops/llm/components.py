@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from panelops.llm.tables import written
 
 
-def _edges(df: DataFrame, a: Column, b: Column) -> DataFrame:
+def edges_between(df: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Distinct edges with the smaller node first, without loops."""
     return df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a < b").distinct()
 
 
-def block_edges(members: DataFrame, both_ends: bool = False) -> DataFrame:
-    """Edges that connect all nodes sharing a key: ``members`` is (key, node), the result (a, b).
+def shared_keys(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks of nodes that share a key, from ``members`` (key, node).
 
-    Each node is tied to its block's smallest node, with ``both_ends`` also to the largest, so a
-    block gives about as many edges as it has members.  Keys are counted before anything is joined,
-    and the join reads written tables, so that a key with a large share of all nodes can be split.
+    The first result has a row per key of two nodes or more: its smallest and largest node and their
+    number ``n``.  The second has the members of keys with more than two.  Keys are counted before
+    anything is joined, and the join reads a written table, so that a key with a large share of all
+    nodes can be split.
     """
     blocks = written(
         members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"), "blocks"
     )
-    inner = members.join(blocks.where("n > 2"), "key")
-    edges = _edges(blocks, F.col("low"), F.col("high")).union(_edges(inner, F.col("low"), F.col("node")))
-    return (edges.union(_edges(inner, F.col("node"), F.col("high"))) if both_ends else edges).distinct()
+    return blocks, members.join(blocks.where("n > 2"), "key")
+
+
+def block_edges(members: DataFrame) -> DataFrame:
+    """Edges (a, b) from each node to the smallest and the largest node of its blocks."""
+    blocks, inner = shared_keys(members)
+    low, high, node = F.col("low"), F.col("high"), F.col("node")
+    return edges_between(blocks, low, high).union(edges_between(inner, low, node)).union(edges_between(inner, node, high)).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, so the number of steps grows with the logarithm of the longest path.  Each step is written
     to the shared store: plans stay short, and a lost executor costs one step.
     """
-    edges = written(_edges(edges, F.col("a"), F.col("b")), "edges")
+    edges = written(edges_between(edges, F.col("a"), F.col("b")), "edges")
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         drawn = F.lit(len(steps)).cast("long")
@@ -48,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pointers = written(first.select(F.col("a").alias("node"), F.least(F.col("first"), order("a"))["node"].alias("parent")), "pointers")
         left = pointers.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         right = pointers.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        edges = written(_edges(edges.join(left, "a").join(right, "b"), F.col("pa"), F.col("pb")), "edges")
+        edges = written(edges_between(edges.join(left, "a").join(right, "b"), F.col("pa"), F.col("pb")), "edges")
         steps.append(pointers)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -57,7 +57,7 @@ def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     # numbered as written, so that the graph works on short ids
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
     pairs = F.expr("transform(sequence(1, greatest(size(least) - 1, 1)), i -> xxhash64(least[i - 1], get(least, i)))")
-    candidates = written(block_edges(nodes.select("node", F.explode(pairs).alias("key")), both_ends=True), "line-pairs")
+    candidates = written(block_edges(nodes.select("node", F.explode(pairs).alias("key"))), "line-pairs")
 
     # only lines that a Bloom filter of the candidates lets through are read again with their text
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()

@@ -5,8 +5,9 @@ Documents are linked when the Jaccard index of their sets of five-word shingles
 1. Equal sets are one class; one document of each class goes on.
 2. Linked sets must share one of the first shingles in any common order, with a prefix of a fifth
    of the set.  Frequent shingles come last in the order, so that passages which many documents
-   share hardly ever bring documents together.  Documents connected by such shingles may be linked;
-   no others can.
+   share hardly ever bring documents together.  Where few documents share a shingle, pairs whose
+   counts (see below) rule a link out are dropped.  Documents that stay connected may be linked; no
+   others can.
 3. Connected documents meet in buckets of bounded size.  There each set is counted by hash groups,
    and the counts are points of an R-tree.  The overlap of a set with a node is at most the sum of
    the smaller counts, coordinate by coordinate.  Pairs that pass this bound are compared exactly,
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelops.llm.components import block_edges, connected_components
-from panelops.llm.tables import map_batches, slices, written
+from panelops.llm.components import connected_components, edges_between, shared_keys
+from panelops.llm.exact_dedup import filter_words, with_suspicion
+from panelops.llm.tables import binary_column, map_batches, slices, written
 
 WORDS = 5
 # Linked when 100 * intersection >= PERCENT * union.
@@ -33,10 +35,12 @@ GROUPS = 64
 FAN = 16
 # Shingles that one bucket compares; larger connected sets are split into pairs of parts.
 BUCKET = 2_000_000
-# A shingle counts as frequent when one batch of documents has it so many times.
-FREQUENT = 16
+# A shingle counts as frequent when batches that have it twice or more hold it so many times in all.
+FREQUENT = 4
 # The order knows at most so many frequent shingles; others are taken as rare, with the same result.
-KNOWN_FREQUENT = 1 << 18
+KNOWN_FREQUENT = 1 << 20
+# Blocks of up to so many documents are taken apart into pairs; larger ones stay connected.
+SMALL_BLOCK = 8
 SLICE = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -87,17 +91,17 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stand out in some batch of documents, sorted, with their counts over all such batches."""
+    """Shingles that many documents share, sorted, with their counts over all batches that repeat them."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(0).to_pylist()
         found = [np.concatenate(shingle_sets(texts[a:b])) for a, b in slices(texts, SLICE)]
         shingle, n = np.unique(np.concatenate(found), return_counts=True)
-        often = n >= FREQUENT
+        often = n > 1
         return pa.record_batch([pa.array(shingle[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     counts = map_batches(docs.select(F.coalesce("text", F.lit("")).alias("text")), count, "shingle long, n long")
-    top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
+    top = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
     shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], top["n"].to_numpy(np.int64)[order]
@@ -119,23 +123,54 @@ def prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, digest, prefix``: the size of each set, its digest and its first shingles."""
+    """``doc_id, n_shingles, digest, counts, prefix``: each set's size, digest, count vector and first shingles."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    names = ["doc_id", "n_shingles", "digest", "counts", "prefix"]
+
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, sizes, digests, first = batch.column(1).to_pylist(), [], [], []
+        texts, sizes, digests, counts, first = batch.column(1).to_pylist(), [], [], [], []
         for a, b in slices(texts, SLICE):
             for s in shingle_sets(texts[a:b]):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                counts.append(count_vectors(s, np.zeros(len(s), np.int64), 1).tobytes())
                 first.append(prefix(s, shared.value) if len(s) else s)
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in first])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first).view(np.int64)))
-        return pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["doc_id", "n_shingles", "digest", "prefix"])
+        return pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), binary_column(digests), binary_column(counts), lists], names)
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return map_batches(rows, sign, f"doc_id {kind}, n_shingles long, digest binary, prefix array<long>")
+    return map_batches(rows, sign, f"doc_id {kind}, n_shingles long, digest binary, counts binary, prefix array<long>")
+
+
+def count_vectors(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles of each of ``n`` sets fall into each hash group."""
+    return np.bincount(owner * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64), minlength=n * GROUPS).reshape(-1, GROUPS).astype("<i4")
+
+
+def may_link(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """intersection >= p * union, where the union is the sum of both ``sizes`` less the intersection."""
+    return (100 + PERCENT) * overlap >= PERCENT * sizes
+
+
+def candidate_edges(classes: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all sets which may be linked, from ``node, n_shingles, counts, prefix``."""
+    blocks, inner = shared_keys(classes.select(F.explode("prefix").alias("key"), "node"))
+    small = inner.where(F.col("n") <= SMALL_BLOCK).groupBy("key").agg(F.collect_list("node").alias("nodes"))
+    pairs = small.select(F.explode(F.expr("flatten(transform(nodes, (x, i) -> transform(slice(nodes, i + 2, size(nodes)), y -> struct(x, y))))")).alias("p"))
+    two = blocks.where("n = 2")
+    near = edges_between(two, F.col("low"), F.col("high")).union(edges_between(pairs, F.col("p.x"), F.col("p.y"))).distinct()
+
+    def bounded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        s, t = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<i4").reshape(-1, GROUPS) for c in (2, 3))
+        return batch.filter(pa.array(may_link(np.minimum(s, t).sum(1), s.sum(1) + t.sum(1)))).select(["a", "b"])
+
+    left, right = (classes.select(F.col("node").alias(end), F.col("counts").alias(f"counts_{end}")) for end in "ab")
+    both = near.join(left, "a").join(right, "b").select("a", "b", "counts_a", "counts_b")
+    large = edges_between(inner.where(F.col("n") > SMALL_BLOCK), F.col("low"), F.col("node"))
+    return map_batches(both, bounded, "a long, b long").union(large)
 
 
 class CountTree:
@@ -168,8 +203,7 @@ class CountTree:
                 at = (at[:, None] * FAN + np.arange(FAN)).ravel()
                 at = at[at < len(corners)]
             overlap = np.minimum(corners[at], point).sum(1)
-            # intersection >= p * union, where the union is both sizes less the intersection
-            at = at[(100 + PERCENT) * overlap >= PERCENT * (size + least[at])]
+            at = at[may_link(overlap, size + least[at])]
         return self.order[at]
 
 
@@ -178,7 +212,7 @@ def links(ids: np.ndarray, texts: list[str]) -> list[tuple[int, int]]:
     sets = [s for a, b in slices(texts, SLICE) for s in shingle_sets(texts[a:b])]
     sizes = np.array([len(s) for s in sets], np.int64)
     flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    points = np.bincount(owner * GROUPS + (flat % np.uint64(GROUPS)).astype(np.int64), minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    points = count_vectors(flat, owner, len(sets))
     tree = CountTree(points, sizes)
     names, codes = np.unique(flat, return_inverse=True)
     ends = np.cumsum(sizes)
@@ -209,27 +243,30 @@ def linked_documents(docs: DataFrame, bucket_shingles: int = BUCKET) -> DataFram
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     # one document of each class of equal sets, however many copies there are
     classes = written(
-        linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")), "shingle-classes"
+        linkable.groupBy("digest").agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "counts", "prefix")]), "shingle-classes"
     )
-    maybe = connected_components(block_edges(classes.select(F.explode("prefix").alias("key"), "node")))
+    maybe = connected_components(candidate_edges(classes))
 
     sized = written(maybe.join(classes.select("node", "n_shingles"), "node"), "candidates")
     total = sized.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / bucket_shingles).cast("int").alias("parts"))
-    placed = (
+    placed = written(
         sized.join(parts, "component")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         # small components share buckets; parts of a large one meet each other part in a bucket of their own
         .withColumn("bucket", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(total // bucket_shingles + 1))).otherwise(F.col("component")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.col("node").alias("doc_id"), "bucket", "parts", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .select(F.col("node").alias("doc_id"), "bucket", "parts", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")),
+        "buckets",
     )
 
     def compare(table: pa.Table) -> pa.Table:
         pairs = links(table["doc_id"].to_numpy(), table["text"].to_pylist())
         return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    texts = docs.select("doc_id", "text").where("text is not null").join(placed, "doc_id")
+    # a Bloom filter spares most other texts the way to the join
+    asked = with_suspicion(docs.select("doc_id", "text").where("text is not null"), filter_words(placed, "doc_id"), "doc_id").where("_suspect")
+    texts = asked.select("doc_id", "text").join(placed, "doc_id")
     found = texts.groupBy("bucket", "parts", "i", "j").applyInArrow(compare, "a long, b long")
     components = connected_components(found)
 
