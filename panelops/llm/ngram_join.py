@@ -40,7 +40,7 @@ FREQUENT = 4
 # The order knows at most so many frequent shingles; others are taken as rare, with the same result.
 KNOWN_FREQUENT = 1 << 20
 # Blocks of up to so many documents are taken apart into pairs; larger ones stay connected.
-SMALL_BLOCK = 8
+SMALL_BLOCK = 24
 SLICE = 1 << 20
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
