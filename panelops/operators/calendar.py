@@ -7,6 +7,7 @@ makes the explicit ``broadcast`` hints below safe: the broadcast side never grow
 
 from __future__ import annotations
 
+import datetime
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -44,24 +45,24 @@ def day_spine(start, end, name: str = "date") -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(_as_date(start), _as_date(end))).alias(name))
 
 
-MAX_GRID_DAYS = 4000  # about 16 years of calendar days
+EPOCH = datetime.date(1970, 1, 1)
+DAYS_IN_A_PART = 2000  # dates that one literal of a day grid holds
 
 
-def attach_days(df: DataFrame, days: DataFrame, name: str = "day", max_days: int = MAX_GRID_DAYS) -> DataFrame:
-    """Pair every row of ``df`` with every day of a short, bounded list of days.
+def attach_days(df: DataFrame, days: DataFrame, name: str = "day") -> DataFrame:
+    """Pair every row of ``df`` with every day of a list of days.
 
     Grids such as task x day or node x day are the product of an entity table and a window
-    of the calendar.  The day list is checked to hold at most ``max_days`` dates, brought to
-    the driver (a few kilobytes) and exploded as a literal array, so the grid is a narrow
-    projection of ``df`` that keeps its partitioning: no cross join and no shuffle.
+    of the calendar.  The distinct days (a few kilobytes for a century) are brought to the driver
+    and exploded from literal arrays, so the grid is a narrow projection of ``df`` that keeps its
+    partitioning: no cross join and no shuffle.
     """
     col = days.columns[0]
     picked = days.select(F.col(col).cast("date").alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    values = sorted(r[0] for r in picked.limit(max_days + 1).collect())
-    if len(values) > max_days:
-        raise ValueError(f"a day grid is limited to {max_days} days")
-    arr = F.array(*[F.lit(v) for v in values]).cast("array<date>")
-    return df.withColumn(name, F.explode(arr))
+    values = sorted(r[0] for r in picked.collect())
+    parts = [F.expr(f"cast(array({', '.join(f'{(v - EPOCH).days}' for v in values[i : i + DAYS_IN_A_PART])}) as array<int>)") for i in range(0, len(values), DAYS_IN_A_PART)]
+    numbers = F.concat(*parts) if parts else F.array().cast("array<int>")
+    return df.withColumn(name, F.explode(F.transform(numbers, lambda n: F.date_from_unix_date(n))))
 
 
 def previous_trading_day(dates: DataFrame, calendar: DataFrame, date_col: str = "date", out_col: str = "prev_trade_date") -> DataFrame:
@@ -153,25 +154,18 @@ def expected_days(calendar: DataFrame, start, end) -> DataFrame:
     return flag_expected(grid, calendar, "date", "frequency").select("frequency", "date", "expected")
 
 
-def expand_trading_days(ranges: DataFrame, calendar: DataFrame, start_col: str, end_col: str, fallback: bool = True, out_col: str = "day") -> DataFrame:
-    """Range join of each ``[start, end]`` row to the trading days inside it.
+def expand_trading_days(ranges: DataFrame, calendar: DataFrame, key: str, start_col: str = "start", end_col: str = "end") -> DataFrame:
+    """``(key, trade_date, from_calendar)``: the trading days in each range, both ends included.
 
-    With ``fallback``, a range that holds no calendar day at all yields its Monday-to-Friday
-    days instead.  Reversed bounds are an error.
+    A range that holds no calendar day at all yields its Mondays to Fridays, with ``from_calendar``
+    false.  A range whose start is after its end yields nothing.
     """
-    bad = ranges.where(F.col(start_col) > F.col(end_col)).limit(1).count()
-    if bad:
-        raise ValueError("a range has its start after its end")
-    rid = "_range_id"
-    r = ranges.withColumn(rid, F.monotonically_increasing_id())
-    days = r.withColumn(out_col, F.explode(F.sequence(F.col(start_col), F.col(end_col))))
-    cal = F.broadcast(trading_days(calendar).withColumn("_is_trade", F.lit(True)))
-    tagged = days.join(cal, days[out_col] == cal["trade_date"], "left").drop("trade_date")
-    tagged = tagged.withColumn("_is_trade", F.coalesce("_is_trade", F.lit(False)))
-    w = Window.partitionBy(rid)
-    tagged = tagged.withColumn("_any", F.max(F.col("_is_trade").cast("int")).over(w) > 0)
-    keep = F.col("_is_trade") | (F.lit(fallback) & ~F.col("_any") & (F.weekday(out_col) < 5))
-    return tagged.where(keep).drop(rid, "_is_trade", "_any")
+    r = ranges.select(key, F.col(start_col).alias("_start"), F.col(end_col).alias("_end")).where("_start <= _end").distinct()
+    cal = F.broadcast(trading_days(calendar))  # about 250 days a year
+    inside = r.join(cal, cal["trade_date"].between(r["_start"], r["_end"])).select(key, "trade_date")
+    empty = r.join(inside.select(key).distinct(), key, "left_anti")
+    weekdays = empty.select(key, F.explode(F.sequence("_start", "_end")).alias("trade_date")).where(F.weekday("trade_date") < 5)
+    return inside.withColumn("from_calendar", F.lit(True)).unionByName(weekdays.withColumn("from_calendar", F.lit(False)))
 
 
 def nth_trading_day_before(dates: DataFrame, calendar: DataFrame, n: int, date_col: str = "date", out_col: str = "nth_before") -> DataFrame:

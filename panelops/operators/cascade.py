@@ -67,8 +67,9 @@ def apply_cascade(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame, remov
     new_tasks = tasks.join(gone_tasks, "task_id", "left_anti")
     new_runs = runs.join(gone_runs, "exec_id", "left_anti")
     # Pipelines that lose an edge get their edge array rebuilt in element order; others pass through.
-    touched = gone_edges.select(F.split("_edge", ":", 2).getItem(0).alias("pipeline_id")).distinct()
-    elems = edge_rows(pipelines.join(touched, "pipeline_id", "left_semi")).withColumn("_edge", _edge_id())
+    every = edge_rows(pipelines).withColumn("_edge", _edge_id())
+    touched = every.join(gone_edges, "_edge", "left_semi").select("pipeline_id").distinct()
+    elems = every.join(touched, "pipeline_id", "left_semi")
     kept = elems.join(gone_edges, "_edge", "left_anti")
     rebuilt = kept.groupBy("pipeline_id").agg(
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("pos", "parent", "child"))), lambda s: F.struct(s["parent"].alias("from"), s["child"].alias("to")))).alias("_edges")

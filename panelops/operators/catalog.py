@@ -57,12 +57,12 @@ def derive_monitors(catalog: DataFrame) -> DataFrame:
     )
 
 
-def sync_monitors(derived: DataFrame, monitors: DataFrame, failed_databases: list[str]) -> DataFrame:
+def sync_monitors(derived: DataFrame, monitors: DataFrame, listed_databases: list[str]) -> DataFrame:
     """Stored monitors after a catalog sync.
 
     New tables get a monitor with default settings; a known monitor takes the new date
     column and encoding and keeps its user settings; monitors of tables no longer in the
-    catalog are removed, except in databases that failed to list.
+    catalog are removed, but only in ``listed_databases``, those whose tables were all listed.
     """
     updates = derived.select(*[F.col(c) for c in derived.columns])
     for c in monitors.columns:
@@ -72,5 +72,5 @@ def sync_monitors(derived: DataFrame, monitors: DataFrame, failed_databases: lis
     merged = merge_upsert(monitors, updates.select(*monitors.columns), ["monitor_id"], ["database", "table_name", "date_column", "date_format"])
     present = derived.select("database", "table_name").distinct()
     vanished = merged.join(present, ["database", "table_name"], "left_anti")
-    doomed = vanished.where(~F.col("database").isin(list(failed_databases))).select("monitor_id")
+    doomed = vanished.where(F.col("database").isin(list(listed_databases))).select("monitor_id")
     return merged.join(doomed, "monitor_id", "left_anti")

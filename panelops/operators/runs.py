@@ -63,14 +63,16 @@ def _covered(runs: DataFrame) -> DataFrame:
     )
 
 
-def coverage_status(runs: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+def coverage_status(runs: DataFrame, cells: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     """Per ``(task_id, day)`` covered by some run: status, latest and latest successful run.
 
     ``status`` is ``success`` if a covering run succeeded, else the label of the latest
     covering run by ``coalesce(end_time, start_time)`` (ties: greater ``exec_id``).
-    ``cells`` (``task_id, day``) restricts the work to the cells asked for.
+    ``cells`` (``task_id, day``) or a short list of ``days`` restricts the work before it is grouped.
     """
     cov = _covered(runs)
+    if days is not None:
+        cov = cov.join(F.broadcast(days), "day", "left_semi")
     if cells is not None:
         cov = cov.join(cells.select("task_id", "day").distinct(), ["task_id", "day"], "left_semi")
     latest = F.max(F.struct(F.col("_t"), F.col("exec_id"), F.col("status")))
@@ -89,8 +91,7 @@ def task_day_coverage(runs: DataFrame, tasks: DataFrame, days: DataFrame) -> Dat
     """Task-by-day grid: coverage status, or ``not_downloaded`` when no run covers the day."""
     d = F.broadcast(days.select(F.col(days.columns[0]).alias("day")))  # a short list of days
     grid = attach_days(tasks.select("task_id").distinct(), d, "day")
-    cov = coverage_status(runs.join(tasks.select("task_id"), "task_id", "left_semi"), None)
-    cov = cov.join(d, "day", "left_semi")
+    cov = coverage_status(runs.join(tasks.select("task_id"), "task_id", "left_semi"), days=d)
     return grid.join(cov, ["task_id", "day"], "left").select(
         "task_id",
         "day",
@@ -312,11 +313,16 @@ EDGE_SCHEMA = "array<struct<`from`:string,`to`:string>>"
 NODE_SCHEMA = "array<struct<task_id:string,x:double,y:double>>"
 
 
+def json_elements(column: str, schema: str) -> Column:
+    """The elements of a JSON array; null for any other JSON, which ``from_json`` would wrap."""
+    return F.when(F.json_array_length(column).isNotNull(), F.from_json(column, schema))
+
+
 def task_overview(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame) -> DataFrame:
     """Per task: latest run and its status (``waiting`` without runs), parents across all
     pipelines, trigger type (``dag``, ``cron`` or ``manual``) and category."""
     latest = runs.groupBy("task_id").agg(F.max(F.struct("start_time", "exec_id", "status")).alias("_l"))
-    edges = pipelines.select(F.explode(F.from_json("edges", EDGE_SCHEMA)).alias("e")).select(
+    edges = pipelines.select(F.explode(json_elements("edges", EDGE_SCHEMA)).alias("e")).select(
         F.col("e.from").alias("parent"), F.col("e.to").alias("task_id")
     )
     parents = edges.where(F.col("task_id").isNotNull() & F.col("parent").isNotNull()).groupBy("task_id").agg(
@@ -341,7 +347,7 @@ def find_orphans(runs: DataFrame, tasks: DataFrame, monitors: DataFrame, pipelin
         runs.select(F.lit("task_runs").alias("source"), F.col("exec_id").alias("source_id"), F.col("task_id").alias("ref_value")),
         monitors.select(F.lit("monitors").alias("source"), F.col("monitor_id").alias("source_id"), F.explode("related_task_ids").alias("ref_value")),
         pipelines.select(
-            F.lit("dag_defs").alias("source"), F.col("pipeline_id").alias("source_id"), F.explode(F.from_json("nodes", NODE_SCHEMA)).alias("n")
+            F.lit("dag_defs").alias("source"), F.col("pipeline_id").alias("source_id"), F.explode(json_elements("nodes", NODE_SCHEMA)).alias("n")
         ).select("source", "source_id", F.col("n.task_id").alias("ref_value")),
     ]
     task_refs = refs[0].unionByName(refs[1]).unionByName(refs[2]).where(F.col("ref_value").isNotNull())

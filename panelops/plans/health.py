@@ -28,15 +28,6 @@ def groups_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "group_id string, sort_order int")
 
 
-def calendar_year_span(calendar: DataFrame) -> tuple:
-    """First and last day of the years the calendar covers (one aggregate row)."""
-    row = calendar.agg(
-        F.trunc(F.min("trade_date"), "year").alias("start"),
-        F.date_sub(F.add_months(F.trunc(F.max("trade_date"), "year"), 12), 1).alias("end"),
-    ).first()
-    return row["start"], row["end"]
-
-
 def table_health(spark: SparkSession, root: str) -> DataFrame:
     """Monitor-by-day health matrix of enabled monitors (the flagship report)."""
     return health.health_matrix(
@@ -49,11 +40,9 @@ def count_baselines(spark: SparkSession, root: str) -> DataFrame:
     return health.count_baselines(read_table(spark, root, "row_snapshots"), read_table(spark, root, "monitors"))
 
 
-def expected_data_days(spark: SparkSession, root: str) -> DataFrame:
-    """Whether data is due per frequency and calendar day, over the calendar's years."""
-    calendar = read_table(spark, root, "trade_days")
-    start, end = calendar_year_span(calendar)
-    return cal.expected_days(calendar, start, end)
+def expected_data_days(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31") -> DataFrame:
+    """Whether data is due per frequency and calendar day from ``start`` to ``end``."""
+    return cal.expected_days(read_table(spark, root, "trade_days"), start, end)
 
 
 def group_health_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -132,11 +121,11 @@ CATALOG_TABLES = [
 
 def sync_monitor_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Monitors derived from the column catalog of the folder's tables, merged into the
-    stored monitors (user settings kept, vanished tables removed unless their database
-    failed to list); returns the derived monitors."""
+    stored monitors (user settings kept, vanished tables removed from databases that were
+    listed in full); returns the derived monitors."""
     columns, failed_tables = catalog.column_catalog(spark, root, CATALOG_TABLES, CATALOG_DATABASE)
     derived = mcat.derive_monitors(columns)
-    failed_dbs = [CATALOG_DATABASE] if failed_tables else []
+    listed = [] if failed_tables else [CATALOG_DATABASE]
     target = fresh_folder(spark, "monitors")
-    sinks.publish(mcat.sync_monitors(derived, read_table(spark, root, "monitors"), failed_dbs), target)
+    sinks.publish(mcat.sync_monitors(derived, read_table(spark, root, "monitors"), listed), target)
     return derived

@@ -11,6 +11,7 @@ from panelops.operators import calendar as cal
 from panelops.operators import health, logs
 from panelops.operators import runs as ro
 from panelops.plans.health import table_health
+from panelops.session import fresh_folder
 from panelops.sources.tables import read_table
 
 AS_OF = "2024-06-30 23:00:00"
@@ -142,3 +143,14 @@ def normalize_agent_times(spark: SparkSession, root: str) -> DataFrame:
     hb = ro.heartbeats(_t(spark, root, "agent_messages"))
     ts = dates.epoch_seconds_to_wall_clock(F.col("epoch"))
     return hb.select("msg_id", ts.alias("heartbeat_at")).withColumn("iso", dates.iso_seconds(F.col("heartbeat_at")))
+
+
+def expand_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    """The trading days that each run's date range asks it to load.
+
+    Runs whose range starts after its end are reported in a table of the job's own folder.
+    """
+    bounds = [dates.parse_date_text(json_string_field(F.col("params"), k)).alias(name) for k, name in (("start_date", "start"), ("end_date", "end"))]
+    ranges = _t(spark, root, "task_runs").select("exec_id", *bounds).where("start is not null and end is not null")
+    ranges.where("start > end").write.parquet(fresh_folder(spark, "reversed-ranges"))
+    return cal.expand_trading_days(ranges, _t(spark, root, "trade_days"), "exec_id")

@@ -216,3 +216,27 @@ SELECT t.task_id, coalesce(t.task_category, 'ops') AS category, lat.exec_id AS l
             ELSE 'manual' END AS trigger
 FROM task_defs t LEFT JOIN lat USING (task_id) LEFT JOIN par USING (task_id)
 """
+
+EXPAND_TRADING_DAYS_SQL = """
+WITH raw AS (
+  SELECT exec_id, CASE WHEN json_valid(params) AND json_type(params) = 'OBJECT' THEN params END AS p FROM task_runs
+),
+txt AS (
+  SELECT exec_id,
+         CASE WHEN json_type(p, '$.start_date') = 'VARCHAR' THEN json_extract_string(p, '$.start_date') END AS s,
+         CASE WHEN json_type(p, '$.end_date') = 'VARCHAR' THEN json_extract_string(p, '$.end_date') END AS e
+  FROM raw
+),
+r AS (
+  SELECT exec_id, CAST(try_strptime(s, ['%Y%m%d', '%Y-%m-%d', '%Y.%m.%d', '%Y/%m/%d']) AS DATE) AS s,
+         CAST(try_strptime(e, ['%Y%m%d', '%Y-%m-%d', '%Y.%m.%d', '%Y/%m/%d']) AS DATE) AS e
+  FROM txt
+),
+hit AS (SELECT exec_id, trade_date FROM r JOIN (SELECT DISTINCT trade_date FROM trade_days) t ON t.trade_date BETWEEN r.s AND r.e)
+SELECT exec_id, trade_date, TRUE AS from_calendar FROM hit
+UNION ALL
+SELECT exec_id, d, FALSE FROM (
+  SELECT exec_id, CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM r WHERE s <= e AND exec_id NOT IN (SELECT exec_id FROM hit)
+) WHERE isodow(d) < 6
+"""

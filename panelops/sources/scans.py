@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,25 +111,35 @@ def _plain_path(p: str) -> str:
     return re.sub(r"^[a-z]+:/+", "/", p)
 
 
+def sound_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The Parquet files that can be read to their end.
+
+    All files are read in one job; only if that fails is the list halved to find the damaged ones.
+    """
+    if not paths:
+        return []
+    try:
+        spark.read.parquet(*paths).write.format("noop").mode("overwrite").save()
+        return paths
+    except (AnalysisException, Py4JJavaError, PySparkException):
+        half = len(paths) // 2
+        return sound_files(spark, paths[:half]) + sound_files(spark, paths[half:]) if half else []
+
+
 def bulk_load_folder(spark: SparkSession, folder: str, target: str, recursive: bool = False) -> DataFrame:
-    """Append every Parquet file of ``folder`` to ``target``, skipping empty and unreadable
-    files.  Returns one row per file, ``(file, rows, status)`` with status ``loaded`` or
-    ``skipped``; the number loaded out of the total is the job's report.
+    """Append every sound Parquet file of ``folder`` to ``target``, skipping empty and damaged files.
 
-    Unreadable files are dropped by ``ignoreCorruptFiles`` during one distributed read; the
-    per-file row counts come from ``_metadata.file_path`` in the same pass.
+    Returns one row per file, ``(file, rows, status)`` with status ``loaded`` or ``skipped``.  A file
+    that breaks off in the middle is skipped whole.
     """
     listed = [p for n, p, _ in files.list_files(spark, folder, recursive) if n.endswith(".parquet")]
-    report_schema = "file string, rows bigint, status string"
-    if not listed:
-        return spark.createDataFrame([], report_schema)
-    data = spark.read.option("ignoreCorruptFiles", "true").parquet(*listed)
-    data = data.withColumn("_file", F.col("_metadata.file_path")).persist()
-    counts = data.groupBy("_file").agg(F.count("*").alias("rows"))
-    data.drop("_file").write.mode("append").parquet(target)
-    data.unpersist()
+    sound = sound_files(spark, listed)
     listing = spark.createDataFrame([(p, _plain_path(p)) for p in listed], "file string, _key string")
-    counted = counts.select(F.regexp_replace("_file", r"^[a-z]+:/+", "/").alias("_key"), "rows")
+    if not sound:
+        return listing.select("file", F.lit(0).cast("bigint").alias("rows"), F.lit("skipped").alias("status"))
+    data = spark.read.parquet(*sound)
+    data.write.mode("append").parquet(target)
+    counted = data.groupBy(F.regexp_replace(F.col("_metadata.file_path"), r"^[a-z]+:/+", "/").alias("_key")).agg(F.count("*").alias("rows"))
     return listing.join(counted, "_key", "left").select(
         "file",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

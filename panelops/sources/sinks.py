@@ -12,8 +12,8 @@ Parquet has no transactions, so:
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -58,7 +58,7 @@ def replace_partitions(df: DataFrame, path: str, by: str = "date", write: bool =
     if not write:
         return day_counts(df, by).withColumnRenamed("rows", "incoming_rows")
     (
-        df.repartition(by)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
@@ -74,10 +74,8 @@ def replace_partitions(df: DataFrame, path: str, by: str = "date", write: bool =
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when no data file was ever written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    written = files.exists(spark, path) and any(not name.startswith(("_", ".")) for name, *_ in files.list_dir(spark, path))
+    return spark.read.parquet(path) if written else None
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -146,7 +144,18 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def current_version(spark: SparkSession, path: str) -> int | None:
     text = files.read_text(spark, f"{path.rstrip('/')}/{CURRENT_POINTER}")
-    return int(text.strip()) if text else None
+    if text is None:
+        return None
+    if not text.strip().isdigit():
+        raise ValueError(f"the version pointer of {path} is damaged; its versions are {_versions(spark, path)}")
+    return int(text.strip())
+
+
+def _switch(spark: SparkSession, path: str, version: int) -> None:
+    """Point readers to ``version`` by moving a complete file into place, so none sees half a pointer."""
+    fresh = f"{path.rstrip('/')}/{CURRENT_POINTER}-{uuid.uuid4().hex}"
+    files.write_text(spark, fresh, str(version))
+    files.replace_file(spark, fresh, f"{path.rstrip('/')}/{CURRENT_POINTER}")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -163,7 +172,7 @@ def publish(df: DataFrame, path: str) -> int:
     known = _versions(spark, path)
     nxt = (max(known) + 1) if known else 1
     df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v{nxt:08d}")
-    files.write_text(spark, f"{path.rstrip('/')}/{CURRENT_POINTER}", str(nxt))
+    _switch(spark, path, nxt)
     return nxt
 
 
@@ -175,7 +184,7 @@ def publish_together(tables: dict[str, DataFrame], path: str) -> int:
     nxt = (max(known) + 1) if known else 1
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/v{nxt:08d}/{name}")
-    files.write_text(spark, f"{path.rstrip('/')}/{CURRENT_POINTER}", str(nxt))
+    _switch(spark, path, nxt)
     return nxt
 
 
