@@ -144,7 +144,7 @@ def test_catalog_picks_and_sync_keeps_user_settings(spark):
          ("mon_db_y_t9", "db/y", "t9", "date", "date", True, None)],
         "monitor_id string, database string, table_name string, date_column string, date_format string, enabled boolean, anomaly_threshold_pct double",
     )
-    after = {r.monitor_id: r for r in mcat.sync_monitors(mcat.derive_monitors(cols), stored, ["db/y"]).collect()}
+    after = {r.monitor_id: r for r in mcat.sync_monitors(mcat.derive_monitors(cols), stored, ["db/x"]).collect()}
     assert after["mon_db_x_t1"].date_column == "Trade_Date" and after["mon_db_x_t1"].enabled is False
     assert after["mon_db_x_t1"].anomaly_threshold_pct == 0.9
     assert "mon_db_x_gone" not in after and "mon_db_y_t9" in after and after["mon_db_x_t2"].enabled is True
