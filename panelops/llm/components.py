@@ -16,14 +16,15 @@ def edges_between(df: DataFrame, a: Column, b: Column) -> DataFrame:
 def shared_keys(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks of nodes that share a key, from ``members`` (key, node).
 
-    The first result has a row per key of two nodes or more: its smallest and largest node and their
-    number ``n``.  The second has the members of keys with more than two.  Keys are counted before
+    A key has each node once.  The first result has a row per key of two nodes or more: its smallest
+    and largest node and their number ``n``.  The second has the members of keys with more than two.
+    Of keys with the same nodes, told by 128 bits, only one is returned.  Keys are counted before
     anything is joined, and the join reads a written table, so that a key with a large share of all
     nodes can be split.
     """
-    blocks = written(
-        members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"), "blocks"
-    )
+    marks = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"mark_{seed}") for seed in (1, 2)]
+    keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), *marks).where("low < high")
+    blocks = written(keys.groupBy("low", "high", "n", "mark_1", "mark_2").agg(F.min("key").alias("key")).drop("mark_1", "mark_2"), "blocks")
     return blocks, members.join(blocks.where("n > 2"), "key")
 
 

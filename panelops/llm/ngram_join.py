@@ -5,18 +5,18 @@ Documents are linked when the Jaccard index of their sets of five-word shingles
 1. Equal sets are one class; one document of each class goes on.
 2. Linked sets must share one of the first shingles in any common order, with a prefix of a fifth
    of the set.  Frequent shingles come last in the order, so that passages which many documents
-   share hardly ever bring documents together.  Where few documents share a shingle, pairs whose
-   counts (see below) rule a link out are dropped.  Documents that stay connected may be linked; no
-   others can.
-3. Connected documents meet in buckets of bounded size.  There each set is counted by hash groups,
-   and the counts are points of an R-tree.  The overlap of a set with a node is at most the sum of
-   the smaller counts, coordinate by coordinate.  Pairs that pass this bound are compared exactly,
-   unless they are already connected.
+   share hardly ever bring documents together.  Sets with a common first shingle form a block.
+3. Each set is counted by hash groups, and the counts of a block are points of an R-tree.  The overlap
+   of a set with a node is at most the sum of the smaller counts, coordinate by coordinate.  Sets that
+   this bound connects may be linked; no others can.
+4. The texts of connected documents meet in buckets of bounded size, where pairs that pass the bound
+   are compared exactly, unless they are already connected.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from panelops.llm.tables import binary_column, map_batches, slices, written
 WORDS = 5
 # Linked when 100 * intersection >= PERCENT * union.
 PERCENT = 80
-# Coordinates of the count vectors, and entries of a tree node.
+# Coordinates of the tree's points, and entries of a tree node.
 GROUPS = 64
 FAN = 16
 # Shingles that one bucket compares; larger connected sets are split into pairs of parts.
@@ -39,9 +39,11 @@ BUCKET = 2_000_000
 FREQUENT = 4
 # The order knows at most so many frequent shingles; others are taken as rare, with the same result.
 KNOWN_FREQUENT = 1 << 20
-# Blocks of up to so many documents are taken apart into pairs; larger ones stay connected.
-SMALL_BLOCK = 24
-SLICE = 1 << 20
+# Blocks of up to so many documents are searched with a tree; larger ones stay connected as a whole.
+LARGE_BLOCK = 2000
+# Block members that one task compares at a time, give or take a block.
+MEMBERS = 10_000
+SLICE = 1 << 17
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _CODE = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -73,6 +75,13 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _mix(words), np.searchsorted(start, np.cumsum([len(d) + 1 for d in data]))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and how often each occurs; plain sorting beats ``np.unique`` here."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
+    return values[starts], np.diff(starts, append=len(values))
+
+
 def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes; a text of fewer words is one shingle."""
     words, ends = word_hashes(texts)
@@ -82,7 +91,7 @@ def shingle_sets(texts: list[str]) -> list[np.ndarray]:
     sets, a = [], 0
     for b in ends.tolist():
         if b - a >= WORDS:
-            sets.append(np.unique(rolled[a : b - WORDS + 1]))
+            sets.append(distinct(rolled[a : b - WORDS + 1])[0])
         else:
             few = words[a:b] * scales[1 : b - a + 1]
             sets.append(_mix(few.sum(dtype=np.uint64, keepdims=True) + np.uint64(b - a)) if b > a else words[:0])
@@ -96,7 +105,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(0).to_pylist()
         found = [np.concatenate(shingle_sets(texts[a:b])) for a, b in slices(texts, SLICE)]
-        shingle, n = np.unique(np.concatenate(found), return_counts=True)
+        shingle, n = distinct(np.concatenate(found))
         often = n > 1
         return pa.record_batch([pa.array(shingle[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
@@ -135,7 +144,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             for s in shingle_sets(texts[a:b]):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                counts.append(count_vectors(s, np.zeros(len(s), np.int64), 1).tobytes())
+                counts.append(group_counts(s).tobytes())
                 first.append(prefix(s, shared.value) if len(s) else s)
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in first])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first).view(np.int64)))
@@ -145,32 +154,23 @@ def signatures(docs: DataFrame) -> DataFrame:
     return map_batches(rows, sign, f"doc_id {kind}, n_shingles long, digest binary, counts binary, prefix array<long>")
 
 
-def count_vectors(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """How many shingles of each of ``n`` sets fall into each hash group."""
-    return np.bincount(owner * GROUPS + (shingles % np.uint64(GROUPS)).astype(np.int64), minlength=n * GROUPS).reshape(-1, GROUPS).astype("<i4")
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hash group; longer sets have more groups, at least ``GROUPS``.
 
+    A group holds two to four shingles on average, so a byte is enough for a count.
+    """
+    groups = max(GROUPS, 1 << max(len(shingles).bit_length() - 2, 0))
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint8)
 
-def may_link(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """intersection >= p * union, where the union is the sum of both ``sizes`` less the intersection."""
-    return (100 + PERCENT) * overlap >= PERCENT * sizes
 
+def folded(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The counts by fewer groups."""
+    return counts.reshape(-1, groups).sum(0, dtype=np.int32)
 
-def candidate_edges(classes: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect all sets which may be linked, from ``node, n_shingles, counts, prefix``."""
-    blocks, inner = shared_keys(classes.select(F.explode("prefix").alias("key"), "node"))
-    small = inner.where(F.col("n") <= SMALL_BLOCK).groupBy("key").agg(F.collect_list("node").alias("nodes"))
-    pairs = small.select(F.explode(F.expr("flatten(transform(nodes, (x, i) -> transform(slice(nodes, i + 2, size(nodes)), y -> struct(x, y))))")).alias("p"))
-    two = blocks.where("n = 2")
-    near = edges_between(two, F.col("low"), F.col("high")).union(edges_between(pairs, F.col("p.x"), F.col("p.y"))).distinct()
-
-    def bounded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        s, t = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<i4").reshape(-1, GROUPS) for c in (2, 3))
-        return batch.filter(pa.array(may_link(np.minimum(s, t).sum(1), s.sum(1) + t.sum(1)))).select(["a", "b"])
 
-    left, right = (classes.select(F.col("node").alias(end), F.col("counts").alias(f"counts_{end}")) for end in "ab")
-    both = near.join(left, "a").join(right, "b").select("a", "b", "counts_a", "counts_b")
-    large = edges_between(inner.where(F.col("n") > SMALL_BLOCK), F.col("low"), F.col("node"))
-    return map_batches(both, bounded, "a long, b long").union(large)
+def may_link(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """intersection >= p * union, where the union is the sum of both ``sizes`` less the intersection."""
+    return (100 + PERCENT) * overlap >= PERCENT * sizes
 
 
 class CountTree:
@@ -207,28 +207,66 @@ class CountTree:
         return self.order[at]
 
 
-def links(ids: np.ndarray, texts: list[str]) -> list[tuple[int, int]]:
-    """Pairs of linked documents that connect whatever is connected among ``texts``."""
-    sets = [s for a, b in slices(texts, SLICE) for s in shingle_sets(texts[a:b])]
-    sizes = np.array([len(s) for s in sets], np.int64)
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    points = count_vectors(flat, owner, len(sets))
-    tree = CountTree(points, sizes)
-    names, codes = np.unique(flat, return_inverse=True)
-    ends = np.cumsum(sizes)
-    own = [codes[e - n : e] for e, n in zip(ends, sizes)]
-    mine, component, found = np.zeros(len(names), bool), np.arange(len(sets)), []
-    for i in range(len(sets)):
+def connecting_pairs(counts: list[np.ndarray], sizes: np.ndarray, sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of linked sets, without those that earlier pairs connect already.
+
+    Without ``sets``, pairs count as linked if their counts allow it.
+    """
+    points = np.stack([folded(c, GROUPS) for c in counts])
+    tree, component = CountTree(points, sizes), np.arange(len(sizes))
+    for i in range(len(sizes)):
         near = tree.search(points[i], sizes[i])
         near = near[near < i]
-        mine[own[i]] = True
         while len(near := near[component[near] != component[i]]):
             j, near = near[0], near[1:]
-            both = np.count_nonzero(mine[own[j]])
-            if 100 * both >= PERCENT * (sizes[i] + sizes[j] - both):
+            groups = min(len(counts[i]), len(counts[j]))
+            overlap = np.minimum(folded(counts[i], groups), folded(counts[j], groups)).sum()
+            if sets and may_link(overlap, sizes[i] + sizes[j]):
+                at = np.minimum(np.searchsorted(sets[i], sets[j]), sizes[i] - 1)
+                overlap = np.count_nonzero(sets[i][at] == sets[j])
+            if may_link(overlap, sizes[i] + sizes[j]):
                 component[component == component[j]] = component[i]
-                found.append((ids[i], ids[j]))
-        mine[own[i]] = False
+                yield i, j
+
+
+def groups_of(keys: np.ndarray) -> list[np.ndarray]:
+    """The rows of each distinct key."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1)
+
+
+def edge_table(edges: list[tuple[int, int]]) -> pa.Table:
+    return pa.table([pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def candidate_edges(classes: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all sets which may be linked, from ``node, n_shingles, counts, prefix``."""
+    blocks, inner = shared_keys(classes.select(F.explode("prefix").alias("key"), "node"))
+    two = blocks.where("n = 2").select("key", F.explode(F.array("low", "high")).alias("node"))
+    members = two.union(inner.where(F.col("n") <= LARGE_BLOCK).select("key", "node"))
+    total = blocks.where(F.col("n") <= LARGE_BLOCK).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    def search(table: pa.Table) -> pa.Table:
+        nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
+        counts = [np.frombuffer(c, np.uint8) for c in table["counts"].to_pylist()]
+        found = []
+        for rows in groups_of(table["key"].to_numpy()):
+            found += [(nodes[rows[i]], nodes[rows[j]]) for i, j in connecting_pairs([counts[r] for r in rows], sizes[rows])]
+        return edge_table(found)
+
+    counted = members.join(classes.select("node", "n_shingles", "counts"), "node")
+    near = counted.groupBy(F.pmod(F.xxhash64("key"), F.lit(total // MEMBERS + 1)).alias("bucket")).applyInArrow(search, "a long, b long")
+    large = edges_between(inner.where(F.col("n") > LARGE_BLOCK), F.col("low"), F.col("node"))
+    return near.union(large)
+
+
+def links(ids: np.ndarray, texts: list[str], groups: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of linked documents that connect whatever is connected within each of the ``groups``."""
+    sets = [s for a, b in slices(texts, SLICE) for s in shingle_sets(texts[a:b])]
+    sizes, found = np.array([len(s) for s in sets], np.int64), []
+    for rows in groups_of(groups):
+        own = [sets[r] for r in rows]
+        found += [(ids[rows[i]], ids[rows[j]]) for i, j in connecting_pairs([group_counts(s) for s in own], sizes[rows], own)]
     return found
 
 
@@ -256,13 +294,12 @@ def linked_documents(docs: DataFrame, bucket_shingles: int = BUCKET) -> DataFram
         # small components share buckets; parts of a large one meet each other part in a bucket of their own
         .withColumn("bucket", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(total // bucket_shingles + 1))).otherwise(F.col("component")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.col("node").alias("doc_id"), "bucket", "parts", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")),
+        .select(F.col("node").alias("doc_id"), "component", "bucket", "parts", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")),
         "buckets",
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        pairs = links(table["doc_id"].to_numpy(), table["text"].to_pylist())
-        return pa.table([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        return edge_table(links(table["doc_id"].to_numpy(), table["text"].to_pylist(), table["component"].to_numpy()))
 
     # a Bloom filter spares most other texts the way to the join
     asked = with_suspicion(docs.select("doc_id", "text").where("text is not null"), filter_words(placed, "doc_id"), "doc_id").where("_suspect")
