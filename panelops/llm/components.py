@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelops.llm.exact_dedup import filter_words, with_suspicion
 from panelops.llm.tables import written
 
 
@@ -18,14 +19,17 @@ def shared_keys(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A key has each node once.  The first result has a row per key of two nodes or more: its smallest
     and largest node and their number ``n``.  The second has the members of keys with more than two.
-    Of keys with the same nodes, told by 128 bits, only one is returned.  Keys are counted before
+    Of keys with the same nodes, told by their ends, number and a 64-bit hash, only one is returned.  Keys are counted before
     anything is joined, and the join reads a written table, so that a key with a large share of all
     nodes can be split.
     """
-    marks = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"mark_{seed}") for seed in (1, 2)]
-    keys = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"), *marks).where("low < high")
-    blocks = written(keys.groupBy("low", "high", "n", "mark_1", "mark_2").agg(F.min("key").alias("key")).drop("mark_1", "mark_2"), "blocks")
-    return blocks, members.join(blocks.where("n > 2"), "key")
+    ends = [F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")]
+    keys = members.groupBy("key").agg(*ends, F.bit_xor(F.xxhash64("node")).alias("mark")).where("low < high")
+    blocks = written(keys.groupBy("low", "high", "n", "mark").agg(F.min("key").alias("key")).drop("mark"), "blocks")
+    large = blocks.where("n > 2")
+    # most members share no key; a Bloom filter spares them the way to the join
+    likely = with_suspicion(members, filter_words(large, "key"), "key").where("_suspect").drop("_suspect")
+    return blocks, written(likely.join(large, "key"), "block-members")
 
 
 def block_edges(members: DataFrame) -> DataFrame:
