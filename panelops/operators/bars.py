@@ -146,11 +146,12 @@ def daily_vwap(minute_bars: DataFrame) -> DataFrame:
 
 
 def attach_vwap(bars: DataFrame, vwap: DataFrame | None = None, keys: list[str] = ("code", "date")) -> DataFrame:
-    """Outer-align a VWAP series with bars on ``keys``; without one, compute turnover / volume."""
+    """Outer-align a VWAP series with bars on ``keys``; where it has no price, turnover / volume."""
     keys = list(keys)
+    computed = F.when(F.col("volume") != 0, F.col("total_turnover") / F.col("volume"))
     if vwap is None:
-        return bars.withColumn("vwap", F.when(F.col("volume") != 0, F.col("total_turnover") / F.col("volume")))
-    return bars.drop("vwap").join(vwap.select(*keys, "vwap"), keys, "full_outer")
+        return bars.withColumn("vwap", computed)
+    return bars.drop("vwap").join(vwap.select(*keys, "vwap"), keys, "full_outer").withColumn("vwap", F.coalesce("vwap", computed))
 
 
 def weekly_bars(daily: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelops.operators.calendar import attach_days
 from panelops.session import checkpoint_root
 
 NODE_SCHEMA = "array<struct<task_id:string,x:double,y:double>>"
@@ -236,3 +237,44 @@ def graph_downstream(edges: DataFrame, tasks: DataFrame, seeds: DataFrame) -> Da
     if reached is None:
         return start.limit(0).withColumn("task_id", F.col("seed_task_id")).select(*keys)
     return reached.select(*keys)
+
+
+def backfill_plan(nodes: DataFrame, edges: DataFrame, tasks: DataFrame, days: DataFrame, done: DataFrame) -> DataFrame:
+    """``pipeline_id, day, task_id, reason, step``: what to run again, lower steps first.
+
+    A task is ``missing`` on a day that ``done`` (``task_id``, ``day``) lacks, and ``downstream`` if a path
+    of enabled tasks leads to it from a missing one.  Disabled and unknown tasks are left out.
+    ``step`` is the level in the whole graph, null on or below a cycle.
+    """
+    keys, cell = ["pipeline_id", "task_id"], ["pipeline_id", "day", "task_id"]
+    enabled = nodes.join(tasks.where("enabled").select("task_id"), "task_id", "left_semi").select(*keys).distinct()
+    ends = [enabled.withColumnRenamed("task_id", end) for end in ("parent", "child")]
+    steps = _checkpointed(edges.join(ends[0], ["pipeline_id", "parent"], "left_semi").join(ends[1], ["pipeline_id", "child"], "left_semi").select("pipeline_id", "parent", "child"))
+    missing = attach_days(enabled, days).join(done.select("task_id", "day").distinct(), ["task_id", "day"], "left_anti").select(*cell)
+    frontier = _checkpointed(missing)
+    found = frontier.withColumn("reason", F.lit("missing"))
+    while not frontier.isEmpty():
+        reached = frontier.withColumnRenamed("task_id", "parent").join(steps, ["pipeline_id", "parent"])
+        frontier = _checkpointed(reached.select("pipeline_id", "day", F.col("child").alias("task_id")).distinct().join(found, cell, "left_anti"))
+        found = _checkpointed(found.unionByName(frontier.withColumn("reason", F.lit("downstream"))))
+    levels = graph_levels(nodes, edges).select(*keys, F.col("level").alias("step"))
+    return found.join(levels, keys).select(*cell, "reason", "step")
+
+
+def stale_outputs(edges: DataFrame, days: DataFrame, done: DataFrame) -> DataFrame:
+    """Edges and days whose child's last successful run started before the parent's last one had ended.
+
+    ``done`` has the successful runs by ``task_id`` and ``day``; those without start or end don't count.
+    """
+    timed = done.where("start_time is not null and end_time is not null").join(F.broadcast(days), "day", "left_semi")
+    last = timed.groupBy("task_id", "day").agg(F.max(F.struct("end_time", "exec_id", "start_time")).alias("run"))
+    parents, children = (last.select(F.col("task_id").alias(end), "day", F.col("run").alias(f"{end}_run")) for end in ("parent", "child"))
+    both = edges.where("parent != child").join(parents, "parent").join(children, ["child", "day"])
+    return both.where(F.col("child_run.start_time") < F.col("parent_run.end_time")).select(
+        "pipeline_id",
+        "day",
+        F.col("parent").alias("parent_task_id"),
+        F.col("child").alias("child_task_id"),
+        F.col("parent_run.exec_id").alias("parent_exec_id"),
+        F.col("child_run.exec_id").alias("child_exec_id"),
+    )

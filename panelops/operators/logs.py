@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelops.functions.labels import run_status_label
 from panelops.operators.runs import with_task_name
 
 LOG_BODY_SCHEMA = "exec_id string, logs array<struct<type:string,content:string>>"
@@ -108,3 +109,51 @@ def search_log_text(messages: DataFrame, runs: DataFrame, tasks: DataFrame, keyw
         | F.coalesce(F.lower("task_name").contains(kw), F.lit(False))
     ).select("exec_id")
     return by_text.unionByName(by_meta).distinct()
+
+
+def search_log_records(
+    messages: DataFrame,
+    runs: DataFrame,
+    tasks: DataFrame,
+    keyword: str | None = None,
+    task: str | None = None,
+    node: str | None = None,
+    level: str | None = None,
+    status: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """``exec_id, task_id, task_name, node_id, level, time, status`` of the runs with logs that pass all filters.
+
+    ``keyword`` may stand in ids, names or log text, whatever its case; ``task`` and ``node`` are parts of
+    a name or id, case included; ``start`` and ``end`` are days, both included.  A filter that is not
+    given lets everything pass, and a null value passes no filter.  Runs that wrote to stderr have level
+    ERROR, others INFO.
+    """
+    lines = effective_lines(messages)
+    wrote = (F.col("stream") == "stderr") & F.col("text").isNotNull()
+    # two empty lines are text too: the line break between them
+    failed = F.coalesce(F.bool_or(wrote & (F.col("text") != "")), F.lit(False)) | (F.count_if(wrote) > 1)
+    found = F.lit(True) if keyword is None else F.coalesce(F.bool_or(F.lower("text").contains(keyword.lower())), F.lit(False))
+    logged = lines.groupBy("exec_id").agg(F.when(failed, "ERROR").otherwise("INFO").alias("level"), found.alias("_found"))
+    if keyword is not None and "\n" in keyword:  # only whole texts can hold it
+        whole = assemble_logs(messages, runs, tasks).where(F.lower("stdout").contains(keyword.lower()) | F.lower("stderr").contains(keyword.lower()))
+        logged = logged.drop("_found").join(whole.select("exec_id", F.lit(True).alias("_found")), "exec_id", "left")
+
+    meta = with_task_name(runs.select("exec_id", "task_id", "node_id", F.coalesce("end_time", "start_time").alias("time"), run_status_label(F.col("status")).alias("status")), tasks)
+    out = logged.join(meta, "exec_id", "left")
+    if keyword is not None:
+        named = [F.coalesce(F.lower(c).contains(keyword.lower()), F.lit(False)) for c in ("exec_id", "task_id", "task_name", "node_id")]
+        out = out.where(F.coalesce("_found", F.lit(False)) | named[0] | named[1] | named[2] | named[3])
+    if task is not None:
+        out = out.where(F.col("task_name").contains(task) | F.col("task_id").contains(task))
+    if node is not None:
+        out = out.where(F.col("node_id").contains(node))
+    for column, wanted in (("level", level), ("status", status)):
+        if wanted is not None:
+            out = out.where(F.col(column) == wanted)
+    if start is not None:
+        out = out.where(F.to_date("time") >= F.lit(start).cast("date"))
+    if end is not None:
+        out = out.where(F.to_date("time") <= F.lit(end).cast("date"))
+    return out.select("exec_id", "task_id", "task_name", "node_id", "level", "time", "status")

@@ -119,13 +119,45 @@ def diff_cells(formal: DataFrame, test: DataFrame, keys: list[str], atol: float
     return checks.select(*keys, F.inline("_d")).drop("equal")
 
 
+def column_summary(formal: DataFrame, test: DataFrame, keys: list[str], order: list[str], by: str, atol: float = 0.0, rtol: float = 0.0) -> DataFrame:
+    """``by, column, side, n_common, n_diff`` for every column that either table has.
+
+    Each side keeps its last row per key.  ``side`` tells whether one table lacks the column, which leaves
+    ``n_diff`` null; ``n_common`` counts the keys on both sides.  A missing key column is an error.
+    """
+    require_keys(formal, test, keys)
+    f, t = (dedup_keep_last(df, keys, order) for df in (formal, test))
+    both = F.col("side") == "both"
+    aligned = align(f, t, keys)
+    shared = dict(_shared_value_columns(f, t, keys, order))
+    one_sided = one_sided_columns(formal, test)
+    counts = [F.count_if(both & ~values_equal(F.col(f"f_{c}"), F.col(f"t_{c}"), numeric, atol, rtol)).alias(f"n_{c}") for c, numeric in shared.items()]
+    per_day = aligned.groupBy(by).agg(F.count_if(both).alias("n_common"), *counts)
+    rows = [F.struct(F.lit(c).alias("column"), F.lit("both").alias("side"), F.col(f"n_{c}").alias("n_diff")) for c in shared]
+    rows += [F.struct(F.lit(c).alias("column"), F.lit(side).alias("side"), F.lit(None).cast("bigint").alias("n_diff")) for c, side in one_sided.items()]
+    return per_day.select(by, "n_common", F.inline(F.array(*rows))).select(by, "column", "side", "n_common", "n_diff")
+
+
+def one_sided_columns(formal: DataFrame, test: DataFrame) -> dict[str, str]:
+    """Columns that only one table has, with ``formal_only`` or ``test_only``."""
+    only = {c: "formal_only" for c in formal.columns if c not in test.columns}
+    return only | {c: "test_only" for c in test.columns if c not in formal.columns}
+
+
+def require_keys(formal: DataFrame, test: DataFrame, keys: list[str]) -> None:
+    missing = [k for k in keys if k not in formal.columns or k not in test.columns]
+    if missing:
+        raise ValueError(f"key columns missing on one side: {', '.join(missing)}")
+
+
 def compare(formal_raw: DataFrame, test_raw: DataFrame, keys: list[str], order: list[str], by: str, atol: float = 0.0, rtol: float = 0.0) -> dict[str, DataFrame]:
     """Full comparison of two tables per ``by`` value (e.g. per day).
 
     Returns DataFrames: ``formal_dups``/``test_dups`` (all rows of repeated keys),
     ``key_diff`` (side per key), ``cell_diffs`` and ``summary`` (one row per ``by`` value on
-    either side).  ``identical`` needs no one-sided key, no repeated key and no unequal cell.
+    either side).  ``identical`` needs no one-sided key or column, no repeated key and no unequal cell.
     """
+    require_keys(formal_raw, test_raw, keys)
     skip = list(order)
     f = dedup_keep_last(formal_raw, keys, order)
     t = dedup_keep_last(test_raw, keys, order)
@@ -157,7 +189,7 @@ def compare(formal_raw: DataFrame, test_raw: DataFrame, keys: list[str], order:
     names = ["formal_rows", "test_rows", "formal_dups", "test_dups", "common_keys", "formal_only", "test_only", "diff_rows", "diff_cells"]
     summary = summary.select(by, *[zero(c) for c in names])
     identical = (F.col("formal_only") == 0) & (F.col("test_only") == 0) & (F.col("formal_dups") == 0) & (F.col("test_dups") == 0) & (F.col("diff_cells") == 0)
-    summary = summary.withColumn("identical", identical)
+    summary = summary.withColumn("identical", identical & F.lit(not one_sided_columns(formal_raw, test_raw)))
     return {
         "formal_dups": duplicate_rows(formal_raw, keys),
         "test_dups": duplicate_rows(test_raw, keys),

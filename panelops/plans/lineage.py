@@ -9,12 +9,14 @@ from panelops.functions import labels
 from panelops.functions.runs import duration_seconds
 from panelops.operators import cascade, lineage
 from panelops.operators.calendar import attach_days, recent_trading_days
+from panelops.operators.runs import successful_days
 from panelops.session import checkpoint_root, fresh_folder
 from panelops.sources import sinks
 from panelops.sources.tables import read_table
 
 IMPACT_DAY = "2024-06-28"
 STATUS_AS_OF = "2024-06-28"
+PLAN_SPAN = ("2024-01-01", "2024-06-28")
 
 
 def graph_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -77,6 +79,25 @@ def dag_day_status(spark: SparkSession, root: str, as_of: str = STATUS_AS_OF, n_
     )
 
 
+def _days(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
+    return read_table(spark, root, "trade_days").where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(F.col("trade_date").alias("day")).distinct()
+
+
+def backfill_plan(spark: SparkSession, root: str, start: str = PLAN_SPAN[0], end: str = PLAN_SPAN[1]) -> DataFrame:
+    """Per enabled pipeline and trading day: tasks without a successful run and all that depends on them."""
+    nodes, edges = lineage.graph(read_table(spark, root, "dag_defs").where("enabled"))
+    done = successful_days(read_table(spark, root, "task_runs"))
+    return lineage.backfill_plan(nodes, edges, read_table(spark, root, "task_defs"), _days(spark, root, start, end), done)
+
+
+def stale_downstream_outputs(spark: SparkSession, root: str, start: str = PLAN_SPAN[0], end: str = PLAN_SPAN[1]) -> DataFrame:
+    """Per enabled pipeline and trading day: results older than those they were computed from."""
+    nodes, edges = lineage.graph(read_table(spark, root, "dag_defs").where("enabled"))
+    for side in ("parent", "child"):
+        edges = edges.join(nodes.withColumnRenamed("task_id", side), ["pipeline_id", side], "left_semi")
+    return lineage.stale_outputs(edges, _days(spark, root, start, end), successful_days(read_table(spark, root, "task_runs")))
+
+
 def delete_cascade(spark: SparkSession, root: str, mode: str = cascade.CASCADE) -> DataFrame:
     """Delete disabled tasks with their runs and every pipeline edge touching them.
 

@@ -5,6 +5,8 @@ reachability is a closure, a node lies on a cycle when it reaches itself, and le
 the longest walk over the part of the graph that no cycle reaches.
 """
 
+from panelops.plans.runs_sql import COVERED_DAYS_CTE
+
 # Parsed definitions: the array elements of nodes and edges, an unreadable column giving none.
 _PARSED = """
 p AS (
@@ -160,3 +162,38 @@ UNION ALL
 SELECT 'edges', pipeline_id || ':' || parent || '>' || child
 FROM e WHERE parent IN (SELECT task_id FROM doomed) OR child IN (SELECT task_id FROM doomed)
 """
+
+_PLAN_CTES = f"""
+{COVERED_DAYS_CTE.replace("p AS (", "pr AS (").replace("FROM p)", "FROM pr)")},
+lvl AS ({GRAPH_LEVELS_SQL}),
+days AS (SELECT trade_date AS day FROM trade_days WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-28'),
+live AS (SELECT pipeline_id FROM dag_defs WHERE enabled),
+ge AS (SELECT e.* FROM e JOIN live USING (pipeline_id)
+       JOIN lvl a ON a.pipeline_id = e.pipeline_id AND a.task_id = e.parent
+       JOIN lvl b ON b.pipeline_id = e.pipeline_id AND b.task_id = e.child)
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH RECURSIVE {_PARSED}, {_PLAN_CTES},
+n AS (SELECT * FROM lvl WHERE pipeline_id IN (FROM live) AND task_id IN (SELECT task_id FROM task_defs WHERE enabled)),
+done AS (SELECT DISTINCT f.task_id, cov.day FROM cov JOIN f USING (exec_id) WHERE f.status = 1),
+missing AS (SELECT n.pipeline_id, days.day, n.task_id FROM n CROSS JOIN days ANTI JOIN done ON done.task_id = n.task_id AND done.day = days.day),
+hit(pipeline_id, day, task_id) AS (
+  FROM missing
+  UNION
+  SELECT h.pipeline_id, h.day, ge.child FROM hit h JOIN ge ON ge.pipeline_id = h.pipeline_id AND ge.parent = h.task_id
+  JOIN n ON n.pipeline_id = ge.pipeline_id AND n.task_id = ge.child)
+SELECT h.pipeline_id, h.day, h.task_id, CASE WHEN m.task_id IS NULL THEN 'downstream' ELSE 'missing' END AS reason, n.level AS step
+FROM hit h JOIN n USING (pipeline_id, task_id)
+LEFT JOIN missing m ON m.pipeline_id = h.pipeline_id AND m.day = h.day AND m.task_id = h.task_id
+"""
+
+STALE_DOWNSTREAM_OUTPUTS_SQL = f"""
+WITH RECURSIVE {_PARSED}, {_PLAN_CTES},
+r AS (SELECT f.task_id, cov.day, f.exec_id, f.start_time, f.end_time FROM cov JOIN f USING (exec_id) JOIN days USING (day)
+      WHERE f.status = 1 AND f.start_time IS NOT NULL AND f.end_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY f.task_id, cov.day ORDER BY f.end_time DESC, f.exec_id DESC) = 1)
+SELECT ge.pipeline_id, a.day, ge.parent AS parent_task_id, ge.child AS child_task_id, a.exec_id AS parent_exec_id, b.exec_id AS child_exec_id
+FROM ge JOIN r a ON a.task_id = ge.parent JOIN r b ON b.task_id = ge.child AND b.day = a.day
+WHERE ge.parent <> ge.child AND b.start_time < a.end_time
+"""

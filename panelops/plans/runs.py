@@ -125,6 +125,12 @@ def search_log_text(spark: SparkSession, root: str, keyword: str = "TRACEBACK")
     return logs.search_log_text(_t(spark, root, "agent_messages"), _t(spark, root, "task_runs"), _t(spark, root, "task_defs"), keyword)
 
 
+def search_log_records(spark: SparkSession, root: str, **filters: str) -> DataFrame:
+    """Failed runs of the last two days with errors in their logs; other filters may be given instead."""
+    wanted = {"keyword": "LINE 1", "task": "o", "node": "node-", "level": "ERROR", "status": "failed", "start": "2024-06-29", "end": "2024-06-30"}
+    return logs.search_log_records(_t(spark, root, "agent_messages"), _t(spark, root, "task_runs"), _t(spark, root, "task_defs"), **(filters or wanted))
+
+
 def normalize_date_text(spark: SparkSession, root: str) -> DataFrame:
     """Date text of run parameters in ISO, compact, dotted and month-day forms with weekday."""
     runs = _t(spark, root, "task_runs")

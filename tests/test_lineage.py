@@ -79,6 +79,7 @@ def graph_dir():
             "status": pa.array([r[3] for r in _runs()], pa.int32()),
             "start_time": pa.array([r[4] for r in _runs()], pa.timestamp("us")),
             "end_time": pa.array([r[5] for r in _runs()], pa.timestamp("us")),
+            "params": pa.nulls(len(_runs()), pa.string()),
         }
     )
     pq.write_table(runs, os.path.join(root, "task_runs.parquet"))
@@ -87,6 +88,8 @@ def graph_dir():
 
 
 CASES = [
+    ("backfill_plan", jobs.backfill_plan, sql.BACKFILL_PLAN_SQL),
+    ("stale_downstream_outputs", jobs.stale_downstream_outputs, sql.STALE_DOWNSTREAM_OUTPUTS_SQL),
     ("graph_tables", jobs.graph_tables, sql.GRAPH_TABLES_SQL),
     ("graph_entries", jobs.graph_entries, sql.GRAPH_ENTRIES_SQL),
     ("graph_violations", jobs.graph_violations, sql.GRAPH_VIOLATIONS_SQL),

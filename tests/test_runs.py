@@ -78,3 +78,22 @@ def test_kpis_worked_example(spark):
     df = spark.createDataFrame(rows, "exec_id string, status int, start_time timestamp_ntz, end_time timestamp_ntz")
     r = ro.run_kpis(df).first()
     assert (r.total, r.running, r.succeeded, r.success_rate, r.avg_duration_s) == (4, 1, 2, 50, 1280)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_log_search_filters_assembled_runs(spark, scale):
+    root = data_dir(scale)
+    runs = {r.exec_id: r for r in spark.read.parquet(f"{root}/task_runs.parquet").collect()}
+
+    def matches(log):
+        run = runs.get(log.exec_id)
+        time = run and (run.end_time or run.start_time)
+        if not time or run.status != -1 or not log.stderr or not str(time.date()) >= "2024-06-29" or str(time.date()) > "2024-06-30":
+            return False
+        texts = [log.exec_id, log.task_id, log.task_name, run.node_id, log.stdout, log.stderr]
+        return "node-" in (run.node_id or "") and any("o" in (t or "") for t in texts[1:3]) and any("line 1" in (t or "").lower() for t in texts)
+
+    want = {log.exec_id for log in jobs.assemble_logs(spark, root).collect() if matches(log)}
+    assert sorted(r.exec_id for r in jobs.search_log_records(spark, root).collect()) == sorted(want)
+    everything = jobs.search_log_records(spark, root, keyword="")
+    assert everything.count() == jobs.assemble_logs(spark, root).count()
