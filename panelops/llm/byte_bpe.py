@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from panelops.llm.tables import binary_column, int_lists, map_batches
-from panelops.llm.token_counts import CHUNK, PIECE, REMEMBERED
+from panelops.llm.tables import PART, binary_column, int_lists, map_batches
+from panelops.llm.token_counts import CHUNK, PIECE, REMEMBERED, Remembered
 
 # Pieces up to this many bytes are merged directly; longer ones are halved.
 LEAF = 12
@@ -33,13 +33,14 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line.strip())}
 
 
-class Encoder(dict):
-    """Ids (little-endian int32) of a chunk of text, computed at first sight and remembered."""
+class Encoder:
+    """Ids (little-endian int32) of texts under one set of ranks."""
 
     def __init__(self, content: bytes):
         self.ranks = read_ranks(content)
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Remembered(self.piece)
+        self.chunks = Remembered(lambda chunk: b"".join(map(self.pieces.__getitem__, PIECE.findall(chunk))))
 
     def merge(self, data: bytes) -> list[bytes]:
         """Tokens of ``data`` by merging its lowest-ranked neighbours, leftmost first."""
@@ -100,26 +101,8 @@ class Encoder(dict):
         ids = [whole] if whole is not None else [self.ranks[t] for t in self.tree(data)]
         return np.array(ids, "<i4").tobytes()
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = []
-        for piece in PIECE.findall(chunk):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                ids = self.piece(piece)
-                if len(piece) < 64:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        ids = b"".join(found)
-        if len(chunk) < 64:
-            self[chunk] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+        return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
 
 
 class Decoder:
@@ -159,7 +142,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         return pa.record_batch([batch.column(0), int_lists([encoder.encode(t) for t in batch.column(1).to_pylist()])], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), encode, f"doc_id {kind}, ids array<int>")
+    return map_batches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), encode, f"doc_id {kind}, ids array<int>", PART)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -175,4 +158,4 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
         return pa.record_batch([*batch.columns, binary_column(texts)], [*names, "decoded"])
 
     schema = StructType([*encoded.schema.fields, StructField("decoded", BinaryType())])
-    return map_batches(encoded, decode, schema)
+    return map_batches(encoded, decode, schema, PART)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from panelops.llm.tables import map_batches, slices
+from panelops.llm.tables import PART, map_batches, slices
 
 ORDER = 4
 # The models are fitted on at most this many labelled texts a language, of at most this many characters.
@@ -242,4 +242,4 @@ def identify_rows(docs: DataFrame, model: Model) -> DataFrame:
         return pa.record_batch([*batch.columns, *predict(texts)], [*names, *RESULT])
 
     added = [StructField(c, t()) for c, t in zip(RESULT, (StringType, DoubleType, BooleanType))]
-    return map_batches(docs, add, StructType([*docs.schema.fields, *added]))
+    return map_batches(docs, add, StructType([*docs.schema.fields, *added]), PART)

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from panelops.session import fresh_folder
 
+# Bytes of texts that a worker turns into Python objects at a time, where rows are independent.
+PART = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -58,12 +61,18 @@ def int_lists(buffers: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def map_batches(df: DataFrame, f: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
-    """Apply ``f`` to each Arrow batch; batches for which it returns None vanish."""
+def map_batches(df: DataFrame, f: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType, size: int | None = None) -> DataFrame:
+    """Apply ``f`` to each Arrow batch; batches for which it returns None vanish.
+
+    With ``size``, batches of more bytes are cut into parts of about that size, so that a worker
+    holds the Python objects of one part at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := f(batch)) is not None:
-                yield out
+            rows = -(-batch.num_rows // (1 + batch.nbytes // size)) if size else batch.num_rows
+            for start in range(0, batch.num_rows, rows or 1):
+                if (out := f(batch.slice(start, rows))) is not None:
+                    yield out
 
     return df.mapInArrow(run, schema)

@@ -8,6 +8,7 @@ counts its first symbols (bytes) less the merges.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelops.llm.tables import map_batches
+from panelops.llm.tables import PART, map_batches
 
 # Unicode's white space, as the tokenizers' patterns understand \s.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -25,8 +26,29 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Coarser cuts at white space, which the pattern above never crosses: cheap to find and to look up.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Entries that a worker remembers before it starts anew; bounds its memory, never the result.
-REMEMBERED = 1_000_000
+# Results that a worker remembers of late, and as many from before; bounds its memory, never the result.
+REMEMBERED = 1 << 17
+
+
+class Remembered(dict):
+    """Results of ``compute`` by text, of which those not asked for lately are forgotten.
+
+    When the dictionary is full it becomes the older half; what is asked for again moves back.
+    """
+
+    def __init__(self, compute: Callable[[str], int | bytes], longest: int = 64):
+        self.compute, self.longest, self.older = compute, longest, {}
+
+    def __missing__(self, text: str) -> int | bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.compute(text)
+        if len(text) < self.longest:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[text] = found
+        return found
 
 
 def byte_symbols() -> list[str]:
@@ -62,38 +84,22 @@ def symbols_left(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return n - merges
 
 
-class PieceCounts(dict):
-    """Tokens of a chunk of text, computed at first sight and remembered."""
+class PieceCounts:
+    """Tokens of texts under one vocabulary."""
 
     def __init__(self, vocabulary: bytes):
         spec = json.loads(vocabulary)
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
         self.symbol = byte_symbols()
-        self.pieces: dict[str, int] = {}
+        self.pieces = Remembered(lambda piece: symbols_left([self.symbol[b] for b in piece.encode()], self.ranks))
+        self.chunks = Remembered(lambda chunk: sum(map(self.pieces.__getitem__, PIECE.findall(chunk))))
         special = [regex.escape(t["content"]) for t in spec.get("added_tokens", [])]
         self.special = regex.compile("|".join(special)) if special else None
 
-    def __missing__(self, chunk: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        total = 0
-        for piece in PIECE.findall(chunk):
-            n = self.pieces.get(piece)
-            if n is None:
-                if len(self.pieces) >= REMEMBERED:
-                    self.pieces.clear()
-                n = symbols_left([self.symbol[b] for b in piece.encode()], self.ranks)
-                if len(piece) < 64:
-                    self.pieces[piece] = n
-            total += n
-        if len(chunk) < 64:
-            self[chunk] = total
-        return total
-
     def count(self, text: str) -> int:
         parts = self.special.split(text) if self.special else [text]
         # each special string in the text is one token and separates what stands around it
-        return sum(sum(map(self.__getitem__, CHUNK.findall(p))) for p in parts) + len(parts) - 1
+        return sum(sum(map(self.chunks.__getitem__, CHUNK.findall(p))) for p in parts) + len(parts) - 1
 
 
 _LOADED: dict[int, PieceCounts] = {}
@@ -124,4 +130,4 @@ def count_tokens(docs: DataFrame, vocabulary: bytes, limit: int = 512) -> DataFr
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(rows, count, f"doc_id {kind}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    return map_batches(rows, count, f"doc_id {kind}, n_bytes long, n_tokens long", PART).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -8,10 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelops.llm import byte_bpe, components, exact_dedup, language_id, line_dedup, ngram_join, packing, token_counts
-from panelops.llm.tables import tokenizer_file
+from panelops.llm.tables import map_batches, tokenizer_file
 
 # All texts here are made up for the tests.
 WORDS = "the cat sat on a mat and saw two dogs run over hills near some old river banks while rain fell softly".split()
@@ -192,3 +193,17 @@ def test_lines(spark):
     assert left == {1: (f"{long}\nshort\n",), 2: ("other words here",), 3: (None,), 4: ("",)}
 
 
+
+
+def test_forgetful_workers_and_cut_batches_give_the_same_results(docs, monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED", 3)
+    known = token_counts.Remembered(len)
+    words = WORDS * 3
+    assert [known[w] for w in words] == [len(w) for w in words]
+    assert len(known) <= 3 and len(known.older) <= 3
+
+    def measure(batch):
+        return pa.record_batch([batch.column(0), pa.array([batch.num_rows] * batch.num_rows, pa.int64())], ["doc_id", "rows"])
+
+    cut = map_batches(docs.select("doc_id", "text"), measure, "doc_id long, rows long", size=1)
+    assert sorted(tuple(r) for r in cut.collect()) == [(i, 1) for i in range(docs.count())]
