@@ -23,7 +23,11 @@ from panelops.llm.tables import PART, binary_column, int_lists, map_batches
 from panelops.llm.token_counts import CHUNK, PIECE, REMEMBERED, Remembered
 
 # Pieces up to this many bytes are merged directly; longer ones are halved.
-LEAF = 12
+LEAF = 16
+# Up to so many bytes, looking through all pairs for the lowest is faster than keeping a heap.
+SHORT = 64
+# Stands for pairs that are no token.
+UNRANKED = 1 << 60
 # Ids that one leaf of the decoding tree turns into bytes.
 DECODE_LEAF = 4096
 
@@ -44,6 +48,23 @@ class Encoder:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Tokens of ``data`` by merging its lowest-ranked neighbours, leftmost first."""
+        return self.merge_short(data) if len(data) <= SHORT else self.merge_long(data)
+
+    def merge_short(self, data: bytes) -> list[bytes]:
+        rank = self.ranks.get
+        parts = [data[i : i + 1] for i in range(len(data))]
+        pairs = [rank(data[i : i + 2], UNRANKED) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < UNRANKED:
+            i = pairs.index(lowest)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], UNRANKED)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], UNRANKED)
+        return parts
+
+    def merge_long(self, data: bytes) -> list[bytes]:
         ranks, n = self.ranks, len(data)
         parts = [data[i : i + 1] for i in range(n)]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))

@@ -27,7 +27,7 @@ PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
 # Coarser cuts at white space, which the pattern above never crosses: cheap to find and to look up.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Results that a worker remembers of late, and as many from before; bounds its memory, never the result.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 
 
 class Remembered(dict):

@@ -207,3 +207,10 @@ def test_forgetful_workers_and_cut_batches_give_the_same_results(docs, monkeypat
 
     cut = map_batches(docs.select("doc_id", "text"), measure, "doc_id long, rows long", size=1)
     assert sorted(tuple(r) for r in cut.collect()) == [(i, 1) for i in range(docs.count())]
+
+
+def test_short_and_long_merges_agree():
+    encoder = byte_bpe.Encoder(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for text in invented():
+        data = (text or "")[:60].encode()
+        assert encoder.merge_short(data) == encoder.merge_long(data)
