@@ -79,9 +79,8 @@ def scan_day(spark: SparkSession, root: str, day: str = "2024-03-15") -> DataFra
 
 def scan_panel(spark: SparkSession, root: str, start: str = "2024-02-01", end: str = "2024-02-29") -> DataFrame:
     """Two statement fields for the Shanghai codes of the panel over a date range."""
-    panel = read_table(spark, root, "panel_feed")
-    codes = panel.select("order_book_id").where(F.col("order_book_id").endswith(".XSHG"))
-    return scans.scan_panel(panel, codes, start, end, ["total_assets", "net_profit"])
+    panel = read_table(spark, root, "panel_feed").where(F.col("order_book_id").endswith(".XSHG"))
+    return scans.scan_panel(panel, None, start, end, ["total_assets", "net_profit"])
 
 
 def stage_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from panelops.operators import members
 from panelops.plans import members as jobs
 from panelops.plans import members_sql as sql
+from panelops.session import fresh_folder
+from panelops.sources import sinks
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
@@ -84,9 +86,6 @@ def test_blocked_run_keeps_older_list(spark):
 
 
 def test_empty_day_load_is_a_no_op(spark):
-    from panelops.session import fresh_folder
-    from panelops.sources import sinks
-
     target = fresh_folder(spark, "empty-load")
     empty = spark.createDataFrame([], "date date, code string")
     assert sinks.replace_partitions(empty, target, "date").count() == 0
@@ -95,3 +94,20 @@ def test_empty_day_load_is_a_no_op(spark):
     assert [tuple(r) for r in sinks.replace_partitions(rows, target, "date").collect()] == [(dt.date(2024, 1, 2), 1, 1)]
     assert sinks.replace_partitions(empty, target, "date").count() == 0
     assert spark.read.parquet(target).count() == 1
+
+
+def test_refresh_reports_days_with_an_empty_feed(spark):
+    d = [dt.date(2024, 1, i) for i in (2, 3, 4)]
+    # an invented list that is missing on the second day
+    rows = [(x, "SH", str(i), "n") for x in (d[0], d[2]) for i in range(3)]
+    lists = spark.createDataFrame(rows, "date date, exchange_id string, instrument_id string, instrument_name string")
+    base = fresh_folder(spark, "refresh")
+    snapshots = jobs.refresh_flag_list(lists, spark.createDataFrame([(x,) for x in d], "date date"), base)
+    assert {r.snapshot_date for r in snapshots.collect()} == {d[2]}
+    assert {r.date: (r.accepted, r.failed) for r in sinks.read_current(spark, f"{base}/runs").collect()} == {d[1]: (False, True), d[2]: (True, False)}
+
+
+def test_index_load_stores_its_completeness(spark):
+    base, root = fresh_folder(spark, "members"), data_dir("sf0.001")
+    assert jobs.load_index_members(spark, root, base).count() > 0
+    assert_same(sinks.read_current(spark, f"{base}/completeness"), duck(root), sql.INDEX_MEMBER_COMPLETENESS_SQL)
