@@ -1,8 +1,8 @@
 """Removal of repeated and nearly repeated lines across documents.
 
-Lines are compared by their sets of character shingles: ``SHINGLE`` characters from the start of
-every word and from every ``STEP``-th character inside a word, so that each character lies in one
-or more.  Lines are near copies when the Jaccard index of the sets is 0.8 or more.
+Lines are compared by their sets of character shingles: every ``SHINGLE`` characters in a row, also
+in text without spaces.  A line that is shorter is one shingle.  Lines are near copies when the
+Jaccard index of the sets is 0.8 or more.
 
 The smallest hashes of a set are its MinHash signature; each two neighbours in it form a band.  Near
 copies share a band in about 995 of 1000 cases.  A line is compared exactly with the first and the
@@ -23,7 +23,6 @@ from panelops.llm.exact_dedup import filter_words, single_spaced, with_suspicion
 from panelops.llm.tables import written
 
 SHINGLE = 8
-STEP = 6
 SIGNATURE = 8
 SIMILARITY = 0.8
 
@@ -34,7 +33,7 @@ def comparable(line: Column) -> Column:
 
 
 def shingles(line: str) -> Column:
-    pattern = rf"(?s)(?=(.{{1,{SHINGLE}}}))\S{{1,{STEP}}}"
+    pattern = rf"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}\z))."
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
 
 

@@ -193,6 +193,12 @@ def test_lines(spark):
     assert left == {1: (f"{long}\nshort\n",), 2: ("other words here",), 3: (None,), 4: ("",)}
 
 
+def test_near_copies_without_spaces(spark):
+    draw = random.Random(6)
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(120)) for _ in range(40)]
+    rows = [(i, t) for i, t in enumerate(texts + [t[:50] + "字" + t[50:] for t in texts])]
+    marked = line_dedup.mark_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in marked} == {i: i % 40 for i in range(80)}
 
 
 def test_forgetful_workers_and_cut_batches_give_the_same_results(docs, monkeypatch):
