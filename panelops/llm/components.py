@@ -32,9 +32,8 @@ def shared_keys(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return blocks, written(likely.join(large, "key"), "block-members")
 
 
-def block_edges(members: DataFrame) -> DataFrame:
-    """Edges (a, b) from each node to the smallest and the largest node of its blocks."""
-    blocks, inner = shared_keys(members)
+def edges_to_ends(blocks: DataFrame, inner: DataFrame) -> DataFrame:
+    """Edges (a, b) from each node to the smallest and the largest node of its blocks, from both results of ``shared_keys``."""
     low, high, node = F.col("low"), F.col("high"), F.col("node")
     return edges_between(blocks, low, high).union(edges_between(inner, low, node)).union(edges_between(inner, node, high)).distinct()
 

@@ -5,9 +5,14 @@ in text without spaces.  A line that is shorter is one shingle.  Lines are near
 Jaccard index of the sets is 0.8 or more.
 
 The smallest hashes of a set are its MinHash signature; each two neighbours in it form a band.  Near
-copies share a band in about 995 of 1000 cases.  A line is compared exactly with the first and the
-last line of each of its bands, which keeps the work in proportion to the lines.  Connected lines
-form a component, of which the first line in document order stays.
+copies share a band in about 995 of 1000 cases.  Lines that share one form a block, in which every
+two lines are compared unless they are linked already.
+
+All lines of a block are first compared with its first and last line.  Blocks that then still hold
+several components are compared pair by pair if they are small.  Large ones, such as lines of one
+template, are split by shingles, those rare in the block first: near copies share one of the first
+fifth of their shingles in any common order, so no split parts them.  Connected lines form a
+component, of which the first line in document order stays.
 
 Everything is DataFrame operations.  Equal lines are one node from the start, so a line that stands
 in a third of all documents costs no more than any other.
@@ -18,13 +23,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelops.llm.components import block_edges, connected_components
+from panelops.llm.components import connected_components, edges_to_ends, shared_keys
 from panelops.llm.exact_dedup import filter_words, single_spaced, with_suspicion
 from panelops.llm.tables import written
 
 SHINGLE = 8
 SIGNATURE = 8
 SIMILARITY = 0.8
+# Blocks of up to this many lines are compared pair by pair; the limit grows with each split, so splitting ends.
+PAIRED = 16
+GROWTH = 4
+# About this many lines of a block tell which shingles are common in it.
+SAMPLE = 16
 
 
 def comparable(line: Column) -> Column:
@@ -50,27 +60,74 @@ def signed_lines(docs: DataFrame) -> DataFrame:
     return written(numbered_lines(docs).select("doc_id", "line_no", "name", F.when(F.col("name").isNotNull(), least).alias("least")), "signed-lines")
 
 
+def near_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``sets`` (node, set) are similar enough."""
+    left = sets.select(F.col("node").alias("a"), F.col("set").alias("s"))
+    right = sets.select(F.col("node").alias("b"), F.col("set").alias("t"))
+    both = F.size(F.array_intersect("s", "t"))
+    alike = both >= SIMILARITY * (F.size("s") + F.size("t") - both)
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
+
+
+def split_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Smaller blocks (key, node) of ``members`` (key, node, n) that still hold every pair of near copies.
+
+    Each node goes to a block for each of its first shingles, those rare in the old block first.
+    The sample decides only the order, which may be any as long as a block has one.
+    """
+    sampled = members.where(F.pmod(F.xxhash64("node", "key"), F.col("n")) < SAMPLE).join(sets, "node")
+    seen = sampled.select("key", F.explode("set").alias("shingle")).groupBy("key", "shingle").count().where("count > 1")
+    common = seen.groupBy("key").agg(F.collect_list("shingle").alias("common"))
+    known = F.coalesce("common", F.array().cast("array<bigint>"))
+    ordered = F.concat(F.sort_array(F.array_except("set", known)), F.sort_array(F.array_intersect("set", known)))
+    size = F.size("set")
+    # near copies have at least this share of either set in common
+    first = F.slice(ordered, 1, (size - F.ceil(size * SIMILARITY - 1e-6) + 1).cast("int"))
+    parts = members.join(sets, "node").join(common, "key", "left").select("key", "node", F.explode(first).alias("shingle"))
+    return parts.select(F.xxhash64("key", "shingle").alias("key"), "node")
+
+
+def linked_lines(blocks: DataFrame, inner: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component`` of all lines with near copies in their blocks (see ``shared_keys``)."""
+    links, paired = None, PAIRED
+    while True:
+        found = written(near_copies(edges_to_ends(blocks, inner), sets), "line-links")
+        links = found if links is None else links.union(found)
+        components = written(connected_components(links), "linked-lines")
+        # up to three lines have all been compared by now
+        placed = inner.where("n > 3").select("key", "node", "n").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high").select("key")
+        unsettled = written(placed.join(several, "key"), "unsettled-blocks")
+        if unsettled.isEmpty():
+            return components
+        small = unsettled.where(F.col("n") <= paired)
+        left = small.select("key", F.col("node").alias("a"), F.col("component").alias("_a"))
+        right = small.select("key", F.col("node").alias("b"), F.col("component").alias("_b"))
+        pairs = left.join(right, "key").where("a < b and _a != _b").select("a", "b").distinct()
+        links = links.union(written(near_copies(pairs, sets), "line-links"))
+        large = unsettled.where(F.col("n") > paired)
+        if large.isEmpty():
+            return connected_components(links)
+        blocks, inner = shared_keys(written(split_blocks(large, sets), "split-blocks"))
+        paired *= GROWTH
+
+
 def line_components(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``name, first`` of each distinct line: the first line of its component (struct of doc_id and line_no)."""
     distinct = lines.where("name is not null").groupBy("name").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("least").alias("least"))
     # numbered as written, so that the graph works on short ids
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
     pairs = F.expr("transform(sequence(1, greatest(size(least) - 1, 1)), i -> xxhash64(least[i - 1], get(least, i)))")
-    candidates = written(block_edges(nodes.select("node", F.explode(pairs).alias("key"))), "line-pairs")
+    blocks, inner = shared_keys(nodes.select("node", F.explode(pairs).alias("key")))
 
-    # only lines that a Bloom filter of the candidates lets through are read again with their text
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = written(nodes.select("node", "name").join(ends, "node"), "asked-lines")
+    # only lines that a Bloom filter of the blocks' lines lets through are read again with their text
+    grouped = blocks.select(F.explode(F.array("low", "high")).alias("node")).union(inner.select("node")).distinct()
+    asked = written(nodes.select("node", "name").join(grouped, "node"), "asked-lines")
     possible = with_suspicion(numbered_lines(docs).select("name", "clean").where("name is not null"), filter_words(asked, "name"), "name")
     texts = possible.where("_suspect").select("name", "clean").distinct().join(asked, "name")
     known = written(texts.select("node", shingles("clean").alias("set")), "line-shingles")
-    left = known.select(F.col("node").alias("a"), F.col("set").alias("s"))
-    right = known.select(F.col("node").alias("b"), F.col("set").alias("t"))
-    both = F.size(F.array_intersect("s", "t"))
-    alike = both >= SIMILARITY * (F.size("s") + F.size("t") - both)
-    links = candidates.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
-    named = nodes.select("node", "name", "first").join(connected_components(links), "node", "left")
+    named = nodes.select("node", "name", "first").join(linked_lines(blocks, inner, known), "node", "left")
     own = named.where("component is null").select("name", "first")
     shared = named.where("component is not null")
     firsts = shared.groupBy("component").agg(F.min("first").alias("_first"))

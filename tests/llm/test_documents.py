@@ -193,6 +193,20 @@ def test_lines(spark):
     assert left == {1: (f"{long}\nshort\n",), 2: ("other words here",), 3: (None,), 4: ("",)}
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    draw = random.Random(5)
+    fixed = [f"fixed{i:02}" for i in range(17)]
+
+    def line() -> list[str]:
+        return fixed + [f"{draw.randrange(10**7):07}" for _ in range(7)]
+
+    lines = [line() for _ in range(1500)]
+    copies = [[*x[:-1], "changed"] for x in lines[:100]]
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines + copies)]
+    marked = line_dedup.mark_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in marked} == {i: i if i < 1500 else i - 1500 for i in range(1600)}
+
+
 def test_near_copies_without_spaces(spark):
     draw = random.Random(6)
     texts = ["".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(120)) for _ in range(40)]
