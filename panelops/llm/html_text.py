@@ -6,20 +6,23 @@ aligning one page's token stream after the other with what is known so far: a te
 becomes a slot, a run of tokens that one side lacks becomes optional, neighbouring equal runs
 become one repeated group.
 
+For each item the template knows the texts that all pages with this item repeat.
+
 Text slots carry the part of the page they stand in: the article (an article or main element),
 what stands beside it (menus, footers, adverts, forms, comments and the like, by element or class
-name), or neither.  Every page is then matched with its host's template, and the texts in the
-template's article slots are kept.  Where neither template nor page marks an article, the varying
-texts are kept: those that the template does not repeat on every page.
+name), or neither.  Every page is then matched with its host's template.  Of the texts in article
+slots, or where there are none in slots of neither kind, the varying blocks are kept: those that the
+template does not repeat on every page.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -138,34 +141,49 @@ def folded(keys: list[str], groups: list[tuple[str, ...]]) -> tuple[tuple[str, .
     return tuple(out), [*starts, len(keys)]
 
 
+def page_items(page: Page, groups: list[tuple[str, ...]]) -> list[list]:
+    """The template of one page: items of [key, repeated texts, optional, page].
+
+    The page is a digest of its texts, or null once an item stands on pages with different texts:
+    only then are its texts known to be repeated, and not just copies of one page.
+    """
+    own = "\n".join(text for i, (text, _) in page.texts.items() if page.keys[i] != BESIDE_SLOT)
+    digest = hashlib.blake2b(own.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+    keys, starts = folded(page.keys, groups)
+    return [[k, item_texts(page, a, b), False, digest] for k, a, b in zip(keys, starts, starts[1:])]
+
+
+def merge_items(items: list[list], new: list[list]) -> list[list]:
+    """The template of all pages of two templates."""
+    merged = []
+    old_keys, keys = [i[0] for i in items], [i[0] for i in new]
+    same = [("equal", 0, len(keys), 0, len(keys))] if old_keys == keys else SequenceMatcher(None, old_keys, keys, autojunk=False).get_opcodes()
+    for kind, a, b, c, d in same:
+        if kind == "equal":
+            merged += [[o[0], sorted({*o[1]} & {*n[1]}), o[2] or n[2], o[3] if o[3] == n[3] else None] for o, n in zip(items[a:b], new[c:d])]
+        else:
+            merged += [[k, texts, True, page] for k, texts, _, page in items[a:b] + new[c:d]]
+    return merged
+
+
 def infer_template(pages: list[Page]) -> dict:
-    """``groups`` and ``items`` of the template: [key, fixed text or null for a slot, optional]."""
+    """``groups`` and ``items`` of the template of some pages."""
     pages = [p for p in pages if p.texts]  # empty pages say nothing about the template
-    groups = sorted(set().union(*(repeated_groups(p.keys) for p in pages)), key=lambda g: (-len(g), g))
-    items: list[list] | None = None
-    for page in pages:
-        keys, starts = folded(page.keys, groups)
-        new = [[k, item_text(page, a, b), False] for k, a, b in zip(keys, starts, starts[1:])]
-        if items is None:
-            items = new
-            continue
-        merged = []
-        for kind, a, b, c, d in SequenceMatcher(None, [i[0] for i in items], keys, autojunk=False).get_opcodes():
-            if kind == "equal":
-                merged += [[o[0], o[1] if o[1] == n[1] else None, o[2]] for o, n in zip(items[a:b], new[c:d])]
-            else:
-                merged += [[k, None, True] for k, *_ in items[a:b] + new[c:d]]
-        items = merged
-    return {"pages": len(pages), "groups": groups, "items": items or []}
-
-
-def item_text(page: Page, start: int, end: int) -> str:
-    return "\n".join(page.texts[i][0] for i in range(start, end) if i in page.texts)
+    groups = sorted(set().union(*(repeated_groups(p.keys) for p in pages)), key=group_order)
+    return {"groups": groups, "items": reduce(merge_items, [page_items(p, groups) for p in pages]) if pages else []}
+
+
+def group_order(group: tuple[str, ...]) -> tuple:
+    return -len(group), group
+
+
+def item_texts(page: Page, start: int, end: int) -> list[str]:
+    return sorted({page.texts[i][0] for i in range(start, end) if i in page.texts})
 
 
 def expression(template: dict) -> str:
     """The template as a union-free regular expression; words that start with ``#`` are text slots."""
-    shown = ((text if key[0] == "#" and text is not None else key, optional) for key, text, optional in template["items"])
+    shown = ((texts[0] if key[0] == "#" and texts and page is None else key, optional) for key, texts, optional, page in template["items"])
     return " ".join(f"({x})?" if optional else x for x, optional in shown)
 
 
@@ -175,35 +193,28 @@ class Wrapper:
     def __init__(self, template: str):
         spec = json.loads(template)
         self.groups = [tuple(g) for g in spec["groups"]]
-        self.items, self.pages = spec["items"], spec["pages"]
+        self.items = [(key, frozenset(texts if page is None else ())) for key, texts, _, page in spec["items"]]
         self.known = lru_cache(4096)(self.align)
 
     def align(self, keys: tuple[str, ...]) -> dict[int, int]:
         matcher = SequenceMatcher(None, [i[0] for i in self.items], keys, autojunk=False)
         return {b + i: a + i for a, b, n in matcher.get_matching_blocks() for i in range(n)}
 
-    def matched(self, page: Page) -> tuple[dict[int, str], set[int]]:
-        """The slot of each text, from the template or else the page, and the texts that the template repeats."""
+    def fixed(self, page: Page) -> set[int]:
+        """The texts of a page that the template repeats."""
         keys, starts = folded(page.keys, self.groups)
-        at, slots, fixed = self.known(keys), {}, set()
-        for i, (a, b) in enumerate(zip(starts, starts[1:])):
-            key, text, _ = self.items[at[i]] if i in at else (keys[i], None, True)
-            for t in range(a, b):
-                if t in page.texts:
-                    slots[t] = key if key[0] == "#" else page.keys[t]
-            if text is not None and text == item_text(page, a, b):
-                fixed.update(range(a, b))
-        return slots, fixed
+        at = self.known(keys)
+        spans = ((self.items[at[i]][1], starts[i], starts[i + 1]) for i in at)
+        return {t for texts, a, b in spans if texts for t in range(a, b) if t in page.texts and page.texts[t][0] in texts}
 
     def main_text(self, source: str) -> str:
         page = Page(source)
-        slots, fixed = self.matched(page)
-        kept = [t for t, slot in slots.items() if slot == ARTICLE_SLOT]
-        if not kept:
-            kept = [t for t, slot in slots.items() if slot == SLOT]
-            varying = {page.texts[t][1] for t in kept if t not in fixed}
-            if self.pages > 1 and varying:  # pages that are all the same have no varying texts
-                kept = [t for t in kept if page.texts[t][1] in varying]
+        fixed, kept = self.fixed(page), []
+        for slot in (ARTICLE_SLOT, SLOT):
+            kept = kept or [t for t in page.texts if page.keys[t] == slot]
+        varying = {page.texts[t][1] for t in kept if t not in fixed}
+        if varying:  # pages that are all the same have no varying texts
+            kept = [t for t in kept if page.texts[t][1] in varying]
         blocks: dict[int, str] = {}
         for text, block in (page.texts[t] for t in kept):
             blocks[block] = blocks.get(block, "") + text
@@ -232,7 +243,7 @@ def host_templates(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFr
     return sample.groupBy("host").applyInArrow(infer, "host string, template string")
 
 
-def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: ``page_id, url, text, n_chars``.
 
     Blocks are separated by one line end, white space inside a block is one space.  Null and empty
@@ -240,8 +251,8 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
     give a row; other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host(F.col("url")).alias("host"))
-    joined = rows.join(host_templates(pages, sample_pages), "host", "left").select("page_id", "url", "html", "template")
-    empty = json.dumps({"pages": 0, "groups": [], "items": []})
+    joined = rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    empty = json.dumps({"groups": [], "items": []})
 
     def extract(batches):
         for batch in batches:

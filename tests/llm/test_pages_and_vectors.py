@@ -41,6 +41,16 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_texts_that_a_host_repeats_are_left_out(spark):
+    def page(i: int) -> str:
+        notice = "<p>Get our app</p>"
+        return f"<article><h1>On {i}</h1><p>First {i}</p>{notice}<p>Last {i}</p></article>"
+
+    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(40)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"On {i}\nFirst {i}\nLast {i}" for i in range(40)}
+
+
 def test_template_expression():
     pages = [html_text.Page(f"<ul>{'<li>x</li>' * n}</ul><p>{n}</p>{'<hr>' * (n > 2)}<i>same</i>") for n in (1, 2, 3)]
     assert html_text.expression(html_text.infer_template(pages)) == "<ul> (<li> # </li>)+ </ul> <p> # </p> (<hr>)? <i> same </i>"
