@@ -6,7 +6,8 @@ aligning one page's token stream after the other with what is known so far: a te
 becomes a slot, a run of tokens that one side lacks becomes optional, neighbouring equal runs
 become one repeated group.
 
-For each item the template knows the texts that all pages with this item repeat.
+The template covers all pages of a host: pages are reduced to distinct structures, whose templates
+are merged in a tree.  For each item it knows the texts that all pages with this item repeat.
 
 Text slots carry the part of the page they stand in: the article (an article or main element),
 what stands beside it (menus, footers, adverts, forms, comments and the like, by element or class
@@ -27,10 +28,11 @@ from functools import lru_cache, reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-# A host's template is inferred from at most this many of its pages.
-SAMPLE_PAGES = 12
+from panelops.llm.tables import written
+
+# About this many templates are merged at a time.
+MERGED = 64
 # Longest run of tokens looked for as a repeated group.
 GROUP = 12
 
@@ -230,17 +232,49 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\w+://([^/:?#]+)", 1))
 
 
-def host_templates(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``host, template`` (JSON) from up to ``sample_pages`` pages of each host."""
-    rows = pages.select(host(F.col("url")).alias("host"), "page_id", F.col("html")).where("html is not null")
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "html")
-    sample = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample_pages)
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template`` (JSON) from all pages of each host."""
+    rows = pages.select(host(F.col("url")).alias("host"), "html").where("html is not null")
+
+    def find_groups(batches):
+        for batch in batches:
+            found = {(h, json.dumps(g)) for h, source in zip(*(c.to_pylist() for c in batch.columns)) for g in repeated_groups(Page(source).keys)}
+            yield pa.record_batch([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)], ["host", "found"])
+
+    groups = written(rows.mapInArrow(find_groups, "host string, found string").groupBy("host").agg(F.collect_set("found").alias("groups")), "page-groups")
 
-    def infer(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["_n"].to_pylist(), table["html"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "template": [json.dumps(infer_template([Page(h) for _, h in rows]))]})
+    def reduce_pages(batches):
+        for batch in batches:
+            known: dict[tuple, list[list]] = {}
+            for h, source, found in zip(*(c.to_pylist() for c in batch.columns)):
+                page = Page(source)
+                if page.texts:
+                    items = page_items(page, sorted((tuple(json.loads(g)) for g in found or ()), key=group_order))
+                    name = (h, "\n".join(i[0] for i in items))
+                    known[name] = merge_items(known[name], items) if name in known else items
+            columns = [h for h, _ in known], [hashlib.md5(k.encode("utf-8", "surrogatepass")).hexdigest() for _, k in known], [json.dumps(i) for i in known.values()]
+            yield pa.record_batch([pa.array(c, pa.string()) for c in columns], ["host", "part", "items"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        items = reduce(merge_items, map(json.loads, sorted(table["items"].to_pylist())))
+        return pa.table({"host": table["host"][:1], "items": [json.dumps(items)]})
+
+    # pages of the same structure first, then structures in bounded parts
+    parts = rows.join(groups, "host", "left").select("host", "html", "groups").mapInArrow(reduce_pages, "host string, part string, items string")
+    while True:
+        merged = written(parts.groupBy("host", "part").applyInArrow(merge, "host string, items string"), "page-templates")
+        counts = merged.groupBy("host").agg(F.count("*").alias("n"))
+        if counts.where("n > 1").isEmpty():
+            break
+        parts = merged.join(counts, "host").select("host", F.pmod(F.xxhash64("items"), F.ceil(F.col("n") / MERGED)).alias("part"), "items")
+
+    def finish(batches):
+        for batch in batches:
+            rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            made = [json.dumps({"groups": sorted((json.loads(g) for g in found or ()), key=group_order), "items": json.loads(items)}) for items, found in rows]
+            yield pa.record_batch([batch.column(0), pa.array(made, pa.string())], ["host", "template"])
 
-    return sample.groupBy("host").applyInArrow(infer, "host string, template string")
+    return merged.join(groups, "host", "left").select("host", "items", "groups").mapInArrow(finish, "host string, template string")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -251,7 +285,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     give a row; other columns are ignored.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host(F.col("url")).alias("host"))
-    joined = rows.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    joined = rows.join(written(host_templates(pages), "host-templates"), "host", "left").select("page_id", "url", "html", "template")
     empty = json.dumps({"groups": [], "items": []})
 
     def extract(batches):

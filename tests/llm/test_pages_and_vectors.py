@@ -44,11 +44,14 @@ def test_main_text(spark):
 def test_texts_that_a_host_repeats_are_left_out(spark):
     def page(i: int) -> str:
         notice = "<p>Get our app</p>"
-        return f"<article><h1>On {i}</h1><p>First {i}</p>{notice}<p>Last {i}</p></article>"
+        if i < 40:
+            return f"<article><h1>On {i}</h1><p>First {i}</p>{notice}<p>Last {i}</p></article>"
+        # a layout that few pages have, without an article element
+        return f"<div class=story><p>Text {i}</p></div><div class=legal>All rights reserved</div>"
 
-    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(40)]
+    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(43)]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == {i: f"On {i}\nFirst {i}\nLast {i}" for i in range(40)}
+    assert got == {i: f"On {i}\nFirst {i}\nLast {i}" if i < 40 else f"Text {i}" for i in range(43)}
 
 
 def test_template_expression():
