@@ -12,7 +12,7 @@ are merged in a tree.  For each item it knows the texts that all pages with this
 Text slots carry the part of the page they stand in: the article (an article or main element),
 what stands beside it (menus, footers, adverts, forms, comments and the like, by element or class
 name), or neither.  Every page is then matched with its host's template.  Of the texts in article
-slots, or where there are none in slots of neither kind, the varying blocks are kept: those that the
+slots, or where there are none in slots of neither kind, or else in those beside by class name, the varying blocks are kept: those that the
 template does not repeat on every page.
 """
 
@@ -57,10 +57,43 @@ ASIDE_WORDS = frozenset(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
+# Class names of these never mark their content as beside the article.
+WHOLE = ARTICLE | {"html", "body"}
 
 
-# Keys of texts by the part of the page they stand in.
-SLOT, ARTICLE_SLOT, BESIDE_SLOT = "#", "#article", "#beside"
+# Keys of texts by the part of the page they stand in; named ones are beside the article by a class name alone.
+SLOT, ARTICLE_SLOT, BESIDE_SLOT, NAMED_SLOT = "#", "#article", "#beside", "#named"
+
+
+def around_article(tokens: list[re.Match]) -> set[int]:
+    """Places of the start tags of a page's longest article (or else main) element and of all elements around it.
+
+    Names such as ``has-sidebar`` on these tell of the layout, not of what the elements hold.
+    """
+    stack: list[tuple[str, int, int]] = []  # name, place of the start tag, characters of text before it
+    best, found, length = (False, -1), set(), 0
+
+    def close() -> None:
+        nonlocal best, found
+        name, place, before = stack.pop()
+        if name in ARTICLE and (name == "article", length - before) > best and not any(s[0] in ASIDE for s in stack):
+            best, found = (name == "article", length - before), {place, *(s[1] for s in stack)}
+
+    for place, m in enumerate(tokens):
+        if m["text"] is not None:
+            length += len(m["text"].strip())
+        elif m["name"] is not None:
+            name = m["name"].lower()
+            if not m["close"]:
+                if name not in VOID:
+                    stack.append((name, place, length))
+            elif any(name == s[0] for s in stack):
+                while stack[-1][0] != name:
+                    close()
+                close()
+    while stack:
+        close()
+    return found
 
 
 class Page:
@@ -69,15 +102,16 @@ class Page:
     def __init__(self, source: str):
         self.keys: list[str] = []
         self.texts: dict[int, tuple[str, int]] = {}
-        stack: list[tuple[str, bool, bool]] = []  # name, beside the article, in an article
-        block = 0
-        for m in TOKEN.finditer(source):
+        stack: list[tuple[str, bool, bool, bool]] = []  # name, beside the article by element, by class name, in an article
+        block, tokens = 0, list(TOKEN.finditer(source))
+        around = around_article(tokens)
+        for place, m in enumerate(tokens):
             if m["text"] is not None:
-                beside, inside = stack[-1][1:] if stack else (False, False)
+                beside, named, inside = stack[-1][1:] if stack else (False, False, False)
                 text = html.unescape(m["text"])
                 if text.strip():
                     self.texts[len(self.keys)] = (text, block)
-                    self.keys.append(BESIDE_SLOT if beside else ARTICLE_SLOT if inside else SLOT)
+                    self.keys.append(BESIDE_SLOT if beside else NAMED_SLOT if named else ARTICLE_SLOT if inside else SLOT)
                 else:
                     self.space()
                 continue
@@ -97,9 +131,11 @@ class Page:
                 self.space()
             if name in VOID:
                 continue
-            beside, inside = stack[-1][1:] if stack else (False, False)
-            beside = beside or name in ASIDE or (name == "header" and not inside) or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", words.lower()))
-            stack.append((name, beside, inside or (name in ARTICLE and not beside)))
+            beside, named, inside = stack[-1][1:] if stack else (False, False, False)
+            beside = beside or name in ASIDE or (name == "header" and not inside)
+            if place not in around and name not in WHOLE:
+                named = named or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", words.lower()))
+            stack.append((name, beside, named, inside or (name in ARTICLE and not beside and not named)))
 
     def space(self) -> None:
         """White space after the latest text: between inline elements it separates words."""
@@ -149,7 +185,7 @@ def page_items(page: Page, groups: list[tuple[str, ...]]) -> list[list]:
     The page is a digest of its texts, or null once an item stands on pages with different texts:
     only then are its texts known to be repeated, and not just copies of one page.
     """
-    own = "\n".join(text for i, (text, _) in page.texts.items() if page.keys[i] != BESIDE_SLOT)
+    own = "\n".join(text for i, (text, _) in page.texts.items() if page.keys[i] not in (BESIDE_SLOT, NAMED_SLOT))
     digest = hashlib.blake2b(own.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
     keys, starts = folded(page.keys, groups)
     return [[k, item_texts(page, a, b), False, digest] for k, a, b in zip(keys, starts, starts[1:])]
@@ -212,7 +248,7 @@ class Wrapper:
     def main_text(self, source: str) -> str:
         page = Page(source)
         fixed, kept = self.fixed(page), []
-        for slot in (ARTICLE_SLOT, SLOT):
+        for slot in (ARTICLE_SLOT, SLOT, NAMED_SLOT):
             kept = kept or [t for t in page.texts if page.keys[t] == slot]
         varying = {page.texts[t][1] for t in kept if t not in fixed}
         if varying:  # pages that are all the same have no varying texts

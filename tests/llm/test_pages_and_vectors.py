@@ -54,6 +54,18 @@ def test_texts_that_a_host_repeats_are_left_out(spark):
     assert got == {i: f"On {i}\nFirst {i}\nLast {i}" if i < 40 else f"Text {i}" for i in range(43)}
 
 
+def test_layout_names_around_the_article_do_not_hide_it():
+    story, aside = "<p>The story</p>", "<div class=sidebar><article>Read more</article></div>"
+    sources = [
+        f"<body class='no-sidebar'><article>{story}</article>{aside}</body>",
+        f"<main class='comments-open'>{story}</main>",
+        f"<main><div class='has-sidebar'><article>{story}<p>goes on</p></article>{aside}</div></main>",
+        f"<div class='has-sidebar'><div>{story}</div></div>",
+    ]
+    alone = html_text.Wrapper('{"groups": [], "items": []}')
+    assert [alone.main_text(s) for s in sources] == ["The story", "The story", "The story\ngoes on", "The story"]
+
+
 def test_template_expression():
     pages = [html_text.Page(f"<ul>{'<li>x</li>' * n}</ul><p>{n}</p>{'<hr>' * (n > 2)}<i>same</i>") for n in (1, 2, 3)]
     assert html_text.expression(html_text.infer_template(pages)) == "<ul> (<li> # </li>)+ </ul> <p> # </p> (<hr>)? <i> same </i>"
