@@ -149,11 +149,13 @@ def repeated_groups(keys: list[str]) -> set[tuple[str, ...]]:
     """Runs of whole elements that occur twice in a row."""
     found, i = set(), 0
     while i < len(keys):
-        for n in range(2, GROUP + 1):
-            if keys[i][:1] == "<" and keys[i][:2] != "</" and keys[i + n - 1 : i + n][0:1] == [f"</{keys[i][1:-1].split(' ')[0]}>"] and keys[i : i + n] == keys[i + n : i + 2 * n]:
-                found.add(tuple(keys[i : i + n]))
-                i += n
-                break
+        if keys[i][:1] == "<" and keys[i][:2] != "</":
+            end = f"</{keys[i][1:-1].split(' ')[0]}>"
+            for n in range(2, GROUP + 1):
+                if keys[i + n - 1 : i + n] == [end] and keys[i : i + n] == keys[i + n : i + 2 * n]:
+                    found.add(tuple(keys[i : i + n]))
+                    i += n
+                    break
         i += 1
     return found
 
