@@ -3,7 +3,8 @@
 Each language gets a character model of order ``ORDER``.  The models of all languages share sorted
 arrays of hashed n-grams, so one binary search serves every language.  A text gets the language of
 lowest cross-entropy per character; it is rejected when even that is higher than what texts of known
-language, held back from the counts, ever reach.
+language and of its length or longer ever reach.  All labelled texts set this limit, also those that
+the counts leave out, so that none of them is rejected.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ ORDER = 4
 # The models are fitted on at most this many labelled texts a language, of at most this many characters.
 SAMPLE_DOCS = 500
 SAMPLE_CHARS = 50_000
-# Rejection starts this far above the highest cross-entropy of texts held back from the counts.
+# Rejection starts this far above the highest cross-entropy of labelled texts.
 MARGIN = 1.25
 UNKNOWN = "und"
 EDGE = 2  # code that stands before each text
@@ -85,7 +86,7 @@ class Model:
     languages: list[str]
     levels: list[Level]
     floor: float  # log-probability of a character that no language has
-    limit: float = float("inf")
+    limits: np.ndarray | None = None  # highest accepted cross-entropy by ``length_class``
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Per position and language; unseen n-grams fall back to shorter ones."""
@@ -118,6 +119,17 @@ class Model:
         return total / np.maximum(size, 1)[:, None], size
 
 
+    def measure(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``cross_entropy`` of any number of texts, some at a time."""
+        parts = [self.cross_entropy(texts[a:b]) for a, b in slices(texts, WINDOW)]
+        return np.concatenate([np.zeros((0, len(self.languages))), *(p[0] for p in parts)]), np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
+
+
+def length_class(size: np.ndarray) -> np.ndarray:
+    """Texts of up to twice as many characters are in one class."""
+    return np.frexp(size)[1]
+
+
 def _counts(codes: np.ndarray, alphabet: int) -> list[dict[str, np.ndarray]]:
     """Kneser-Ney estimates of one language: for each order its n-grams, contexts and weights.
 
@@ -152,7 +164,7 @@ def _counts(codes: np.ndarray, alphabet: int) -> list[dict[str, np.ndarray]]:
 
 
 def fit_texts(texts: dict[str, list[str]]) -> Model:
-    """A model from texts by language; every fifth text sets the rejection limit instead of counting."""
+    """A model from texts by language; every fifth text is held back from the counts, so that the rejection limit knows new texts."""
     languages = sorted(x for x, known in texts.items() if any(c.isalpha() for t in known for c in t))
     counted = {x: [t for i, t in enumerate(texts[x]) if i % 5 or len(texts[x]) < 5] for x in languages}
     codes = [characters(counted[x])[0] for x in languages]
@@ -174,18 +186,34 @@ def fit_texts(texts: dict[str, list[str]]) -> Model:
             context, _ = find(contexts, before[~known])
             log_p[~known, i] = log_weight[context, i] + (levels[k - 1].log_p[suffix[~known], i] if k else -np.log(alphabet))
         levels.append(Level(gram, log_p, contexts, log_weight))
-    model = Model(languages, levels, -float(np.log(1e5)))
-    held = [t for x in languages for i, t in enumerate(texts[x]) if not i % 5 and len(texts[x]) >= 5]
-    if held:
-        entropy, size = model.cross_entropy(held)
-        if (size > 0).any():
-            model.limit = MARGIN * float(entropy.min(1)[size > 0].max())
-    return model
+    return Model(languages, levels, -float(np.log(1e5)))
+
+
+def rejection_limits(labelled: DataFrame, model: Model) -> np.ndarray:
+    """The limit of each length class from all texts of ``labelled``, in one pass."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def highest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        entropy, size = shared.value.measure(batch.column(0).to_pylist())
+        some = size > 0
+        return pa.record_batch([pa.array(length_class(size[some]), pa.int32()), pa.array(entropy.min(1)[some], pa.float64())], ["length", "entropy"])
+
+    found = map_batches(labelled.select("text"), highest, "length int, entropy double", PART).groupBy("length").agg(F.max("entropy").alias("entropy")).collect()
+    limits = np.zeros(64)
+    for r in found:
+        limits[r["length"]] = MARGIN * r["entropy"]
+    # shorter texts vary more, so what longer ones reach is allowed to them too
+    limits = np.maximum.accumulate(limits[::-1])[::-1]
+    longest = max((r["length"] for r in found), default=0)
+    limits[longest:] = limits[longest]
+    return limits
 
 
 def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> Model:
     """Fit on a bounded sample of ``labelled`` (``doc_id, text, lang``), the same for the same rows.
 
+    The rejection limits come from all its rows.
+
     Rows without language or text are left out.  Without any labelled row the model knows no
     language and answers ``und``.
     """
@@ -196,7 +224,10 @@ def fit(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> Model:
     texts: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
         texts.setdefault(r["lang"], []).append(r["text"])
-    return fit_texts(texts)
+    model = fit_texts(texts)
+    if model.languages:
+        model.limits = rejection_limits(labelled.where("lang is not null and text is not null"), model)
+    return model
 
 
 def _predictor(docs: DataFrame, model: Model):
@@ -207,12 +238,11 @@ def _predictor(docs: DataFrame, model: Model):
         known = shared.value
         best, share, good = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         if known.languages:
-            parts = [known.cross_entropy(texts[a:b]) for a, b in slices(texts, WINDOW)]
-            entropy, size = (np.concatenate(x) for x in zip(*parts))
+            entropy, size = known.measure(texts)
             order, lowest = entropy.argmin(1), entropy.min(1)
             some = size > 0
             share[some] = 1 / np.exp(-10 * (entropy - lowest[:, None])).sum(1)[some]
-            good = some & (lowest <= known.limit)
+            good = some if known.limits is None else some & (lowest <= known.limits[length_class(size)])
             best = [known.languages[i] if s else UNKNOWN for i, s in zip(order, some)]
         return [pa.array(best, pa.string()), pa.array(share), pa.array(good)]
 

@@ -169,6 +169,15 @@ def test_languages(spark, sf_dir):
     assert not got[3][2]
 
 
+def test_clean_short_texts_are_accepted(spark):
+    draw = random.Random(4)
+    rows = [(i, " ".join(draw.choices(WORDS, k=80)), "en") for i in range(200)]
+    rows += [(200 + i, text, "en") for i, text in enumerate(("Quick jazz", "Fjord hymn", "Why vex Zoe?"))]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(labelled, language_id.fit(labelled, docs_per_language=20)).collect()
+    assert len(found) == 203 and all(r.accepted for r in found)
+
+
 def test_language_probabilities_sum_to_one():
     model = language_id.fit_texts({"x": ["abracadabra banana", "cabana bandana"], "y": ["zig zag zog"]})
     letters = sorted(set("abracadabra banana cabana bandana zig zag zog"))
