@@ -33,7 +33,7 @@ class CountedTable:
     encoding: str = "date"
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
@@ -65,7 +65,7 @@ def range_filter(df: DataFrame, col: str, encoding: str, start: dt.date, end: dt
 
 def table_day_counts(df: DataFrame, col: str, encoding: str, start, end) -> DataFrame:
     """``(date, row_count)`` for the days of ``[start, end]`` that hold rows."""
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     rows = range_filter(df.select(col), col, encoding, start, end)
     return rows.groupBy(day_of(F.col(col), encoding).alias("date")).agg(F.count("*").alias("row_count")).where(F.col("date").isNotNull())
 
@@ -79,7 +79,7 @@ def daily_row_counts(spark: SparkSession, tables: list[CountedTable], start, end
     characters.
     """
     checkpoint_root(spark)
-    days = day_spine(_as_date(start), _as_date(end), "date")
+    days = day_spine(as_date(start), as_date(end), "date")
     parts = []
     for t in tables:
         try:

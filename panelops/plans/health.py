@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelops.functions import labels
 from panelops.operators import calendar as cal
 from panelops.operators import catalog as mcat
-from panelops.operators import counts, health
+from panelops.operators import counts, health, monitor_counts
 from panelops.session import fresh_folder
 from panelops.sources import catalog, sinks
 from panelops.sources.tables import read_table
@@ -112,6 +112,19 @@ def daily_row_counts(spark: SparkSession, root: str, start: str = COUNT_START, e
     return stored.where(F.col("table_name").isin(names) & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def count_monitors(monitors: DataFrame, tables: list[counts.CountedTable], calendar: DataFrame, target: str, start: str = COUNT_START, end: str = COUNT_END) -> DataFrame:
+    """Count every monitor's rows per day under its own condition and upsert them into the snapshots at ``target``.
+
+    ``monitors`` and ``tables`` are those of ``monitor_counts.monitor_row_counts``.  Returns the days as they are stored.
+    """
+    spark = monitors.sparkSession
+    found = monitor_counts.monitor_row_counts(spark, monitors, tables, calendar, start, end)
+    # One partition a month: a day's counts are a row per monitor, too few for files of their own.
+    sinks.upsert_days(target, found.withColumn("month", F.trunc("date", "month")), ["month", "monitor_id", "date"], "month")
+    stored = spark.read.parquet(target).where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return stored.select("monitor_id", "date", "row_count", "status", "error_message")
+
+
 CATALOG_DATABASE = "dfs://ops_test"
 CATALOG_TABLES = [
     "trade_days", "code_map", "bar_feed", "panel_feed", "feed_batches", "member_feed",

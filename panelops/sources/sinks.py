@@ -4,21 +4,26 @@ Parquet has no transactions, so:
 
 * day loads use dynamic partition overwrite: only the days present in the input are
   replaced, other days are left alone, and an empty input changes nothing;
-* keyed changes (upserts, diffs, cascading deletes) write a complete new *version* of the
-  table and then publish it by writing a small pointer file.  Readers always see either
-  the old or the new version.  There is a single writer per table.
+* upserts into a table partitioned by day rewrite only the days they touch;
+* other keyed changes (upserts of small tables, diffs, cascading deletes) write a complete new
+  *version* of the table and then publish it by writing a small pointer file.  Readers always see
+  either the old or the new version.
+
+There is a single writer per table.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelops.session import checkpoint_root
+from panelops.session import checkpoint_root, fresh_folder
 from panelops.sources import files
 
 CURRENT_POINTER = "_CURRENT"
@@ -32,49 +37,48 @@ def day_counts(df: DataFrame, by: str) -> DataFrame:
     return df.groupBy(by).agg(F.count("*").alias("rows"))
 
 
-def verify_counts(incoming: DataFrame, stored: DataFrame, by: str) -> DataFrame:
-    """``(by, incoming_rows, stored_rows)`` for the loaded partitions; raises on a mismatch.
-
-    The report has one row per partition, so the check is a tiny aggregate."""
-    inc = day_counts(incoming, by).withColumnRenamed("rows", "incoming_rows")
-    sto = day_counts(stored.join(inc.select(by), by, "left_semi"), by).withColumnRenamed("rows", "stored_rows")
-    report = inc.join(sto, by, "left").select(by, "incoming_rows", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
-    # Materialised once: the check and the caller see the same counts, even after the
-    # stored table is rewritten by a later load.
-    checkpoint_root(incoming.sparkSession)
-    report = report.checkpoint(eager=True)
-    bad = report.where(F.col("incoming_rows") != F.col("stored_rows")).limit(1).collect()
-    if bad:
-        raise LoadCheckError(f"stored rows differ from input: {bad[0].asDict()}")
-    return report
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared store and read back, so that it is computed once."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str = "date", write: bool = True) -> DataFrame:
     """Delete-then-insert of every ``by`` value present in ``df``, then a count check.
 
-    With ``write=False`` (a dry run) only the per-partition input counts are returned.
-    Empty input writes nothing and leaves every stored partition in place.
+    The input is computed once: its rows are counted while they are written, and must be as many as
+    the written partitions hold.  Returns ``(by, incoming_rows, stored_rows)`` per partition.  With
+    ``write=False`` (a dry run) only the per-partition input counts are returned.  Empty input
+    writes nothing and leaves every stored partition in place.
     """
     if not write:
         return day_counts(df, by).withColumnRenamed("rows", "incoming_rows")
-    (
-        df.hint("rebalance", by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
     spark = df.sparkSession
-    stored = read_parquet_or_none(spark, path)
-    if stored is None:
-        # Nothing was ever written: the input was empty, so there is nothing to check.
-        return spark.createDataFrame([], StructType([df.schema[by], StructField("incoming_rows", LongType()), StructField("stored_rows", LongType())]))
-    return verify_counts(df, stored, by)
+    seen = Observation()
+    # Observed behind the shuffle: tasks that write are counted once, however often they are tried.
+    counted = df.hint("rebalance", by).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(by).isNull()).alias("unplaced"), F.to_json(F.collect_set(F.col(by).cast("string"))).alias("parts")
+    )
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    found = seen.get
+    parts = [F.lit(v).cast(df.schema[by].dataType) for v in json.loads(found["parts"] or "[]")]
+    report_schema = StructType([df.schema[by], StructField("incoming_rows", LongType()), StructField("stored_rows", LongType())])
+    if not found["rows"]:
+        return spark.createDataFrame([], report_schema)
+    stored = spark.read.parquet(path).where(F.col(by).isin(parts) | (F.col(by).isNull() & F.lit(found["unplaced"] > 0)))
+    # Materialised: the caller sees these counts even after a later load rewrites the table.
+    checkpoint_root(spark)
+    report = day_counts(stored, by).checkpoint(eager=True)
+    total = report.agg(F.sum("rows")).first()[0] or 0
+    if total != found["rows"]:
+        raise LoadCheckError(f"{found['rows']} rows were loaded into {path}, but its partitions hold {total}")
+    return report.select(by, F.col("rows").alias("incoming_rows"), F.col("rows").alias("stored_rows"))
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None when no data file was ever written there."""
-    written = files.exists(spark, path) and any(not name.startswith(("_", ".")) for name, *_ in files.list_dir(spark, path))
+    written = files.exists(spark, path) and any("=" in name or not name.startswith(("_", ".")) for name, *_ in files.list_dir(spark, path))
     return spark.read.parquet(path) if written else None
 
 
@@ -151,11 +155,16 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return int(text.strip())
 
 
+def _point(spark: SparkSession, pointer: str, text: str) -> None:
+    """Move a complete file into place, so that no reader sees half a pointer."""
+    fresh = f"{pointer}-{uuid.uuid4().hex}"
+    files.write_text(spark, fresh, text)
+    files.replace_file(spark, fresh, pointer)
+
+
 def _switch(spark: SparkSession, path: str, version: int) -> None:
-    """Point readers to ``version`` by moving a complete file into place, so none sees half a pointer."""
-    fresh = f"{path.rstrip('/')}/{CURRENT_POINTER}-{uuid.uuid4().hex}"
-    files.write_text(spark, fresh, str(version))
-    files.replace_file(spark, fresh, f"{path.rstrip('/')}/{CURRENT_POINTER}")
+    """Point readers to ``version``."""
+    _point(spark, f"{path.rstrip('/')}/{CURRENT_POINTER}", str(version))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -228,6 +237,43 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     return spark.read.parquet(f"{path.rstrip('/')}/v{v:08d}")
 
 
+PENDING_POINTER = "_PENDING"
+
+
+def finish_upsert(spark: SparkSession, path: str) -> None:
+    """Put the merged days of an interrupted upsert in place; does nothing if there are none."""
+    pointer = f"{path.rstrip('/')}/{PENDING_POINTER}"
+    text = files.read_text(spark, pointer)
+    if text:
+        pending = json.loads(text)
+        replace_partitions(spark.read.parquet(pending["folder"]), path, pending["by"])
+        _point(spark, pointer, "")
+
+
+def upsert_days(path: str, updates: DataFrame, keys: list[str], by: str = "date", merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+    """Upsert ``updates``, one row per key, into the table at ``path`` partitioned by ``by``, a key column.
+
+    Only the partitions that ``updates`` touches are read and rewritten.  ``merge(stored, updates)`` gives
+    their new content; without it, new rows take the place of stored rows of the same key.  Merged
+    partitions are first written aside and named in a pointer file.  If the job is lost while they are moved into place,
+    the next upsert (or :func:`finish_upsert`) does so, and no stored row is lost.
+    """
+    spark = updates.sparkSession
+    finish_upsert(spark, path)
+    fresh = stored_copy(updates, "upsert-rows")
+    touched = [F.lit(r[0]) for r in fresh.select(by).distinct().collect()]  # days of one batch
+    if not touched:
+        return
+    stored = read_parquet_or_none(spark, path)
+    # A new table is merged too: the rule may change rows that meet no stored one.
+    stored = fresh.limit(0) if stored is None else stored.where(F.col(by).isin(touched)).select(*fresh.columns)
+    merged = merge(stored, fresh) if merge else stored.join(fresh, keys, "left_anti").unionByName(fresh)
+    aside = fresh_folder(spark, "merged-days")
+    merged.write.parquet(aside)
+    _point(spark, f"{path.rstrip('/')}/{PENDING_POINTER}", json.dumps({"folder": aside, "by": by}))
+    finish_upsert(spark, path)
+
+
 def apply_snapshot_diff(current: DataFrame, inserts: DataFrame, deletes: DataFrame, keys: list[str]) -> DataFrame:
     """Delete by key, then insert: the new contents of a current-state list."""
     kept = current.join(deletes.select(*keys), keys, "left_anti")

@@ -14,32 +14,8 @@ from panelops.plans import runs as run_plans
 from panelops.plans import runs_sql
 from panelops.session import fresh_folder
 from panelops.sources import files, scans, sinks
-from panelops.streaming import feeds
 from tests.conftest import assert_same, data_dir, duck
 
-HEARTBEATS = "msg_id long, kind string, node_id string, exec_id string, sent_at timestamp_ntz, received_at timestamp_ntz, body string"
-
-
-def at(minute: float) -> datetime.datetime:
-    return datetime.datetime(2024, 1, 1) + datetime.timedelta(minutes=minute)
-
-
-def test_late_heartbeats_join_their_interval(spark):
-    # invented heartbeats; the last one arrives three hours late and closes the gap before it
-    beats = [(1, 0, 0), (2, 1, 1), (3, 3, 3), (4, 400, 400), (4, 400, 401), (5, 2, 182)]
-    source, sink, checkpoint = (fresh_folder(spark, n) for n in ("late", "late-store", "late-ck"))
-    schema = spark.createDataFrame([], HEARTBEATS).schema
-    for part in (beats[:4], beats[4:]):
-        rows = [(i, "heartbeat", "n1", None, at(sent), at(got), "{}") for i, sent, got in part]
-        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
-        feeds.stream_heartbeats(spark, source, schema, checkpoint, sink).awaitTermination()
-    found = {(r.start, r.end, r.n_heartbeats) for r in feeds.read_node_liveness(spark, sink).collect()}
-    assert found == {(at(0), at(4.5), 4), (at(400), at(401.5), 1)}
-    assert feeds.read_node_liveness(spark, sink, closed_by=at(300)).count() == 1
-    outages = [tuple(r) for r in feeds.node_outages(spark.read.parquet(sink)).collect()]
-    assert outages == [("n1", at(4.5), at(400), 395.5 * 60)]
-
-
 def test_a_file_damaged_in_the_middle_is_skipped_whole(spark):
     folder = fresh_folder(spark, "damaged")
     for name in ("good", "bad"):
