@@ -1,6 +1,6 @@
 """Reconciliation: cell-level comparison of a formal and a test table, and snapshot diffs.
 
-Both sides are shuffled once by key for the full outer join; every difference stays a
+Both sides are read once and grouped by key together; every difference stays a
 distributed row.  Cell comparison is one projection over all value columns (an array of
 ``(column, formal, test)`` structs exploded after a filter), not a chain of per-column joins,
 so it holds for tables several hundred columns wide.
@@ -8,61 +8,41 @@ so it holds for tables several hundred columns wide.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-
-
-def dedup_keep_last(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The last row per key by ``order``, every column kept.
-
-    Written as a ``max(struct(order..., columns...))`` aggregate so a heavily repeated key
-    is combined map-side instead of being ranked in one task.
-    """
-    from panelops.operators.bars import keep_last
-
-    return keep_last(df, keys, list(order), [c for c in df.columns if c not in keys]).select(*df.columns)
-
-
-def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count("*").alias("_n"))
+from panelops.sources.sinks import stored_copy
 
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows of every key occurring more than once (counted map-side, joined back)."""
-    from panelops.operators.bars import duplicate_keys
 
-    return duplicate_keys(df, keys, "n")
+def side_of() -> Column:
+    """``left_only``, ``right_only`` or ``both`` for a row of :func:`align`."""
+    return F.when(F.col("n_test") == 0, "left_only").when(F.col("n_formal") == 0, "right_only").otherwise("both").alias("side")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], lp: str, rp: str) -> Column:
-    cond = None
-    for k in keys:
-        c = left[f"{lp}{k}"].eqNullSafe(right[f"{rp}{k}"])
-        cond = c if cond is None else cond & c
-    return cond
+def align(formal: DataFrame, test: DataFrame, keys: list[str], order: list[str] = ()) -> DataFrame:
+    """One row per key of either table: its number of rows on each side and the last one of each by ``order``.
 
+    Columns are the keys (nulls match each other), ``n_formal``, ``n_test`` and the structs ``f`` and ``t``, null where a
+    side lacks the key.  Both tables are read once and meet in one grouping, which combines repeated keys before the shuffle.
+    """
 
-def align(formal: DataFrame, test: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of two deduplicated sides on ``keys`` (nulls match each other).
+    def tagged(df: DataFrame, name: str) -> DataFrame:
+        rest = [c for c in df.columns if c not in keys and c not in order]
+        return df.select(*keys, F.struct(*order, *rest, F.lit(1).alias("_one")).alias(name))
 
-    Columns come back as ``f_<col>`` and ``t_<col>``, keys coalesced, plus ``side``
-    (``left_only``, ``right_only`` or ``both``)."""
-    f = formal.select(*[F.col(c).alias(f"f_{c}") for c in formal.columns]).withColumn("_fp", F.lit(True))
-    t = test.select(*[F.col(c).alias(f"t_{c}") for c in test.columns]).withColumn("_tp", F.lit(True))
-    j = f.join(t, _null_safe_on(f, t, keys, "f_", "t_"), "full_outer")
-    side = F.when(F.col("_fp").isNotNull() & F.col("_tp").isNotNull(), F.lit("both")).when(
-        F.col("_fp").isNotNull(), F.lit("left_only")
-    ).otherwise(F.lit("right_only"))
-    key_cols = [F.when(F.col("_fp").isNotNull(), F.col(f"f_{k}")).otherwise(F.col(f"t_{k}")).alias(k) for k in keys]
-    return j.select(*key_cols, side.alias("side"), *[c for c in j.columns if c not in ("_fp", "_tp")])
+    rows = tagged(formal, "f").unionByName(tagged(test, "t"), allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(F.count("f").alias("n_formal"), F.count("t").alias("n_test"), F.max("f").alias("f"), F.max("t").alias("t"))
 
 
 def diff_keys(formal: DataFrame, test: DataFrame, keys: list[str]) -> DataFrame:
-    """Tag every key of two deduplicated sides ``left_only``, ``right_only`` or ``both``."""
-    return align(formal.select(*keys).distinct(), test.select(*keys).distinct(), keys).select(*keys, "side")
+    """Tag every key of two tables ``left_only``, ``right_only`` or ``both``."""
+    return align(formal.select(*keys), test.select(*keys), keys).select(*keys, side_of())
 
 
 def values_equal(f: Column, t: Column, numeric: bool, atol: float = 0.0, rtol: float = 0.0) -> Column:
@@ -100,23 +80,22 @@ def _shared_value_columns(formal: DataFrame, test: DataFrame, keys: list[str], s
     return out
 
 
-def cell_checks(aligned: DataFrame, cols: list[tuple[str, bool]], atol: float, rtol: float) -> Column:
-    """Array of ``(column, formal_value, test_value, equal)`` for the shared value columns."""
+def unequal_cells(cols: list[tuple[str, bool]], atol: float, rtol: float) -> Column:
+    """Array of ``(column, formal_value, test_value)`` for the unequal cells of a row of :func:`align` that both sides have."""
     items = []
     for c, numeric in cols:
-        fv, tv = F.col(f"f_{c}"), F.col(f"t_{c}")
-        fv_out = fv.cast("double") if numeric else fv.cast("string")
-        tv_out = tv.cast("double") if numeric else tv.cast("string")
-        items.append(F.struct(F.lit(c).alias("column"), fv_out.alias("formal_value"), tv_out.alias("test_value"), values_equal(fv, tv, numeric, atol, rtol).alias("equal")))
-    return F.array(*items)
+        f, t = F.col("f")[c], F.col("t")[c]
+        shown = "double" if numeric else "string"
+        cell = F.struct(F.lit(c).alias("column"), f.cast(shown).alias("formal_value"), t.cast(shown).alias("test_value"))
+        items.append(F.when(~values_equal(f, t, numeric, atol, rtol), cell))
+    both = (F.col("n_formal") > 0) & (F.col("n_test") > 0)
+    return F.when(both, F.array_compact(F.array(*items))) if items else F.lit(None)
 
 
-def diff_cells(formal: DataFrame, test: DataFrame, keys: list[str], atol: float = 0.0, rtol: float = 0.0, skip: list[str] = ()) -> DataFrame:
-    """``(keys, column, formal_value, test_value)`` for each unequal cell among shared keys."""
-    cols = _shared_value_columns(formal, test, keys, list(skip))
-    both = align(formal, test, keys).where(F.col("side") == "both")
-    checks = both.select(*keys, F.filter(cell_checks(both, cols, atol, rtol), lambda x: ~x["equal"]).alias("_d"))
-    return checks.select(*keys, F.inline("_d")).drop("equal")
+def diff_cells(formal: DataFrame, test: DataFrame, keys: list[str], order: list[str] = (), atol: float = 0.0, rtol: float = 0.0) -> DataFrame:
+    """``(keys, column, formal_value, test_value)`` for each unequal cell among shared keys, by the last row of each key."""
+    cols = _shared_value_columns(formal, test, keys, list(order))
+    return align(formal, test, keys, order).select(*keys, F.inline(unequal_cells(cols, atol, rtol)))
 
 
 def column_summary(formal: DataFrame, test: DataFrame, keys: list[str], order: list[str], by: str, atol: float = 0.0, rtol: float = 0.0) -> DataFrame:
@@ -126,13 +105,11 @@ def column_summary(formal: DataFrame, test: DataFrame, keys: list[str], order: l
     ``n_diff`` null; ``n_common`` counts the keys on both sides.  A missing key column is an error.
     """
     require_keys(formal, test, keys)
-    f, t = (dedup_keep_last(df, keys, order) for df in (formal, test))
-    both = F.col("side") == "both"
-    aligned = align(f, t, keys)
-    shared = dict(_shared_value_columns(f, t, keys, order))
+    both = (F.col("n_formal") > 0) & (F.col("n_test") > 0)
+    shared = dict(_shared_value_columns(formal, test, keys, order))
     one_sided = one_sided_columns(formal, test)
-    counts = [F.count_if(both & ~values_equal(F.col(f"f_{c}"), F.col(f"t_{c}"), numeric, atol, rtol)).alias(f"n_{c}") for c, numeric in shared.items()]
-    per_day = aligned.groupBy(by).agg(F.count_if(both).alias("n_common"), *counts)
+    counts = [F.count_if(both & ~values_equal(F.col("f")[c], F.col("t")[c], numeric, atol, rtol)).alias(f"n_{c}") for c, numeric in shared.items()]
+    per_day = align(formal, test, keys, order).groupBy(by).agg(F.count_if(both).alias("n_common"), *counts)
     rows = [F.struct(F.lit(c).alias("column"), F.lit("both").alias("side"), F.col(f"n_{c}").alias("n_diff")) for c in shared]
     rows += [F.struct(F.lit(c).alias("column"), F.lit(side).alias("side"), F.lit(None).cast("bigint").alias("n_diff")) for c, side in one_sided.items()]
     return per_day.select(by, "n_common", F.inline(F.array(*rows))).select(by, "column", "side", "n_common", "n_diff")
@@ -150,68 +127,46 @@ def require_keys(formal: DataFrame, test: DataFrame, keys: list[str]) -> None:
         raise ValueError(f"key columns missing on one side: {', '.join(missing)}")
 
 
-def compare(formal_raw: DataFrame, test_raw: DataFrame, keys: list[str], order: list[str], by: str, atol: float = 0.0, rtol: float = 0.0) -> dict[str, DataFrame]:
+def compare(formal: DataFrame, test: DataFrame, keys: list[str], order: list[str], by: str, atol: float = 0.0, rtol: float = 0.0) -> dict[str, DataFrame]:
     """Full comparison of two tables per ``by`` value (e.g. per day).
 
-    Returns DataFrames: ``formal_dups``/``test_dups`` (all rows of repeated keys),
-    ``key_diff`` (side per key), ``cell_diffs`` and ``summary`` (one row per ``by`` value on
-    either side).  ``identical`` needs no one-sided key or column, no repeated key and no unequal cell.
+    Both tables are aligned once, and the result is stored; all reports are taken from it:
+    ``formal_dups``/``test_dups`` (all rows of repeated keys, the only report that looks them up in the tables),
+    ``key_diff`` (side per key), ``formal_only_rows``/``test_only_rows``, ``cell_diffs`` and ``summary`` (one row per ``by``
+    value on either side).  ``identical`` needs no one-sided key or column, no repeated key and no unequal cell.
     """
-    require_keys(formal_raw, test_raw, keys)
-    skip = list(order)
-    f = dedup_keep_last(formal_raw, keys, order)
-    t = dedup_keep_last(test_raw, keys, order)
-    cols = _shared_value_columns(f, t, keys, skip)
-    aligned = align(f, t, keys)
-    checked = aligned.withColumn(
-        "_bad",
-        F.when(F.col("side") == "both", F.filter(cell_checks(aligned, cols, atol, rtol), lambda x: ~x["equal"])),
-    ).withColumn("_nbad", F.coalesce(F.size("_bad"), F.lit(0)))
-    checked = checked.persist()
-    cell_diffs = checked.where(F.col("_nbad") > 0).select(*keys, F.inline("_bad")).drop("equal")
-    key_diff = checked.select(*keys, "side")
-    per_key = checked.groupBy(by).agg(
-        F.count_if(F.col("side") == "both").alias("common_keys"),
-        F.count_if(F.col("side") == "left_only").alias("formal_only"),
-        F.count_if(F.col("side") == "right_only").alias("test_only"),
-        F.count_if(F.col("_nbad") > 0).alias("diff_rows"),
-        F.sum("_nbad").cast("bigint").alias("diff_cells"),
-    )
-
-    def side_stats(df: DataFrame, name: str) -> DataFrame:
-        kc = key_counts(df, keys)
-        return kc.groupBy(by).agg(F.sum("_n").cast("bigint").alias(f"{name}_rows"), F.count_if(F.col("_n") > 1).alias(f"{name}_dups"))
-
-    summary = side_stats(formal_raw, "formal").join(side_stats(test_raw, "test"), by, "full_outer").join(per_key, by, "full_outer")
-    def zero(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-
-    names = ["formal_rows", "test_rows", "formal_dups", "test_dups", "common_keys", "formal_only", "test_only", "diff_rows", "diff_cells"]
-    summary = summary.select(by, *[zero(c) for c in names])
-    identical = (F.col("formal_only") == 0) & (F.col("test_only") == 0) & (F.col("formal_dups") == 0) & (F.col("test_dups") == 0) & (F.col("diff_cells") == 0)
-    summary = summary.withColumn("identical", identical & F.lit(not one_sided_columns(formal_raw, test_raw)))
-    return {
-        "formal_dups": duplicate_rows(formal_raw, keys),
-        "test_dups": duplicate_rows(test_raw, keys),
-        "key_diff": key_diff,
-        "formal_only_rows": checked.where(F.col("side") == "left_only").select(*keys, *[F.col(f"f_{c}").alias(c) for c in f.columns if c not in keys]),
-        "test_only_rows": checked.where(F.col("side") == "right_only").select(*keys, *[F.col(f"t_{c}").alias(c) for c in t.columns if c not in keys]),
-        "cell_diffs": cell_diffs,
-        "summary": summary,
+    require_keys(formal, test, keys)
+    cols = _shared_value_columns(formal, test, keys, list(order))
+    aligned = stored_copy(align(formal, test, keys, order).withColumn("cells", unequal_cells(cols, atol, rtol)), "aligned-tables")
+    one_side = {"formal": F.col("n_test") == 0, "test": F.col("n_formal") == 0}
+    counts = {
+        "formal_rows": F.sum("n_formal"), "test_rows": F.sum("n_test"), "formal_dups": F.count_if(F.col("n_formal") > 1), "test_dups": F.count_if(F.col("n_test") > 1),
+        "common_keys": F.count_if(~one_side["formal"] & ~one_side["test"]), "formal_only": F.count_if(one_side["formal"]), "test_only": F.count_if(one_side["test"]),
+        "diff_rows": F.count_if(F.size("cells") > 0), "diff_cells": F.sum(F.coalesce(F.array_size("cells"), F.lit(0))).cast("long"),
+    }
+    summary = aligned.groupBy(by).agg(*[c.alias(name) for name, c in counts.items()])
+    faults = F.col("formal_only") + F.col("test_only") + F.col("formal_dups") + F.col("test_dups") + F.col("diff_cells")
+    report = {
+        "key_diff": aligned.select(*keys, side_of()),
+        "cell_diffs": aligned.select(*keys, F.inline("cells")),
+        "summary": summary.withColumn("identical", (faults == 0) & F.lit(not one_sided_columns(formal, test))),
     }
+    for name, df, last in (("formal", formal, "f"), ("test", test, "t")):
+        repeated = aligned.where(F.col(f"n_{name}") > 1).select(*[F.col(k).alias(f"_{k}") for k in keys], F.col(f"n_{name}").alias("n"))
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        report[f"{name}_dups"] = df.join(repeated, same).select(*df.columns, "n")
+        report[f"{name}_only_rows"] = aligned.where(one_side[name]).select(*keys, *[F.col(last)[c].alias(c) for c in df.columns if c not in keys])
+    return report
 
 
 def write_compare_report(result: dict[str, DataFrame], folder: str, by: str) -> None:
     """Per ``by`` value: CSV reports of duplicates on each side, rows only on each side and
     cell differences, and a JSON summary."""
     for name in ("formal_dups", "test_dups", "formal_only_rows", "test_only_rows", "cell_diffs"):
-        df = result[name]
-        if by in df.columns:
-            # One shuffle by day so each day's report is one file, not one file per task.
-            df.repartition(by).write.mode("errorifexists").partitionBy(by).option("header", True).csv(f"{folder}/{name}")
-        else:
-            df.write.mode("errorifexists").option("header", True).csv(f"{folder}/{name}")
-    result["summary"].repartition(by).write.mode("errorifexists").partitionBy(by).json(f"{folder}/summary")
+        # Gathered by day, so that a day has few files; a day with very many rows is split.
+        result[name].hint("rebalance", by).write.mode("errorifexists").partitionBy(by).option("header", True).csv(f"{folder}/{name}")
+    tasks = result["summary"].sparkSession.sparkContext.defaultParallelism  # creating files takes longer than filling them
+    result["summary"].repartition(tasks, by).write.mode("errorifexists").partitionBy(by).json(f"{folder}/summary")
 
 
 def snapshot_diff(new: DataFrame, current: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

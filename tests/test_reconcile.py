@@ -17,7 +17,7 @@ D = dt.date(2024, 5, 21)
 def _diff_pairs(spark, pairs, rtol):
     formal = spark.createDataFrame([(f"c{i}", D, f, 1) for i, (f, _) in enumerate(pairs)], SCHEMA)
     test = spark.createDataFrame([(f"c{i}", D, t, 1) for i, (_, t) in enumerate(pairs)], SCHEMA)
-    cells = reconcile.diff_cells(formal, test, ["code", "date"], 0.0, rtol, skip=["seq"])
+    cells = reconcile.diff_cells(formal, test, ["code", "date"], ["seq"], rtol=rtol)
     return {r.code for r in cells.collect()}
 
 
