@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelops.operators.calendar import attach_days
 from panelops.sources.sinks import merge_upsert
 
 # Preferred date-column names, in order of preference (compared ignoring case).
@@ -74,3 +75,19 @@ def sync_monitors(derived: DataFrame, monitors: DataFrame, listed_databases: lis
     vanished = merged.join(present, ["database", "table_name"], "left_anti")
     doomed = vanished.where(F.col("database").isin(list(listed_databases))).select("monitor_id")
     return merged.join(doomed, "monitor_id", "left_anti")
+
+
+def removed_monitors(listing: DataFrame, monitors: DataFrame, snapshots: DataFrame, excluded_databases: list[str]) -> DataFrame:
+    """``date, monitor_id, database, table_name, reason, snapshots``: what a sync by each date's listing would remove.
+
+    ``listing`` has a row per date and reported database (``table_name`` null) or table.  A database that reports an
+    error failed to list, and its monitors stay.  ``snapshots`` counts the stored counts that would go as well.
+    """
+    databases = listing.groupBy("date", "database").agg(F.bool_or(F.col("error_message").isNotNull()).alias("_failed"))
+    tables = listing.where("table_name is not null").select("date", "database", "table_name", F.lit(True).alias("_listed")).distinct()
+    watched = monitors.where(~F.col("database").isin(excluded_databases)).select("monitor_id", "database", "table_name")
+    judged = attach_days(watched, listing.select("date"), "date").join(databases, ["date", "database"], "left").join(tables, ["date", "database", "table_name"], "left")
+    gone = judged.where("_listed is null and not coalesce(_failed, false)")
+    stored = snapshots.groupBy("monitor_id").agg(F.count("*").alias("snapshots"))
+    reason = F.when(F.col("_failed").isNull(), "database missing").otherwise("table missing")
+    return gone.join(stored, "monitor_id", "left").select("date", "monitor_id", "database", "table_name", reason.alias("reason"), F.coalesce("snapshots", F.lit(0)).alias("snapshots"))

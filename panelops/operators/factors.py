@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from panelops.operators.calendar import trading_days
+
 MOMENTUM_ROWS = 20
 CORRELATION_ROWS = 10
 
@@ -46,3 +48,48 @@ def latest_known(rows: DataFrame, facts: DataFrame, key: str, day: str, values:
     both = rows.withColumn("_asked", F.lit(True)).join(best, [key, day], "full_outer")
     known = both.select("_asked", *rows.columns, *[F.last(v, ignorenulls=True).over(history).alias(v) for v in values])
     return known.where("_asked").drop("_asked")
+
+
+FORWARD_DAYS = 5
+RANKED_DECIMALS = 8  # values that differ by less are ties
+
+
+def forward_returns(closes: DataFrame, calendar: DataFrame, days: int = FORWARD_DAYS) -> DataFrame:
+    """``code, date, forward_return``: the close ``days`` trading days later against the day's own, less 1."""
+    later = trading_days(calendar).select(F.col("trade_date").alias("date"), F.lead("trade_date", days).over(Window.orderBy("trade_date")).alias("_later"))
+    priced = closes.where("close > 0 and not isnan(close)").select("code", "date", "close")
+    ahead = priced.select("code", F.col("date").alias("_later"), F.col("close").alias("_next"))
+    both = priced.join(F.broadcast(later), "date").join(ahead, ["code", "_later"])  # one row a trading day
+    return both.select("code", "date", (F.col("_next") / F.col("close") - 1).alias("forward_return"))
+
+
+def rank_correlations(factors: DataFrame, names: list[str], returns: DataFrame) -> DataFrame:
+    """``date, factor, pairs, rank_ic``: Spearman correlation across codes of each factor and the return that follows.
+
+    Equal values share their mean rank.  The correlation is null with fewer than two pairs or where one side does not vary.
+    A day's codes are ranked together, some thousands of rows.
+    """
+    long = factors.join(returns, ["code", "date"], "left").select("date", "forward_return", F.inline(F.array(*[F.struct(F.lit(n).alias("factor"), F.col(n).alias("value")) for n in names])))
+    x, y = (F.round(F.col(c), RANKED_DECIMALS) + F.lit(0.0) for c in ("value", "forward_return"))
+    rows = long.select("date", "factor", F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y"))).alias("p"))
+    pairs = rows.where("p is not null").select("date", "factor", "p.x", "p.y")
+    for c in ("x", "y"):
+        below = F.rank().over(Window.partitionBy("date", "factor").orderBy(c))
+        pairs = pairs.withColumn(f"rank_{c}", below + (F.count("*").over(Window.partitionBy("date", "factor", c)) - 1) / 2)
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    found = pairs.groupBy("date", "factor").agg(F.count("*").alias("pairs"), F.when(varies, F.round(F.corr("rank_x", "rank_y"), 6)).alias("rank_ic"))
+    days = long.select("date", "factor").distinct()
+    return days.join(found, ["date", "factor"], "left").select("date", "factor", F.coalesce("pairs", F.lit(0)).alias("pairs"), "rank_ic")
+
+
+def weighted_returns(members: DataFrame, daily: DataFrame) -> DataFrame:
+    """``code, date, members, priced, priced_weight, weighted_return`` per index and day.
+
+    Members without a price or weight are left out of the return, not counted as unchanged.
+    """
+    usable = (F.col("close") > 0) & (F.col("prev_close") > 0) & ~F.isnan("close") & ~F.isnan("prev_close")
+    moves = daily.where(usable).select("date", F.col("code").alias("stock_code"), (F.col("close") / F.col("prev_close") - 1).alias("_r"))
+    rows = members.join(moves, ["date", "stock_code"], "left").withColumn("_w", F.when(F.col("_r").isNotNull() & ~F.isnan("weight"), F.col("weight")))
+    total = F.coalesce(F.sum("_w"), F.lit(0.0))
+    found = rows.groupBy("code", "date").agg(F.count("*").alias("members"), F.count("_w").alias("priced"), total.alias("priced_weight"), F.sum(F.col("_w") * F.col("_r")).alias("_s"))
+    return found.select("code", "date", "members", "priced", "priced_weight", F.when(F.col("priced_weight") != 0, F.col("_s") / F.col("priced_weight")).alias("weighted_return"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelops.operators.bars import keep_last
+from panelops.operators.bars import keep_last, nan_to_null
 from panelops.operators.calendar import filter_trading_days, nth_trading_day_before
 
 LOOKBACK_TRADING_DAYS = 3
@@ -73,6 +73,22 @@ def decode_time_series(batches: DataFrame, renames: dict[str, str] | None = None
     return out
 
 
+def decode_wide(batches: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Column-major batches for one code → ``code, date`` and one column per entry of ``columns`` (vendor field: column).
+
+    The batch with the greatest ``seq`` gives the whole row of a code and date, also where it has no value; of a date that it
+    lists twice, the later position counts.  NaN becomes null, a field that the batch lacks is null.
+    """
+
+    def value(field: str) -> Column:
+        of_field = F.get(F.col("Data"), (F.array_position("Fields", F.lit(field)) - 1).cast("int"))
+        return nan_to_null(F.get(of_field, F.col("_t")))
+
+    days = batches.select("seq", F.get("Codes", 0).alias("code"), "Fields", "Data", F.posexplode("Times").alias("_t", "date"))
+    rows = days.select("code", "date", "seq", "_t", *[value(field).alias(c) for field, c in columns.items()])
+    return keep_last(rows, ["code", "date"], ["seq", "_t"], list(columns.values()))
+
+
 def decode_cross_section(batches: DataFrame) -> DataFrame:
     """One-day batches for many codes (``Data[0][i]`` is the value for ``Codes[i]``) →
     ``(code, date, value, seq)``; malformed batches (Data not exactly one array as long as

@@ -278,3 +278,29 @@ def stale_outputs(edges: DataFrame, days: DataFrame, done: DataFrame) -> DataFra
         F.col("parent_run.exec_id").alias("parent_exec_id"),
         F.col("child_run.exec_id").alias("child_exec_id"),
     )
+
+
+def sole_pipelines(pipelines: DataFrame) -> DataFrame:
+    """``task_id, pipeline_id`` for tasks that the nodes of exactly one of ``pipelines`` name: their runs belong to it."""
+    named = node_rows(pipelines).where("task_id is not null").select("pipeline_id", "task_id").distinct()
+    return named.groupBy("task_id").agg(F.min("pipeline_id").alias("pipeline_id"), F.count("*").alias("_n")).where("_n = 1").drop("_n")
+
+
+def pipeline_readiness(pipelines: DataFrame, tasks: DataFrame, days: DataFrame, finished: DataFrame) -> DataFrame:
+    """``pipeline_id, day, tasks, done, ready_at, last_task_id``: when each pipeline had all its tasks done for a day.
+
+    ``finished`` has ``task_id, pipeline_id, day, end_time`` of successful runs.  A run without a pipeline counts for the only
+    one of ``pipelines`` that names its task.  The last task is the smallest of those done at ``ready_at``.
+    """
+    nodes = graph(pipelines)[0].join(tasks.where("enabled").select("task_id").distinct(), "task_id", "left_semi")
+    # Runs are reduced to one row per task, pipeline and day before anything is joined.
+    earliest = finished.groupBy("task_id", "pipeline_id", "day").agg(F.min("end_time").alias("end_time"))
+    owner = sole_pipelines(pipelines).withColumnRenamed("pipeline_id", "_sole")
+    placed = earliest.join(owner, "task_id", "left").withColumn("pipeline_id", F.coalesce("pipeline_id", "_sole"))
+    done_at = placed.join(nodes, ["pipeline_id", "task_id"], "left_semi").groupBy("pipeline_id", "day", "task_id").agg(F.min("end_time").alias("at"))
+    last = F.max("at").alias("_at"), F.min(F.struct(-F.unix_micros(F.col("at").cast("timestamp")), "task_id"))["task_id"].alias("_last")
+    per_day = done_at.groupBy("pipeline_id", "day").agg(F.count("*").alias("done"), *last)
+    sizes = nodes.groupBy("pipeline_id").agg(F.count("*").alias("tasks"))
+    grid = attach_days(sizes, days, "day").join(per_day, ["pipeline_id", "day"], "left")
+    ready = F.col("done") == F.col("tasks")
+    return grid.select("pipeline_id", "day", "tasks", F.coalesce("done", F.lit(0)).alias("done"), F.when(ready, F.col("_at")).alias("ready_at"), F.when(ready, F.col("_last")).alias("last_task_id"))

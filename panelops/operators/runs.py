@@ -66,7 +66,7 @@ def _covered(runs: DataFrame) -> DataFrame:
 def successful_days(runs: DataFrame) -> DataFrame:
     """``task_id, day, exec_id, start_time, end_time`` for every day that a successful run covers."""
     days = F.explode(F.array_distinct(rf.covered_days(F.col("params"), F.col("start_time")))).alias("day")
-    return runs.where("status = 1").select("task_id", days, "exec_id", "start_time", "end_time")
+    return runs.where("status = 1").select("task_id", "pipeline_id", days, "exec_id", "start_time", "end_time")
 
 
 def coverage_status(runs: DataFrame, cells: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +53,43 @@ def indicator_feed_failures(spark: SparkSession, root: str) -> DataFrame:
     return failed.select("seq", "rule", "symbol", "request_date", "error_code")
 
 
-def decoded_indicators(spark: SparkSession, root: str) -> DataFrame:
+@dataclass(frozen=True)
+class IndicatorTarget:
+    """Where a feed rule sends its values: a table, its columns by vendor field, and whether it is wide (a column per field) or long."""
+
+    table: str
+    columns: dict[str, str]
+    wide: bool = False
+
+
+def load_indicators(spark: SparkSession, root: str, target: IndicatorTarget, base: str) -> DataFrame:
+    """Upsert the accepted batches into the rule's table below ``base``, and failed ones into ``<table>_failed``.
+
+    Overlapping lookbacks replace what they bring again and leave other rows; returns the stored table.
+    """
+    path = f"{base}/{target.table}"
+    sinks.append_rows(indicator_feed_failures(spark, root), f"{path}_failed")
     good = _indicator_batches(spark, root).where(F.col("outcome") == "good")
-    rows = feeds.decode_time_series(good, INDICATOR_RENAMES)
-    rows = feeds.in_trading_days(rows, read_table(spark, root, "trade_days"))
-    return feeds.latest_by_seq(rows, ["date", "code", "field"], ["data"])
+    calendar = read_table(spark, root, "trade_days")
+    if target.wide:
+        keys, rows = ["code", "date"], feeds.in_trading_days(feeds.decode_wide(good, target.columns), calendar)
+    else:
+        keys, decoded = ["date", "code", "field"], feeds.in_trading_days(feeds.decode_time_series(good, target.columns), calendar)
+        rows = feeds.latest_by_seq(decoded, keys, ["data"])
+    # A day has a row or two per code: a month makes a file worth opening.
+    sinks.upsert_days(path, rows.withColumn("month", F.trunc("date", "month")), ["month", *keys], "month")
+    stored = sinks.read_parquet_or_none(spark, path)
+    return (rows.limit(0) if stored is None else stored).select(*rows.columns)
 
 
 def ingest_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """Decode time-series batches and upsert them into the long indicator table; failed
-    batches go to a side table."""
-    target = fresh_folder(spark, "indicator_long")
-    sinks.append_rows(indicator_feed_failures(spark, root), f"{target}_failed")
-    return sinks.upsert(spark, target, decoded_indicators(spark, root), ["date", "code", "field"]).select("date", "code", "field", "data")
+    """The per-symbol indicator feed as a long table."""
+    return load_indicators(spark, root, IndicatorTarget("indicator_long", INDICATOR_RENAMES), fresh_folder(spark, "indicators"))
+
+
+def ingest_wide_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The per-symbol indicator feed as a wide table with one column per field."""
+    return load_indicators(spark, root, IndicatorTarget("price_indicators", INDICATOR_RENAMES, wide=True), fresh_folder(spark, "indicators"))
 
 
 def ingest_cross_sections(spark: SparkSession, root: str) -> DataFrame:

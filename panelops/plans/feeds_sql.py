@@ -73,6 +73,19 @@ QUALIFY row_number() OVER (PARTITION BY date, code, field ORDER BY seq DESC) = 1
 """
 )
 
+INGEST_WIDE_INDICATORS_SQL = (
+    "WITH "
+    + CLASSIFIED_CTE
+    + """,
+g AS (SELECT seq, Codes[1] AS code, Times, Data[list_position(Fields, 'CLOSE_ADJ')] AS a, Data[list_position(Fields, 'TURN')] AS b
+      FROM classified WHERE fresh AND error_code IS NULL),
+t AS (SELECT seq, code, a, b, unnest(Times) AS date, unnest(range(1, len(Times) + 1)) AS i FROM g)
+SELECT code, date, CASE WHEN NOT isnan(a[i]) THEN a[i] END AS close_adj, CASE WHEN NOT isnan(b[i]) THEN b[i] END AS turn_rate
+FROM t WHERE date IN (SELECT trade_date FROM cal)
+QUALIFY row_number() OVER (PARTITION BY code, date ORDER BY seq DESC, i DESC) = 1
+"""
+)
+
 INGEST_CROSS_SECTIONS_SQL = """
 WITH b AS (SELECT * FROM feed_batches
            WHERE rule = 'ah_premium' AND ErrorCode = 0 AND len(Times) = 1 AND len(Data) = 1 AND len(Data[1]) = len(Codes)),

@@ -125,6 +125,12 @@ def count_monitors(monitors: DataFrame, tables: list[counts.CountedTable], calen
     return stored.select("monitor_id", "date", "row_count", "status", "error_message")
 
 
+def monitor_catalog_removals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored monitors that a catalog sync by each date's listing would remove, and why."""
+    tables = [read_table(spark, root, name) for name in ("store_listing", "monitors", "row_snapshots")]
+    return mcat.removed_monitors(*tables, EXCLUDED_DATABASES)
+
+
 CATALOG_DATABASE = "dfs://ops_test"
 CATALOG_TABLES = [
     "trade_days", "code_map", "bar_feed", "panel_feed", "feed_batches", "member_feed",

@@ -204,3 +204,13 @@ SELECT substr(regexp_replace('mon_' || database || '_' || table_name, '[^A-Za-z0
             ELSE 'date' END AS date_format
 FROM picked WHERE rn = 1
 """
+
+MONITOR_CATALOG_REMOVALS_SQL = """
+WITH d AS (SELECT DISTINCT date FROM store_listing)
+SELECT d.date, m.monitor_id, m.database, m.table_name,
+       CASE WHEN (d.date, m.database) IN (SELECT date, database FROM store_listing) THEN 'table missing' ELSE 'database missing' END AS reason,
+       (SELECT count(*) FROM row_snapshots s WHERE s.monitor_id = m.monitor_id) AS snapshots
+FROM monitors m, d
+WHERE m.database <> 'dfs://wsd_long'
+  AND NOT EXISTS (SELECT 1 FROM store_listing l WHERE l.date = d.date AND l.database = m.database AND (l.table_name = m.table_name OR l.error_message IS NOT NULL))
+"""

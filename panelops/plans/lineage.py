@@ -98,6 +98,13 @@ def stale_downstream_outputs(spark: SparkSession, root: str, start: str = PLAN_S
     return lineage.stale_outputs(edges, _days(spark, root, start, end), successful_days(read_table(spark, root, "task_runs")))
 
 
+def pipeline_readiness(spark: SparkSession, root: str, start: str = PLAN_SPAN[0], end: str = PLAN_SPAN[1]) -> DataFrame:
+    """Per enabled pipeline and trading day: tasks done, when the last was, and which."""
+    finished = successful_days(read_table(spark, root, "task_runs").where("end_time is not null"))
+    pipelines = read_table(spark, root, "dag_defs").where("enabled")
+    return lineage.pipeline_readiness(pipelines, read_table(spark, root, "task_defs"), _days(spark, root, start, end), finished)
+
+
 def delete_cascade(spark: SparkSession, root: str, mode: str = cascade.CASCADE) -> DataFrame:
     """Delete disabled tasks with their runs and every pipeline edge touching them.
 

@@ -197,3 +197,23 @@ SELECT ge.pipeline_id, a.day, ge.parent AS parent_task_id, ge.child AS child_tas
 FROM ge JOIN r a ON a.task_id = ge.parent JOIN r b ON b.task_id = ge.child AND b.day = a.day
 WHERE ge.parent <> ge.child AND b.start_time < a.end_time
 """
+
+PIPELINE_READINESS_SQL = f"""
+WITH {_PARSED}, {COVERED_DAYS_CTE.replace("p AS (", "pr AS (").replace("FROM p)", "FROM pr)")},
+t AS (SELECT DISTINCT n.pipeline_id, n.task_id FROM nodes n JOIN p ON p.pipeline_id = n.pipeline_id AND p.enabled JOIN task_defs d ON d.task_id = n.task_id AND d.enabled),
+sole AS (SELECT task_id, min(pipeline_id) AS pipeline_id FROM listed WHERE pipeline_id IN (SELECT pipeline_id FROM p WHERE enabled)
+         GROUP BY task_id HAVING count(DISTINCT pipeline_id) = 1),
+done AS (
+  SELECT coalesce(r.pipeline_id, s.pipeline_id) AS pipeline_id, r.task_id, c.day, min(r.end_time) AS at
+  FROM task_runs r JOIN (SELECT DISTINCT exec_id, day FROM cov) c ON c.exec_id = r.exec_id LEFT JOIN sole s ON s.task_id = r.task_id
+  WHERE r.status = 1 AND r.end_time IS NOT NULL GROUP BY ALL
+),
+g AS (
+  SELECT t.pipeline_id, d.trade_date AS day, count(*) AS tasks, count(done.at) AS done, max(done.at) AS last_at,
+         arg_min(t.task_id, (-epoch_us(done.at), t.task_id)) FILTER (WHERE done.at IS NOT NULL) AS last_task
+  FROM t CROSS JOIN (SELECT DISTINCT trade_date FROM trade_days WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-28') d
+  LEFT JOIN done ON done.pipeline_id = t.pipeline_id AND done.task_id = t.task_id AND done.day = d.trade_date
+  GROUP BY t.pipeline_id, d.trade_date
+)
+SELECT pipeline_id, day, tasks, done, CASE WHEN done = tasks THEN last_at END AS ready_at, CASE WHEN done = tasks THEN last_task END AS last_task_id FROM g
+"""

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelops.operators import bars, factors, members
+from panelops.operators import bars, factors, gaps, members
 from panelops.operators.calendar import filter_trading_days
 from panelops.plans.bars import clean_daily, clean_minutes
+from panelops.plans.feeds import PANEL_METRICS
+from panelops.plans.members import index_members
 from panelops.sources.tables import read_table
 
 PRICED_KINDS = ["CS", "ETF"]
@@ -56,3 +58,29 @@ def point_in_time_panel(spark: SparkSession, root: str) -> DataFrame:
         "total_equity",
         "net_profit_parent",
     )
+
+
+# Datasets that the vendor owes per trading day, by kind of instrument.
+OWED = {"bars": ["CS", "ETF", "INDX"], "vwap": PRICED_KINDS, "statements": ["CS"]}
+
+
+def vendor_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges without bars, average prices or statements of a listed instrument."""
+    daily = F.col("frequency") == "1d"
+    delivered = gaps.delivered_days(read_table(spark, root, "bar_feed").where(daily), "bars", "datetime", bars.DAILY_VALUES)
+    delivered = delivered.unionByName(gaps.delivered_days(read_table(spark, root, "vwap_feed").where(daily), "vwap", "datetime", ["vwap"]))
+    delivered = delivered.unionByName(gaps.delivered_days(read_table(spark, root, "panel_feed"), "statements", "date", PANEL_METRICS))
+    owed = F.array_compact(F.array(*[F.when(F.col("kind").isin(kinds), name) for name, kinds in OWED.items()]))
+    due = read_table(spark, root, "code_map").select(F.explode(owed).alias("dataset"), "order_book_id", "date")
+    return gaps.data_gaps(due, delivered, read_table(spark, root, "trade_days"))
+
+
+def factor_rank_ic(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of each daily price factor with the return of the next five trading days."""
+    returns = factors.forward_returns(clean_daily(spark, root), read_table(spark, root, "trade_days"))
+    return factors.rank_correlations(daily_price_factors(spark, root), ["overnight_mom20", "corr_price_volume_prior10"], returns)
+
+
+def index_member_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return of each index from its weighted constituents, and how much of it had a price."""
+    return factors.weighted_returns(index_members(spark, root), clean_daily(spark, root))

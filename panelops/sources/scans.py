@@ -7,15 +7,18 @@ they reach the Parquet scan as pushed filters and prune partitions.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from panelops.sources import files
+from panelops.sources.sinks import append_rows, read_parquet_or_none, stored_copy
 
 RANGE_COLUMN_NAMES = ("datetime", "timestamp", "time")
 STAGED_NAME = re.compile(r"^(\d+)\.parquet$")
@@ -111,39 +114,77 @@ def _plain_path(p: str) -> str:
     return re.sub(r"^[a-z]+:/+", "/", p)
 
 
-def sound_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The Parquet files that can be read to their end.
+def _is_read_error(error: Exception) -> bool:
+    """Whether a file could not be read, as opposed to a lost executor or a full disk."""
+    return any(mark in str(error) for mark in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA"))
 
-    All files are read in one job; only if that fails is the list halved to find the damaged ones.
-    """
-    if not paths:
-        return []
-    try:
-        spark.read.parquet(*paths).write.format("noop").mode("overwrite").save()
-        return paths
-    except (AnalysisException, Py4JJavaError, PySparkException):
-        half = len(paths) // 2
-        return sound_files(spark, paths[:half]) + sound_files(spark, paths[half:]) if half else []
+
+def file_columns(spark: SparkSession, paths: list[str]) -> dict[str, dict[str, T.DataType] | None]:
+    """Column types of each Parquet file from its footer; None if the file has no readable one."""
+
+    def columns(path: str) -> dict[str, T.DataType] | None:
+        try:
+            return {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        except Exception as error:
+            if _is_read_error(error):
+                return None
+            raise
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(paths, pool.map(columns, paths)))
+
+
+def misfit(columns: dict[str, T.DataType] | None, target: T.StructType) -> str | None:
+    """Why a file of these columns cannot be appended whole, or None.  Columns that it lacks are filled with nulls."""
+    if columns is None:
+        return "not a readable Parquet file"
+    known = {f.name: f.dataType for f in target}
+    if extra := [c for c in columns if c not in known]:
+        return f"columns that the table lacks: {', '.join(extra)}"
+    if other := [c for c in columns if columns[c] != known[c]]:
+        return f"columns of another type: {', '.join(other)}"
+    return None
 
 
 def bulk_load_folder(spark: SparkSession, folder: str, target: str, recursive: bool = False) -> DataFrame:
-    """Append every sound Parquet file of ``folder`` to ``target``, skipping empty and damaged files.
+    """Append every Parquet file of ``folder`` that fits to ``target``; a file is loaded whole or not at all.
 
-    Returns one row per file, ``(file, rows, status)`` with status ``loaded`` or ``skipped``.  A file
-    that breaks off in the middle is skipped whole.
+    Footers are checked against the table's columns first, or, for a new table, against those that most files have.
+    Files that fit are read once, while they are appended; if one proves to be damaged, the list is halved to find it.
+    Returns one row per file, ``(file, rows, status, reason)`` with status ``loaded`` or ``skipped``.
     """
     listed = [p for n, p, _ in files.list_files(spark, folder, recursive) if n.endswith(".parquet")]
-    sound = sound_files(spark, listed)
-    listing = spark.createDataFrame([(p, _plain_path(p)) for p in listed], "file string, _key string")
-    if not sound:
-        return listing.select("file", F.lit(0).cast("bigint").alias("rows"), F.lit("skipped").alias("status"))
-    data = spark.read.parquet(*sound)
-    data.write.mode("append").parquet(target)
-    counted = data.groupBy(F.regexp_replace(F.col("_metadata.file_path"), r"^[a-z]+:/+", "/").alias("_key")).agg(F.count("*").alias("rows"))
+    columns = file_columns(spark, listed)
+    stored = read_parquet_or_none(spark, target)
+    shapes = Counter(T.StructType([T.StructField(n, t) for n, t in c.items()]).json() for c in columns.values() if c)
+    usual = T.StructType.fromJson(json.loads(shapes.most_common(1)[0][0])) if shapes else T.StructType()
+    schema = usual if stored is None else stored.schema
+    reasons = {p: misfit(c, schema) for p, c in columns.items()}
+
+    def load(paths: list[str]) -> list[str]:
+        if not paths:
+            return []
+        try:
+            append_rows(spark.read.schema(schema).parquet(*paths), target)  # a failed append leaves nothing behind
+            return paths
+        except Exception as error:
+            if not _is_read_error(error):
+                raise
+            if len(paths) == 1:
+                reasons[paths[0]] = "damaged"
+                return []
+            half = len(paths) // 2
+            return load(paths[:half]) + load(paths[half:])
+
+    loaded = load([p for p in listed if reasons[p] is None])
+    listing = spark.createDataFrame([(p, _plain_path(p), reasons[p]) for p in listed], "file string, _key string, reason string")
+    counted = spark.createDataFrame([], "_key string, rows long")
+    if loaded:  # counted from the footers
+        key = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-z]+:/+", "/").alias("_key")
+        counted = spark.read.schema(schema).parquet(*loaded).groupBy(key).agg(F.count("*").alias("rows"))
+    rows = F.coalesce("rows", F.lit(0))
     return listing.join(counted, "_key", "left").select(
-        "file",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.when(F.col("rows") > 0, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
+        "file", rows.alias("rows"), F.when(rows > 0, "loaded").otherwise("skipped").alias("status"), F.when(rows == 0, F.coalesce("reason", F.lit("empty"))).alias("reason")
     )
 
 
@@ -174,16 +215,21 @@ def scan_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``<exec_id>.log`` files → ``(exec_id, line_no, stream, text)``.
 
     A leading ``[stderr]`` or ``[stdout]`` tag is cut (8 characters, so a following space
-    stays); untagged lines are stdout.  Each file is one record, so numbering needs no
-    ordering across tasks.
+    stays); untagged lines are stdout.  A large file is read by several tasks: lines are stored once with their place in
+    their split, and numbered by adding the lines of the file's splits before it.
     """
-    raw = spark.read.text(folder.rstrip("/") + "/*.log", wholetext=True)
-    raw = raw.withColumn("exec_id", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.log$", 1))
-    lines = raw.select("exec_id", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line"))
-    tag = F.substring("line", 1, 8)
-    stream = F.when(tag == "[stderr]", F.lit("stderr")).otherwise(F.lit("stdout"))
-    text = F.when(tag.isin("[stderr]", "[stdout]"), F.expr("substring(line, 9)")).otherwise(F.col("line"))
-    return lines.select("exec_id", (F.col("pos") + 1).cast("int").alias("line_no"), stream.alias("stream"), text.alias("text"))
+    raw = spark.read.option("lineSep", "\n").text(folder.rstrip("/") + "/*.log")
+    split = [F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.log$", 1).alias("exec_id"), F.col("_metadata.file_block_start").alias("_split")]
+    # The ids rise by one within a split, as a task reads it in one go.
+    lines = stored_copy(raw.select(*split, F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")), "log-lines")
+    splits = lines.groupBy("exec_id", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("exec_id").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = lines.join(splits, ["exec_id", "_split"])
+    tagged = F.substring("line", 1, 8).isin("[stderr]", "[stdout]")
+    stream = F.when(F.startswith("line", F.lit("[stderr]")), "stderr").otherwise("stdout")
+    text = F.when(tagged, F.expr("substring(line, 9)")).otherwise(F.col("line"))
+    return numbered.select("exec_id", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), stream.alias("stream"), text.alias("text"))
 
 
 def text_col(c) -> Column:

@@ -16,7 +16,7 @@ from panelops.session import local_session
 
 TABLES = [
     "trade_days", "code_map", "bar_feed", "panel_feed", "feed_batches", "member_feed", "monitors",
-    "row_snapshots", "task_defs", "task_runs", "dag_defs", "agent_messages", "node_heartbeats", "vwap_feed",
+    "row_snapshots", "task_defs", "task_runs", "dag_defs", "agent_messages", "node_heartbeats", "vwap_feed", "store_listing",
 ]
 
 

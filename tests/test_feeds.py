@@ -16,6 +16,7 @@ CASES = [
     ("ingest_metric_panels", jobs.ingest_metric_panels, sql.INGEST_METRIC_PANELS_SQL),
     ("indicator_feed_failures", jobs.indicator_feed_failures, sql.INDICATOR_FEED_FAILURES_SQL),
     ("ingest_indicators", jobs.ingest_indicators, sql.INGEST_INDICATORS_SQL),
+    ("ingest_wide_indicators", jobs.ingest_wide_indicators, sql.INGEST_WIDE_INDICATORS_SQL),
     ("ingest_cross_sections", jobs.ingest_cross_sections, sql.INGEST_CROSS_SECTIONS_SQL),
 ]
 

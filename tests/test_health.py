@@ -14,6 +14,7 @@ from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
     ("table_health", jobs.table_health, sql.TABLE_HEALTH_SQL),
+    ("monitor_catalog_removals", jobs.monitor_catalog_removals, sql.MONITOR_CATALOG_REMOVALS_SQL),
     ("count_baselines", jobs.count_baselines, sql.COUNT_BASELINES_SQL),
     ("expected_data_days", jobs.expected_data_days, sql.EXPECTED_DATA_DAYS_SQL),
     ("group_health_summary", jobs.group_health_summary, sql.GROUP_HEALTH_SUMMARY_SQL),

@@ -80,6 +80,7 @@ def graph_dir():
             "start_time": pa.array([r[4] for r in _runs()], pa.timestamp("us")),
             "end_time": pa.array([r[5] for r in _runs()], pa.timestamp("us")),
             "params": pa.nulls(len(_runs()), pa.string()),
+            "pipeline_id": pa.array([None if i % 3 else "pl_diamond" for i in range(len(_runs()))], pa.string()),
         }
     )
     pq.write_table(runs, os.path.join(root, "task_runs.parquet"))
@@ -88,6 +89,7 @@ def graph_dir():
 
 
 CASES = [
+    ("pipeline_readiness", jobs.pipeline_readiness, sql.PIPELINE_READINESS_SQL),
     ("backfill_plan", jobs.backfill_plan, sql.BACKFILL_PLAN_SQL),
     ("stale_downstream_outputs", jobs.stale_downstream_outputs, sql.STALE_DOWNSTREAM_OUTPUTS_SQL),
     ("graph_tables", jobs.graph_tables, sql.GRAPH_TABLES_SQL),

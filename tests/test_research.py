@@ -11,6 +11,9 @@ from tests.conftest import assert_same, data_dir, duck
 CASES = [
     ("attach_vwap_series", jobs.attach_vwap_series, sql.ATTACH_VWAP_SERIES_SQL),
     ("daily_price_factors", jobs.daily_price_factors, sql.DAILY_PRICE_FACTORS_SQL),
+    ("vendor_data_gaps", jobs.vendor_data_gaps, sql.VENDOR_DATA_GAPS_SQL),
+    ("factor_rank_ic", jobs.factor_rank_ic, sql.FACTOR_RANK_IC_SQL),
+    ("index_member_returns", jobs.index_member_returns, sql.INDEX_MEMBER_RETURNS_SQL),
     ("point_in_time_panel", jobs.point_in_time_panel, sql.POINT_IN_TIME_PANEL_SQL),
 ]
 

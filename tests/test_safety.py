@@ -16,20 +16,42 @@ from panelops.session import fresh_folder
 from panelops.sources import files, scans, sinks
 from tests.conftest import assert_same, data_dir, duck
 
-def test_a_file_damaged_in_the_middle_is_skipped_whole(spark):
-    folder = fresh_folder(spark, "damaged")
-    for name in ("good", "bad"):
-        spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("x")).coalesce(1).write.parquet(f"{folder}/{name}")
-    bad = [p for n, p, _ in files.list_files(spark, f"{folder}/bad") if n.endswith(".parquet")][0].removeprefix("file:")
+def only_file(spark, folder):
+    return [p for n, p, _ in files.list_files(spark, folder) if n.endswith(".parquet")][0].removeprefix("file:")
+
+
+def test_bulk_load_takes_each_file_whole_or_not_at_all(spark):
+    folder = fresh_folder(spark, "bulk")
+    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    for name, df in {
+        "good": rows, "bad": rows, "same": rows, "type": rows.withColumn("id", F.col("id").cast("string")), "extra": rows.withColumn("y", F.lit(1)), "fewer": rows.select("id"), "empty": rows.limit(0)
+    }.items():
+        df.coalesce(1).write.parquet(f"{folder}/{name}")
+    bad = only_file(spark, f"{folder}/bad")
     with open(bad, "r+b") as f:
         f.seek(os.path.getsize(bad) // 2)
         f.write(b"\x00" * 5000)  # deliberately damaged for the test
-    crc = os.path.join(os.path.dirname(bad), f".{os.path.basename(bad)}.crc")
-    assert os.path.exists(crc)
-    target = fresh_folder(spark, "damaged-target")
-    report = {r.file.split("/")[-2]: (r.rows, r.status) for r in scans.bulk_load_folder(spark, folder, target, recursive=True).collect()}
-    assert report == {"good": (200_000, "loaded"), "bad": (0, "skipped")}
-    assert spark.read.parquet(target).count() == 200_000
+    target = fresh_folder(spark, "bulk-target")
+    for total in (600_000, 1_200_000):  # into a new table, then into the stored one
+        report = {r.file.split("/")[-2]: (r.rows, r.status) for r in scans.bulk_load_folder(spark, folder, target, recursive=True).collect()}
+        assert {n for n, r in report.items() if r == (200_000, "loaded")} == {"good", "same", "fewer"}
+        assert {n for n, r in report.items() if r == (0, "skipped")} == {"bad", "type", "extra", "empty"}
+        assert spark.read.parquet(target).agg(F.count("*"), F.count("x")).first()[:] == (total, total * 2 // 3)
+
+
+def test_a_large_log_file_is_numbered_across_its_splits(spark, tmp_path):
+    lines = [f"[stderr]{i}" if i % 7 == 0 else "" if i % 5 == 0 else f"line {i}\r" for i in range(20_000)]
+    (tmp_path / "big.log").write_bytes(("\n".join(lines) + "\n").encode())
+    (tmp_path / "small.log").write_bytes(b"[stdout] one\n\ntwo")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        found = [tuple(r) for r in scans.scan_log_lines(spark, str(tmp_path)).orderBy("exec_id", "line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    big = [("big", i + 1, "stderr", x[8:]) if x.startswith("[stderr]") else ("big", i + 1, "stdout", x) for i, x in enumerate(lines)]
+    assert found == [*big, ("small", 1, "stdout", " one"), ("small", 2, "stdout", ""), ("small", 3, "stdout", "two")]
 
 
 def test_a_broken_pointer_never_hides_stored_rows(spark):
