@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, ngram_join, packing, token_counts, vector_search, warc
+from panelops.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, ngram_join, packing, ranked_search, token_counts, url_filter, vector_search, warc
 from panelops.llm.tables import read_table, tokenizer_file
 from panelops.session import fresh_folder
 
@@ -73,3 +73,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents: the first line it repeats, exactly or nearly, and whether it stays."""
     return line_dedup.mark_lines(read_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules and by a language model of the URLs that they decide."""
+    return url_filter.judge(read_table(spark, folder, "pages"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
