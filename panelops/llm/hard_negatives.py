@@ -8,7 +8,6 @@ exactly, and stops once no node can hold anything better than the k-th found.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -23,6 +22,7 @@ from panelops.llm.tables import written
 BLOCK = 8192  # candidates of one tree
 ASKS = 2048  # searches that one task runs through one tree
 LEAF = 64
+FIRST_NODES = 8  # nodes opened in the first step of a search
 SHRINK = 0.7  # radius of a level against that of the level above
 SCALE = 256  # components are compared as whole 256ths
 MOST_TASKS = 20_000
@@ -106,6 +106,12 @@ def trees(rows: DataFrame) -> DataFrame:
     return written(dealt.groupBy("_block").applyInArrow(build, TREE), "cover-trees")
 
 
+def ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``last``, one range after the other."""
+    sizes = last - first
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
 class Tree:
     """A block's tree as arrays, with the bounds of its nodes for one anchor at a time."""
 
@@ -120,26 +126,37 @@ class Tree:
         reach = np.linalg.norm(vector) * self.radius
         slack = 1e-9 * (1 + np.abs(middle) + reach)  # for rounding in the radii
         self.upper, self.lower = middle + reach + slack, middle - reach - slack
-        self.scores: dict[int, np.ndarray] = {}
-
-    def best(self, anchor: int, label: int, same: bool, low: float, high: float, k: int) -> list[tuple[float, int]]:
-        """``(-score, vec_id)`` of the k best rows with a score from ``low`` to ``high``; equal scores by smaller id."""
-        found: list[tuple[float, int]] = []
-        heap = [(-self.upper[0], 0)]
-        while heap and (len(found) < k or -heap[0][0] >= -found[-1][0]):
-            _, node = heapq.heappop(heap)
-            first, last = self.first[node], self.last[node]
-            if not self.is_leaf[node]:
-                for child in range(first, last):
-                    if self.upper[child] >= low and self.lower[child] <= high:
-                        heapq.heappush(heap, (-min(self.upper[child], high), child))
-                continue
-            if node not in self.scores:
-                self.scores[node] = self.vectors[first:last] @ self.vector
-            scores, ids = self.scores[node], self.ids[first:last]
-            fits = (scores >= low) & (scores <= high) & ((self.labels[first:last] == label) == same) & (ids != anchor)
-            found = sorted([*found, *zip((-scores[fits]).tolist(), ids[fits].tolist())])[:k]
-        return found
+        self.scores = np.full(len(self.ids), np.nan)  # verified rows
+
+    def verified(self, rows: np.ndarray) -> np.ndarray:
+        fresh = rows[np.isnan(self.scores[rows])]
+        self.scores[fresh] = self.vectors[fresh] @ self.vector
+        return self.scores[rows]
+
+    def best(self, anchor: int, label: int, same: bool, low: float, high: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best rows with a score from ``low`` to ``high``; equal scores by smaller id.
+
+        The most promising nodes are opened first, twice as many each time.
+        """
+        ids, scores = np.zeros(0, np.int64), np.zeros(0)
+        waiting, opened = np.zeros(1, np.int64), FIRST_NODES
+        while len(waiting):
+            least = max(low, scores[-1]) if len(scores) == k else low
+            waiting = waiting[(self.upper[waiting] >= least) & (self.lower[waiting] <= high)]
+            if len(waiting) > opened:
+                waiting = waiting[np.argpartition(-self.upper[waiting], opened)]
+            now, waiting = waiting[:opened], waiting[opened:]
+            opened *= 2
+            leaf = self.is_leaf[now]
+            inner, leaves = now[~leaf], now[leaf]
+            waiting = np.concatenate([waiting, ranges(self.first[inner], self.last[inner])])
+            rows = ranges(self.first[leaves], self.last[leaves])
+            found = self.verified(rows)
+            fits = (found >= least) & (found <= high) & ((self.labels[rows] == label) == same) & (self.ids[rows] != anchor)
+            ids, scores = np.concatenate([ids, self.ids[rows[fits]]]), np.concatenate([scores, found[fits]])
+            top = np.lexsort((ids, -scores))[:k]
+            ids, scores = ids[top], scores[top]
+        return ids, scores
 
 
 def search(forest: DataFrame, asks: DataFrame, same_label: bool, k: int) -> DataFrame:
@@ -159,14 +176,16 @@ def search(forest: DataFrame, asks: DataFrame, same_label: bool, k: int) -> Data
                 asked = batch["asks"][i].values
                 plain = [asked.field(f).to_pylist() for f in ("anchor_id", "ask", "label", "low", "high")]
                 vectors = asked.field("vector").flatten().to_numpy().reshape(len(asked), -1)
-                rows, aimed = [], None
+                found, aimed = [], None
                 for vector, anchor, ask, label, low, high in zip(vectors, *plain):
                     if anchor != aimed:  # an anchor's searches follow each other
                         tree.aim(vector)
                         aimed = anchor
-                    rows += [(anchor, ask, vec, int(-score)) for score, vec in tree.best(anchor, label, same_label, low, high, k)]
-                columns = list(zip(*rows)) or [()] * 4
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["anchor_id", "ask", "vec_id", "score"])
+                    found.append(tree.best(anchor, label, same_label, low, high, k))
+                of_ask = np.repeat(np.arange(len(asked)), [len(ids) for ids, _ in found])
+                anchors, numbers = (asked.field(f).take(pa.array(of_ask)) for f in ("anchor_id", "ask"))
+                ids, scores = (pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found))
+                yield pa.record_batch([anchors, numbers, ids, scores], ["anchor_id", "ask", "vec_id", "score"])
 
     found = written(pairs.repartition(tasks).mapInArrow(run, "anchor_id long, ask long, vec_id long, score long"), "tree-results")
     place = F.row_number().over(Window.partitionBy("anchor_id", "ask").orderBy(F.desc("score"), "vec_id"))

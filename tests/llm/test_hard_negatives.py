@@ -68,5 +68,5 @@ def test_a_search_skips_most_leaves():
     tree.aim(points[7])
     best = tree.best(7, 0, True, -math.inf, math.inf, 5)
     scores = points @ points[7]
-    assert [i for _, i in best] == [i for i in np.argsort(-scores).tolist() if i != 7][:5]
-    assert len(tree.scores) < 0.2 * sum(nodes["is_leaf"])
+    assert best[0].tolist() == [i for i in np.argsort(-scores).tolist() if i != 7][:5]
+    assert np.isfinite(tree.scores).sum() < 800
