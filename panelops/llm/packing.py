@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from panelops.llm.tables import binary_column, slices, written
-from panelops.llm.token_counts import REMEMBERED, byte_symbols
+from panelops.llm.tables import PART, binary_column, slices, written
+from panelops.llm.token_counts import Remembered, byte_symbols
 
 LENGTH = 2048
 # Lengths are counted in units of so many tokens; the padding this causes is under a unit an item.
@@ -41,7 +43,11 @@ SLACK = 1 / 128
 OTHER_SPACE = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
-class WordIds(dict):
+# Punctuation that forms one piece where it follows a word; an apostrophe may belong to the word.
+MARKS = b".,;:!?)]}\"#$%&*"
+
+
+class WordIds:
     """Ids (little-endian int32) of a word between white space, computed at first sight.
 
     Meant for tokenizers that drop white space and ignore case, so that words are independent.
@@ -55,21 +61,21 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         self.symbol = byte_symbols()
         self.special = [t["content"].encode() for t in json.loads(vocabulary).get("added_tokens", [])]
+        self.known = Remembered(self.word)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
+    def word(self, word: bytes) -> bytes:
         text = word.decode()
-        if len(word) > 1 and word[-1:] in b".," and text[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-            tokens = self.model.tokenize("".join([self.symbol[b] for b in word]))
-            ids = np.array([t.id for t in tokens], "<i4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+        stem = word.rstrip(MARKS)
+        # The tokenizer looks at the word in lower case, where a letter may end in a mark that belongs to the punctuation.
+        if len(stem) < len(word) and stem and stem.decode().lower()[-1].isalpha():
+            return self.known[stem] + self.known[word[len(stem) :]]
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            symbols = text if text.isascii() else "".join([self.symbol[b] for b in word])
+            return array("i", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        return self.whole(text)
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         plain = text
@@ -79,8 +85,8 @@ class WordIds(dict):
                     plain = plain.replace(c, " ")
         data = plain.encode().lower()
         if any(s in data for s in self.special):  # matched before letters change case, so the case matters
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-        return b"".join(map(self.__getitem__, data.split()))
+            return self.whole(text)
+        return b"".join(map(self.known.__getitem__, data.split()))
 
 
 _LOADED: dict[int, WordIds] = {}
@@ -106,11 +112,11 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, length: int = LENGTH, e
     def cut(batches):
         known = word_ids(shared.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts, 1 << 22):
+            sizes = pc.binary_length(batch.column(1)).to_pylist()
+            for a, b in slices([range(n) for n in sizes], PART):  # Python strings of one part at a time
                 row, start, total, ids = [], [], [], []
-                for i in range(a, b):
-                    data = known.encode(texts[i]) + end
+                for i, text in enumerate(batch.column(1).slice(a, b - a).to_pylist(), a):
+                    data = known.encode(text) + end
                     for s in range(0, len(data), 4 * length):
                         row.append(i)
                         start.append(s // 4)

@@ -127,6 +127,13 @@ def test_components_of_a_long_path(spark):
     assert got == {**{i: (0,) for i in ids}, 500: (500,), 501: (500,)}
 
 
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    words = packing.WordIds(tokenizer_file("word_bpe_49k.json"))
+    odd = ["DİYARBAKIRLİ. İ, İ!", "ß. ŉ, ǰ!! don't. it's, x's) 'tis' 3.14, a.b. é. É*** ﬁ.", "a<|endoftext|>b <|ENDOFTEXT|>", "x\u0301. x.\u0301 \"a\" (b)]", ""]
+    for text in odd:
+        assert words.encode(text) == words.whole(text), text
+
+
 def test_packing_places_every_id_once(docs, none):
     from tokenizers import Tokenizer
 
