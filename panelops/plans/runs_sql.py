@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the run-history jobs, used by the tests."""
 
+from panelops.plans.health_sql import TABLE_HEALTH_SQL
+
 COVERED_DAYS_CTE = """
 p AS (
   SELECT exec_id, task_id, status, start_time, end_time,
@@ -240,3 +242,14 @@ SELECT exec_id, d, FALSE FROM (
   FROM r WHERE s <= e AND exec_id NOT IN (SELECT exec_id FROM hit)
 ) WHERE isodow(d) < 6
 """
+
+ZERO_DAY_TASK_STATUS_SQL = f"""
+WITH {COVERED_DAYS_CTE},
+c AS (SELECT DISTINCT cov.exec_id, cov.day, f.task_id, f.status, coalesce(f.end_time, f.start_time) AS t FROM cov JOIN f USING (exec_id)),
+s AS (SELECT task_id, day, bool_or(status = 1) AS ok, arg_max(status, (coalesce(t, TIMESTAMP '0001-01-01'), exec_id)) AS status FROM c GROUP BY ALL)
+SELECT h.monitor_id, h.date, m.task_id,
+       CASE WHEN s.ok THEN 'success' WHEN s.task_id IS NULL THEN 'not_downloaded' ELSE {LABEL.format(s="s.status")} END AS status
+FROM ({TABLE_HEALTH_SQL}) h JOIN (SELECT monitor_id, unnest(list_distinct(related_task_ids)) AS task_id FROM monitors) m USING (monitor_id)
+LEFT JOIN s ON s.task_id = m.task_id AND s.day = h.date
+WHERE h.expected AND h.raw_status = 'zero'
+"""
