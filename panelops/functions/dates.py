@@ -47,6 +47,20 @@ def epoch_seconds_to_wall_clock(seconds: Column, zone_hours: int = WALL_CLOCK_ZO
     return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
 
 
+def wall_clock(c: Column, unit: str, zone_hours: int = WALL_CLOCK_ZONE_HOURS) -> Column:
+    """Wall-clock ``timestamp_ntz`` at a fixed UTC offset from epoch ``seconds``, epoch
+    ``milliseconds``, or a ``utc`` wall clock (a timestamp without zone or its ISO text).
+
+    Null and text that is no time give null."""
+    if unit == "seconds":
+        return epoch_seconds_to_wall_clock(c, zone_hours)
+    if unit == "milliseconds":
+        return epoch_seconds_to_wall_clock(c.cast("decimal(38,9)") / 1000, zone_hours)
+    if unit == "utc":
+        return F.timestamp_add("HOUR", F.lit(zone_hours), c.try_cast("timestamp_ntz"))
+    raise ValueError(f"unknown unit of time {unit!r}")
+
+
 def iso_seconds(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` text, fraction dropped."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

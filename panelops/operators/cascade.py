@@ -63,14 +63,15 @@ def apply_cascade(tasks: DataFrame, runs: DataFrame, pipelines: DataFrame, remov
     removed edges; an unreadable edge column is left as it was."""
     gone_tasks = removed.where(F.col("table_name") == "task_defs").select(F.col("row_id").alias("task_id"))
     gone_runs = removed.where(F.col("table_name") == "task_runs").select(F.col("row_id").alias("exec_id"))
-    gone_edges = removed.where(F.col("table_name") == "edges").select(F.col("row_id").alias("_edge"))
+    ends = ["pipeline_id", "parent", "child"]
+    gone_edges = touching_edges(pipelines, gone_tasks)  # none in restrict mode, which keeps tasks with edges
     new_tasks = tasks.join(gone_tasks, "task_id", "left_anti")
     new_runs = runs.join(gone_runs, "exec_id", "left_anti")
     # Pipelines that lose an edge get their edge array rebuilt in element order; others pass through.
-    every = edge_rows(pipelines).withColumn("_edge", _edge_id())
-    touched = every.join(gone_edges, "_edge", "left_semi").select("pipeline_id").distinct()
+    every = edge_rows(pipelines)
+    touched = every.join(gone_edges, ends, "left_semi").select("pipeline_id").distinct()
     elems = every.join(touched, "pipeline_id", "left_semi")
-    kept = elems.join(gone_edges, "_edge", "left_anti")
+    kept = elems.join(gone_edges, ends, "left_anti")
     rebuilt = kept.groupBy("pipeline_id").agg(
         F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("pos", "parent", "child"))), lambda s: F.struct(s["parent"].alias("from"), s["child"].alias("to")))).alias("_edges")
     )

@@ -75,6 +75,20 @@ def graph_entries(pipelines: DataFrame) -> DataFrame:
     return explicit.unionByName(roots)
 
 
+def run_pipelines(runs: DataFrame, pipelines: DataFrame) -> DataFrame:
+    """``exec_id, pipeline_id, source`` of every run.
+
+    A run that was started without a pipeline (null or empty) belongs to the only enabled pipeline
+    that has its task as a node; with none or several it has no pipeline.  ``source`` says where the
+    pipeline is from: ``recorded``, ``task`` or null."""
+    nodes, _ = graph(pipelines.where("enabled"))
+    only = nodes.groupBy("task_id").agg(F.min("pipeline_id").alias("_only"), F.count("*").alias("_n")).where("_n = 1").drop("_n")
+    recorded = F.when(F.col("pipeline_id") != "", F.col("pipeline_id"))
+    source = F.when(recorded.isNotNull(), "recorded").when(F.col("_only").isNotNull(), "task")
+    joined = runs.select("exec_id", "task_id", "pipeline_id").join(only, "task_id", "left")
+    return joined.select("exec_id", F.coalesce(recorded, "_only").alias("pipeline_id"), source.alias("source"))
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Keep a loop's state between steps: written to the shared checkpoint folder, which
     cuts both the plan and the lineage (so neither grows with the number of steps) and

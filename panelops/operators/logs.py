@@ -92,6 +92,19 @@ def assemble_logs(messages: DataFrame, runs: DataFrame, tasks: DataFrame) -> Dat
     return out.select("exec_id", "task_id", "task_name", "status", "stdout", "stderr")
 
 
+def log_files(messages: DataFrame, runs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``exec_id, content``: each run's log as one readable text, its metadata first.
+
+    A stream without text is shown as ``(empty)``; unknown metadata is left blank."""
+    facts = runs.select("exec_id", "node_id", F.coalesce("end_time", "start_time").alias("time"))
+    r = assemble_logs(messages, runs, tasks).join(facts, "exec_id", "left")
+    time = F.date_format("time", "yyyy-MM-dd HH:mm:ss")
+    head = [("exec_id", F.col("exec_id")), ("task", F.col("task_name")), ("agent", F.col("node_id")), ("status", run_status_label(F.col("status"))), ("time", time)]
+    lines = [F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(""))) for name, value in head]
+    streams = [F.concat(F.lit(f"\n[{s}]\n"), F.when(F.col(s) == "", "(empty)").otherwise(F.col(s))) for s in ("stdout", "stderr")]
+    return r.select("exec_id", F.concat_ws("\n", *lines, *streams).alias("content"))
+
+
 def search_log_text(messages: DataFrame, runs: DataFrame, tasks: DataFrame, keyword: str) -> DataFrame:
     """Runs with lines whose ids, task name, stdout or stderr contain ``keyword`` (case ignored).
 

@@ -33,6 +33,11 @@ def graph_entries(spark: SparkSession, root: str) -> DataFrame:
     return lineage.graph_entries(read_table(spark, root, "dag_defs"))
 
 
+def run_pipelines(spark: SparkSession, root: str) -> DataFrame:
+    """The pipeline of every run, also of runs started by hand for a task of a single pipeline."""
+    return lineage.run_pipelines(read_table(spark, root, "task_runs"), read_table(spark, root, "dag_defs"))
+
+
 def graph_violations(spark: SparkSession, root: str) -> DataFrame:
     """All structural faults of every pipeline graph."""
     return lineage.graph_violations(read_table(spark, root, "dag_defs"), read_table(spark, root, "task_defs"))
@@ -108,17 +113,13 @@ def pipeline_readiness(spark: SparkSession, root: str, start: str = PLAN_SPAN[0]
 def delete_cascade(spark: SparkSession, root: str, mode: str = cascade.CASCADE) -> DataFrame:
     """Delete disabled tasks with their runs and every pipeline edge touching them.
 
-    The three tables are copied into a versioned store, rewritten without the removed rows
-    and published together in one switch; returns the list of removed rows."""
+    The three tables are written to a versioned store without the removed rows and published
+    together in one switch; returns the list of removed rows."""
     tasks = read_table(spark, root, "task_defs")
     runs = read_table(spark, root, "task_runs")
     pipelines = read_table(spark, root, "dag_defs")
     doomed = tasks.where(~F.col("enabled")).select("task_id")
-    store = fresh_folder(spark, "control_tables")
-    sinks.publish_together({"task_defs": tasks, "task_runs": runs, "dag_defs": pipelines}, store)
-    current = {name: sinks.read_current_table(spark, store, name) for name in ("task_defs", "task_runs", "dag_defs")}
-    removed = cascade.cascade_plan(current["task_defs"], current["task_runs"], current["dag_defs"], doomed, mode)
     checkpoint_root(spark)
-    removed = removed.checkpoint(eager=True)  # the plan reads the version the switch below replaces
-    sinks.publish_together(cascade.apply_cascade(current["task_defs"], current["task_runs"], current["dag_defs"], removed), store)
+    removed = cascade.cascade_plan(tasks, runs, pipelines, doomed, mode).checkpoint(eager=True)  # read by each table's rewrite
+    sinks.publish_together(cascade.apply_cascade(tasks, runs, pipelines, removed), fresh_folder(spark, "control_tables"))
     return removed

@@ -61,6 +61,19 @@ WHERE p.enabled
   AND NOT EXISTS (SELECT 1 FROM e WHERE e.pipeline_id = n.pipeline_id AND e.child = n.task_id)
 """
 
+RUN_PIPELINES_SQL = f"""
+WITH {_PARSED},
+only_one AS (
+  SELECT task_id, min(n.pipeline_id) AS pipeline_id
+  FROM nodes n JOIN p ON p.pipeline_id = n.pipeline_id
+  WHERE p.enabled
+  GROUP BY task_id HAVING count(*) = 1
+)
+SELECT r.exec_id, coalesce(nullif(r.pipeline_id, ''), o.pipeline_id) AS pipeline_id,
+       CASE WHEN nullif(r.pipeline_id, '') IS NOT NULL THEN 'recorded' WHEN o.pipeline_id IS NOT NULL THEN 'task' END AS source
+FROM task_runs r LEFT JOIN only_one o ON o.task_id = r.task_id
+"""
+
 GRAPH_VIOLATIONS_SQL = f"""
 WITH RECURSIVE {_PARSED},
 reach(pipeline_id, a, b) AS (

@@ -79,3 +79,17 @@ SELECT date, n_current, n_deletes,
 FROM x
 """
 )
+
+REFRESH_REFUSALS_SQL = f"""
+SELECT date, n_current, n_deletes,
+       CASE WHEN date NOT IN (DATE '2024-06-28', DATE '2024-06-27') THEN 'past_day' WHEN blocked THEN 'large_delete' END AS reason
+FROM ({DELETE_GUARD_SQL})
+"""
+
+CODE_STYLES_SQL = """
+SELECT order_book_id, short,
+       array_to_string(list_reverse(string_split(short, '.')), '.') AS exchange_first,
+       regexp_replace(order_book_id, '\\.[^.]*$', '') AS bare
+FROM (SELECT DISTINCT order_book_id, regexp_replace(regexp_replace(order_book_id, '\\.XSHG$', '.SH'), '\\.XSHE$', '.SZ') AS short
+      FROM code_map WHERE order_book_id IS NOT NULL)
+"""

@@ -120,6 +120,11 @@ def assemble_logs(spark: SparkSession, root: str) -> DataFrame:
     return logs.assemble_logs(_t(spark, root, "agent_messages"), _t(spark, root, "task_runs"), _t(spark, root, "task_defs"))
 
 
+def log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, its log as one text to be saved or sent on."""
+    return logs.log_files(_t(spark, root, "agent_messages"), _t(spark, root, "task_runs"), _t(spark, root, "task_defs"))
+
+
 def search_log_text(spark: SparkSession, root: str, keyword: str = "TRACEBACK") -> DataFrame:
     """Runs whose ids, task name or log text contain ``keyword``."""
     return logs.search_log_text(_t(spark, root, "agent_messages"), _t(spark, root, "task_runs"), _t(spark, root, "task_defs"), keyword)

@@ -94,6 +94,7 @@ CASES = [
     ("stale_downstream_outputs", jobs.stale_downstream_outputs, sql.STALE_DOWNSTREAM_OUTPUTS_SQL),
     ("graph_tables", jobs.graph_tables, sql.GRAPH_TABLES_SQL),
     ("graph_entries", jobs.graph_entries, sql.GRAPH_ENTRIES_SQL),
+    ("run_pipelines", jobs.run_pipelines, sql.RUN_PIPELINES_SQL),
     ("graph_violations", jobs.graph_violations, sql.GRAPH_VIOLATIONS_SQL),
     ("graph_levels", jobs.graph_levels, sql.GRAPH_LEVELS_SQL),
     ("graph_downstream", jobs.graph_downstream, sql.GRAPH_DOWNSTREAM_SQL),
@@ -179,3 +180,17 @@ def test_restrict_refuses_tasks_with_runs_or_edges(spark, graph_dir):
     pipes_without_w = pipes.where("pipeline_id != 'pl_cycle'")
     got = {r.row_id for r in cascade.cascade_plan(tasks, runs, pipes_without_w, doomed, cascade.RESTRICT).collect()}
     assert got == {"w"}
+
+
+def test_cascade_tells_pipelines_with_similar_names_apart(spark):
+    from panelops.operators import cascade
+
+    # both edges read a:b:x>y when written as one text
+    pipes = spark.createDataFrame(
+        [("a", "[]", '[{"from":"b:x","to":"y"}]'), ("a:b", "[]", '[{"from":"x","to":"y"}]')], "pipeline_id string, nodes string, edges string"
+    )
+    tasks = spark.createDataFrame([("x",), ("y",), ("b:x",)], "task_id string")
+    runs = spark.createDataFrame([], "exec_id string, task_id string")
+    removed = cascade.cascade_plan(tasks, runs, pipes, tasks.where("task_id = 'x'"))
+    left = cascade.apply_cascade(tasks, runs, pipes, removed)["dag_defs"]
+    assert {r.pipeline_id: r.edges for r in left.collect()} == {"a": '[{"from":"b:x","to":"y"}]', "a:b": "[]"}

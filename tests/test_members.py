@@ -20,6 +20,8 @@ CASES = [
     ("normalize_member_codes", jobs.normalize_member_codes, sql.NORMALIZE_MEMBER_CODES_SQL),
     ("flag_list_diff", jobs.flag_list_diff, sql.FLAG_LIST_DIFF_SQL),
     ("delete_guard", jobs.delete_guard, sql.DELETE_GUARD_SQL),
+    ("refresh_refusals", jobs.refresh_refusals, sql.REFRESH_REFUSALS_SQL),
+    ("code_styles", jobs.code_styles, sql.CODE_STYLES_SQL),
 ]
 
 
@@ -72,6 +74,38 @@ def test_guard_bounds(spark):
     assert [r[0] for r in df.select(blocked).collect()] == [False, True, True, False]
 
 
+def test_refusals_can_be_waived(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [(day, 10, 0), (day - dt.timedelta(1), 10, 5), (day - dt.timedelta(2), 10, 0), (day + dt.timedelta(1), 10, 5), (None, 0, 0)]
+    df = spark.createDataFrame(rows, "day date, n bigint, gone bigint")
+
+    def reasons(**waived):
+        return [r[0] for r in df.select(members.refresh_refusal(F.col("n"), F.col("gone"), F.col("day"), F.lit(day), **waived)).collect()]
+
+    assert reasons() == [None, "large_delete", "past_day", "past_day", "past_day"]
+    assert reasons(allow_past_day=True) == [None, "large_delete", None, "large_delete", None]
+    assert reasons(allow_past_day=True, allow_large_delete=True) == [None] * 5
+
+
+def test_codes_in_other_styles(spark):
+    df = spark.createDataFrame([("600000.XSHG",), ("000001.XSHE",), ("899999.CSI",), ("plain",), (None,)], "c string")
+    got = [tuple(r) for r in df.select(*[members.restyled(F.col("c"), s) for s in ("short", "exchange_first", "bare")]).collect()]
+    assert got == [("600000.SH", "SH.600000", "600000"), ("000001.SZ", "SZ.000001", "000001"), ("899999.CSI", "CSI.899999", "899999"), ("plain",) * 3, (None,) * 3]
+
+
+def test_several_refused_refreshes_in_a_row(spark):
+    d = [dt.date(2024, 1, i) for i in range(1, 9)]
+    # invented sizes: half a list is refused until the list is whole again
+    sizes = [10, 5, 4, 9, 3, 0, 8, 8]
+    rows = [(day, "SH", str(i), "n") for day, n in zip(d, sizes) for i in range(n)]
+    lists = spark.createDataFrame(rows, "date date, exchange_id string, instrument_id string, instrument_name string")
+    chain = members.resolve_refresh_chain(lists, spark.createDataFrame([(x,) for x in d], "date date")).collect()
+    state = {r.date: (d.index(r.state_date), r.accepted, r.failed) for r in chain}
+    assert [state[x] for x in d[1:]] == [
+        (0, False, False), (0, False, False), (3, True, False), (3, False, False), (3, False, True), (6, True, False), (7, True, False),
+    ]
+
+
 def test_blocked_run_keeps_older_list(spark):
     keys = [("SH", str(i)) for i in range(10)]
     d = [dt.date(2024, 1, i) for i in (2, 3, 4, 5)]

@@ -6,7 +6,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelops.functions import dates
+from panelops.operators import logs
 from panelops.plans import runs, runs_sql
 from tests.conftest import assert_same, data_dir, duck
 
@@ -66,6 +69,28 @@ def test_log_search_looks_at_texts_ids_and_names(spark, tables):
     assert {r.exec_id for r in runs.search_log_text(spark, tables).collect()} == {"r1", "r2", "traceback-r4"}
 
 
+def test_log_files_name_the_run_and_show_empty_streams(spark):
+    messages = [(1, "log", "n1", run, at(1), at(1), json.dumps({"exec_id": run, "logs": [{"type": "stdout", "content": "a"}, {"type": "stdout", "content": "b"}]})) for run in ("r1", "gone")]
+    history = [("r1", "t1", "n1", -1, at(0), at(9))]
+    got = logs.log_files(
+        spark.createDataFrame(messages, MESSAGES),
+        spark.createDataFrame(history, "exec_id string, task_id string, node_id string, status int, start_time timestamp_ntz, end_time timestamp_ntz"),
+        spark.createDataFrame([("t1", "One")], "task_id string, name string"),
+    )
+    text = {r.exec_id: r.content for r in got.collect()}
+    assert text["r1"] == "exec_id=r1\ntask=One\nagent=n1\nstatus=failed\ntime=2024-01-01 12:00:09\n\n[stdout]\na\nb\n\n[stderr]\n(empty)"
+    assert text["gone"].startswith("exec_id=gone\ntask=\nagent=\nstatus=") and "\ntime=\n\n[stdout]\na\nb\n" in text["gone"]
+
+
+def test_times_in_other_units(spark):
+    df = spark.createDataFrame([(1704067200123, "2024-01-01T00:00:00.5"), (0, "no time"), (None, None)], "ms long, text string")
+    got = [tuple(r) for r in df.select(dates.wall_clock(F.col("ms"), "milliseconds"), dates.wall_clock(F.col("text"), "utc"), dates.wall_clock(F.col("ms") * 0, "seconds", 0)).collect()]
+    assert got == [
+        (dt.datetime(2024, 1, 1, 8, 0, 0, 123000), dt.datetime(2024, 1, 1, 8, 0, 0, 500000), dt.datetime(1970, 1, 1)),
+        (dt.datetime(1970, 1, 1, 8), None, dt.datetime(1970, 1, 1)), (None, None, None),
+    ]
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_tasks_behind_empty_days(spark, scale):
     assert_same(runs.zero_day_task_status(spark, data_dir(scale)), duck(data_dir(scale)), runs_sql.ZERO_DAY_TASK_STATUS_SQL)
