@@ -7,7 +7,8 @@ becomes a slot, a run of tokens that one side lacks becomes optional, neighbouri
 become one repeated group.
 
 The template covers all pages of a host: pages are reduced to distinct structures, whose templates
-are merged in a tree.  For each item it knows the texts that all pages with this item repeat.
+are merged in a tree.  For each item it knows the texts that all pages with this item repeat, and
+whether these pages differ otherwise: near copies of an article do not make its text boilerplate.
 
 Text slots carry the part of the page they stand in: the article (an article or main element),
 what stands beside it (menus, footers, adverts, forms, comments and the like, by element or class
@@ -22,9 +23,12 @@ import hashlib
 import html
 import json
 import re
-from difflib import SequenceMatcher
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +37,10 @@ from panelops.llm.tables import written
 
 # About this many templates are merged at a time.
 MERGED = 64
+# A text is part of the template once this many pages that have little else in common repeat it.
+DIFFERENT = 3
+# Pages are compared by this many hashes of runs of this many characters; from this share on they are alike.
+SKETCH, RUN, ALIKE = 16, 12, 0.6
 # Longest run of tokens looked for as a repeated group.
 GROUP = 12
 
@@ -72,10 +80,12 @@ def around_article(tokens: list[re.Match]) -> set[int]:
     """
     stack: list[tuple[str, int, int]] = []  # name, place of the start tag, characters of text before it
     best, found, length = (False, -1), set(), 0
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal best, found
         name, place, before = stack.pop()
+        opened[name] -= 1
         if name in ARTICLE and (name == "article", length - before) > best and not any(s[0] in ASIDE for s in stack):
             best, found = (name == "article", length - before), {place, *(s[1] for s in stack)}
 
@@ -87,7 +97,8 @@ def around_article(tokens: list[re.Match]) -> set[int]:
             if not m["close"]:
                 if name not in VOID:
                     stack.append((name, place, length))
-            elif any(name == s[0] for s in stack):
+                    opened[name] += 1
+            elif opened[name]:
                 while stack[-1][0] != name:
                     close()
                 close()
@@ -103,6 +114,7 @@ class Page:
         self.keys: list[str] = []
         self.texts: dict[int, tuple[str, int]] = {}
         stack: list[tuple[str, bool, bool, bool]] = []  # name, beside the article by element, by class name, in an article
+        opened: Counter[str] = Counter()
         block, tokens = 0, list(TOKEN.finditer(source))
         around = around_article(tokens)
         for place, m in enumerate(tokens):
@@ -120,9 +132,11 @@ class Page:
             name = m["name"].lower()
             block += name in BLOCKS
             if m["close"]:
-                if any(name == s[0] for s in stack):
-                    while stack.pop()[0] != name:
-                        pass
+                while opened[name]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
                 self.keys.append(f"</{name}>")
                 continue
             words = " ".join(a or b or c for a, b, c in NAMES.findall(m["attributes"])) if m["attributes"] else ""
@@ -135,6 +149,7 @@ class Page:
             beside = beside or name in ASIDE or (name == "header" and not inside)
             if place not in around and name not in WHOLE:
                 named = named or not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", words.lower()))
+            opened[name] += 1
             stack.append((name, beside, named, inside or (name in ARTICLE and not beside and not named)))
 
     def space(self) -> None:
@@ -181,36 +196,132 @@ def folded(keys: list[str], groups: list[tuple[str, ...]]) -> tuple[tuple[str, .
     return tuple(out), [*starts, len(keys)]
 
 
+def sketch(text: str) -> str:
+    """The smallest hashes of a text's runs of ``RUN`` characters, by which near copies are told."""
+    codes = np.frombuffer(text.ljust(RUN).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    n = len(codes) - RUN + 1
+    hashes = np.zeros(n, np.uint64)
+    for i in range(RUN):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + n]
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+    return " ".join(f"{h:x}" for h in np.unique(hashes)[:SKETCH].tolist())
+
+
+@lru_cache(1 << 16)
+def alike(a: str, b: str) -> bool:
+    """Whether two sketched texts have most of their content in common."""
+    one, other = ({int(h, 16) for h in x.split()} for x in (a, b))
+    least = sorted(one | other)[:SKETCH]
+    return len(one.intersection(least) & other) >= ALIKE * len(least)
+
+
 def page_items(page: Page, groups: list[tuple[str, ...]]) -> list[list]:
-    """The template of one page: items of [key, repeated texts, optional, page].
+    """The template of one page: items of [key, repeated texts, optional, pages].
 
-    The page is a digest of its texts, or null once an item stands on pages with different texts:
-    only then are its texts known to be repeated, and not just copies of one page.
+    The pages are sketches of up to ``DIFFERENT`` pages with the item that have little in common.  Only
+    with so many are its texts known to be repeated, and not just near copies of one page or a quotation.
     """
-    own = "\n".join(text for i, (text, _) in page.texts.items() if page.keys[i] not in (BESIDE_SLOT, NAMED_SLOT))
-    digest = hashlib.blake2b(own.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+    own = sketch(" ".join(text for i, (text, _) in page.texts.items() if page.keys[i] not in (BESIDE_SLOT, NAMED_SLOT)))
     keys, starts = folded(page.keys, groups)
-    return [[k, item_texts(page, a, b), False, digest] for k, a, b in zip(keys, starts, starts[1:])]
+    return [[k, item_texts(page, a, b), False, [own]] for k, a, b in zip(keys, starts, starts[1:])]
+
+
+def different(pages: list[str], more: list[str]) -> list[str]:
+    for page in more:
+        if len(pages) == DIFFERENT:
+            break
+        if not any(page == p or alike(p, page) for p in pages):
+            pages = [*pages, page]
+    return pages
+
+
+def anchors(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
+    """Places of the longest common sequence of items that stand once in ``a`` and once in ``b``."""
+    counts, others = Counter(a), Counter(b)
+    places = {k: j for j, k in enumerate(b) if others[k] == 1}
+    ends: list[int] = []  # for each length, the least place in b at which a sequence ends
+    last: list[tuple] = []
+    for i, k in enumerate(a):
+        if counts[k] == 1 and k in places:
+            n = bisect_left(ends, places[k])
+            link = (i, places[k], last[n - 1] if n else None)
+            ends[n : n + 1], last[n : n + 1] = [places[k]], [link]
+    found, link = [], last[-1] if last else None
+    while link:
+        found.append(link[:2])
+        link = link[2]
+    return found[::-1]
+
+
+def nearest(a: Sequence[str], b: Sequence[str]) -> Iterator[tuple[int, int]]:
+    """Places of common items from the start on, each the nearest to the one before."""
+    places: dict[str, list[int]] = {}
+    for j, k in enumerate(b):
+        places.setdefault(k, []).append(j)
+    i = j = 0
+    while i < len(a) and j < len(b):
+        best, step = None, 0
+        while i + step < len(a) and (best is None or step < best[0]):
+            there = places.get(a[i + step], ())
+            at = bisect_left(there, j)
+            if at < len(there) and (best is None or step + there[at] - j < best[0]):
+                best = (step + there[at] - j, i + step, there[at])
+            step += 1
+        if best is None:
+            return
+        yield best[1:]
+        i, j = best[1] + 1, best[2] + 1
+
+
+def alignment(a: Sequence[str], b: Sequence[str]) -> list[tuple[int, int]]:
+    """Places of the items that two token streams have in common, in order on both sides.
+
+    Equal starts and ends are matched first, then items that stand once on each side, then what lies between
+    these in the same way.  Where all items repeat, each is matched with the nearest.  So long
+    pages without a common structure take hardly more time for their length than others.
+    """
+    found, gaps = [], [(0, len(a), 0, len(b))]
+    while gaps:
+        i, m, j, n = gaps.pop()
+        while i < m and j < n and a[i] == b[j]:
+            found.append((i, j))
+            i, j = i + 1, j + 1
+        while i < m and j < n and a[m - 1] == b[n - 1]:
+            m, n = m - 1, n - 1
+            found.append((m, n))
+        if i == m or j == n:
+            continue
+        fixed = [(i + p, j + q) for p, q in anchors(a[i:m], b[j:n])]
+        if fixed:
+            found += fixed
+            gaps += [(p + 1, r, q + 1, s) for (p, q), (r, s) in zip([(i - 1, j - 1), *fixed], [*fixed, (m, n)])]
+        else:
+            found += [(i + p, j + q) for p, q in nearest(a[i:m], b[j:n])]
+    return sorted(found)
 
 
 def merge_items(items: list[list], new: list[list]) -> list[list]:
     """The template of all pages of two templates."""
-    merged = []
-    old_keys, keys = [i[0] for i in items], [i[0] for i in new]
-    same = [("equal", 0, len(keys), 0, len(keys))] if old_keys == keys else SequenceMatcher(None, old_keys, keys, autojunk=False).get_opcodes()
-    for kind, a, b, c, d in same:
-        if kind == "equal":
-            merged += [[o[0], sorted({*o[1]} & {*n[1]}), o[2] or n[2], o[3] if o[3] == n[3] else None] for o, n in zip(items[a:b], new[c:d])]
-        else:
-            merged += [[k, texts, True, page] for k, texts, _, page in items[a:b] + new[c:d]]
+    merged, i, j = [], 0, 0
+    for p, q in [*alignment([x[0] for x in items], [x[0] for x in new]), (len(items), len(new))]:
+        merged += [[key, texts, True, pages] for key, texts, _, pages in items[i:p] + new[j:q]]
+        if p < len(items):
+            (key, texts, optional, pages), other = items[p], new[q]
+            merged.append([key, sorted({*texts} & {*other[1]}) if texts and other[1] else [], optional or other[2], different(pages, other[3])])
+        i, j = p + 1, q + 1
     return merged
 
 
+def known_texts(items: list[list]) -> list[list]:
+    """Items of [key, repeated texts, optional], with texts only where enough different pages repeat them."""
+    return [[key, texts if len(pages) == DIFFERENT else [], optional] for key, texts, optional, pages in items]
+
+
 def infer_template(pages: list[Page]) -> dict:
     """``groups`` and ``items`` of the template of some pages."""
     pages = [p for p in pages if p.texts]  # empty pages say nothing about the template
     groups = sorted(set().union(*(repeated_groups(p.keys) for p in pages)), key=group_order)
-    return {"groups": groups, "items": reduce(merge_items, [page_items(p, groups) for p in pages]) if pages else []}
+    return {"groups": groups, "items": known_texts(reduce(merge_items, [page_items(p, groups) for p in pages])) if pages else []}
 
 
 def group_order(group: tuple[str, ...]) -> tuple:
@@ -223,7 +334,7 @@ def item_texts(page: Page, start: int, end: int) -> list[str]:
 
 def expression(template: dict) -> str:
     """The template as a union-free regular expression; words that start with ``#`` are text slots."""
-    shown = ((texts[0] if key[0] == "#" and texts and page is None else key, optional) for key, texts, optional, page in template["items"])
+    shown = ((texts[0] if key[0] == "#" and texts else key, optional) for key, texts, optional in template["items"])
     return " ".join(f"({x})?" if optional else x for x, optional in shown)
 
 
@@ -233,12 +344,11 @@ class Wrapper:
     def __init__(self, template: str):
         spec = json.loads(template)
         self.groups = [tuple(g) for g in spec["groups"]]
-        self.items = [(key, frozenset(texts if page is None else ())) for key, texts, _, page in spec["items"]]
+        self.items = [(key, frozenset(texts)) for key, texts, _ in spec["items"]]
         self.known = lru_cache(4096)(self.align)
 
     def align(self, keys: tuple[str, ...]) -> dict[int, int]:
-        matcher = SequenceMatcher(None, [i[0] for i in self.items], keys, autojunk=False)
-        return {b + i: a + i for a, b, n in matcher.get_matching_blocks() for i in range(n)}
+        return {j: i for i, j in alignment([x[0] for x in self.items], keys)}
 
     def fixed(self, page: Page) -> set[int]:
         """The texts of a page that the template repeats."""
@@ -309,7 +419,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     def finish(batches):
         for batch in batches:
             rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            made = [json.dumps({"groups": sorted((json.loads(g) for g in found or ()), key=group_order), "items": json.loads(items)}) for items, found in rows]
+            made = [json.dumps({"groups": sorted((json.loads(g) for g in found or ()), key=group_order), "items": known_texts(json.loads(items))}) for items, found in rows]
             yield pa.record_batch([batch.column(0), pa.array(made, pa.string())], ["host", "template"])
 
     return merged.join(groups, "host", "left").select("host", "items", "groups").mapInArrow(finish, "host string, template string")

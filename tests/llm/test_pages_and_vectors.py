@@ -6,6 +6,8 @@ import hashlib
 import io
 
 import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 
 from panelops.llm import html_text, vector_search, warc
 from panelops.session import fresh_folder
@@ -28,6 +30,7 @@ def test_main_text(spark):
         (2, "https://a.example/2", marked("<script>var t='</p>';</script><p>Only</p><ul><li>one</li><li>two</li></ul>", "birds")),
         (3, "https://b.example/x", unmarked("cats")),
         (4, "https://b.example/y", unmarked("dogs")),
+        (8, "https://b.example/w", unmarked("owls")),  # three different pages tell what the host repeats
         (5, "https://b.example/z", ""),
         (6, None, None),
         (7, "not a url", "just text"),
@@ -54,6 +57,44 @@ def test_texts_that_a_host_repeats_are_left_out(spark):
     assert got == {i: f"On {i}\nFirst {i}\nLast {i}" if i < 40 else f"Text {i}" for i in range(43)}
 
 
+def test_near_copies_on_one_host_keep_their_text(spark):
+    shared = [f"Paragraph {i} of this invented report says something of its own, {i * i}." for i in range(9)]
+
+    def page(last: str) -> str:
+        return f"<article><h1>The report</h1>{''.join(f'<p>{p}</p>' for p in [*shared, last])}</article>"
+
+    ends = ["It ends well.", "It ends badly.", "It never ends.", "It has no end."]
+    pages = [(i, f"https://a.example/{i}", page(end)) for i, end in enumerate(ends)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join(["The report", *shared, end]) for i, end in enumerate(ends)}
+
+
+def test_the_template_alone_finds_the_text(spark):
+    """Class names say nothing here, and no element marks the article."""
+
+    def page(i: int) -> str:
+        return f"<div class=x1>Our site<b>Topics</b></div><div class=x2><div class=x3>Story {i}</div><p>It is about {i * 7}</p></div><div class=x4>Write to us</div>"
+
+    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(5)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}\nIt is about {i * 7}" for i in range(5)}
+
+
+def test_empty_page_table_and_clashing_columns(spark):
+    schema = "page_id long, url string, html string, host string, template string, text string"
+    assert html_text.extract_text(spark.createDataFrame([], schema)).collect() == []
+    one = spark.createDataFrame([(1, "https://a.example/", "<p>Yes", "no", "no", "no")] * 2, schema)
+    assert [r.text for r in html_text.extract_text(one).collect()] == ["Yes", "Yes"]
+
+
+@given(st.text("abcdefg", max_size=40), st.text("abcdefg", max_size=40))
+def test_aligned_tokens_are_equal_and_in_order(a, b):
+    pairs = html_text.alignment(a, b)
+    assert all(a[i] == b[j] for i, j in pairs)
+    assert all(p < r and q < s for (p, q), (r, s) in zip(pairs, pairs[1:]))
+    assert bool(pairs) == bool({*a} & {*b})
+
+
 def test_layout_names_around_the_article_do_not_hide_it():
     story, aside = "<p>The story</p>", "<div class=sidebar><article>Read more</article></div>"
     sources = [
