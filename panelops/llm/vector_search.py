@@ -21,14 +21,19 @@ EPSILON = 3.0
 SEED = 7
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, embedding`` (doubles) of finite, non-zero vectors of the most common length."""
+def sound_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, embedding`` (doubles) of finite, non-zero vectors."""
     doubles = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = doubles.where(
+    return doubles.where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """The sound vectors of the most common length."""
+    sound = sound_vectors(vectors)
     common = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     return sound.where(F.size("embedding") == (common[0]["n"] if common else 0))
 
@@ -86,13 +91,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables hold ``vec_id`` (an integer) and ``embedding``.  A query is not its own neighbour.
     Ties go to the smaller ``vec_id``; with fewer than ``k`` candidates all are returned.  Null,
-    zero and non-finite vectors take no part, nor do vectors of an unusual length.  Queries and
-    vectors meet in blocks, so no task holds more than one block of each.
+    zero and non-finite vectors take no part, nor do those whose length is not the most common one
+    among ``vectors``.  Rows of ``vectors`` that repeat an id are each a neighbour; of queries that do, the
+    one with the smallest vector counts.  Queries and vectors meet in blocks, so no task holds more
+    than one block of each.
     """
     rows = usable(vectors)
     stats = rows.select(F.posexplode("embedding").alias("i", "x")).groupBy("i").agg(F.avg("x").alias("mean"), F.count("*").alias("n")).orderBy("i").collect()
     center = np.array([r["mean"] for r in stats])
-    asked = usable(queries).where(F.size("embedding") == len(stats))
+    fitting = sound_vectors(queries).where(F.size("embedding") == len(stats))
+    asked = fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n_vectors = -(-(stats[0]["n"] if stats else 1) // VECTOR_BLOCK)
     n_queries = -(-max(asked.count(), 1) // QUERY_BLOCK)
 

@@ -160,3 +160,14 @@ def test_nearest_vectors(spark):
         assert all(abs(r.score - scores[r.vec_id]) < 1e-9 for r in mine)
     assert hits >= 98
     assert vector_search.nearest(table.where("vec_id >= 1000 and vec_id < 1004"), table, k=5).count() == 0
+
+
+def test_queries_of_other_lengths_and_repeated_rows(spark):
+    rows = [(i, [float(i), 1.0, 0.0]) for i in range(1, 9)]
+    others = [(i, [1.0, 1.0]) for i in range(20, 24)]  # most queries, but not most vectors
+    table = spark.createDataFrame(rows + rows[:2] + others, "vec_id long, embedding array<double>")
+    got = vector_search.nearest(table, table.where("vec_id in (1, 2) or vec_id >= 20"), k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == [
+        (1, 1, 8, 9.0), (1, 2, 7, 8.0), (1, 3, 6, 7.0), (2, 1, 8, 17.0), (2, 2, 7, 15.0), (2, 3, 6, 13.0),
+    ]
+    assert vector_search.nearest(table.limit(0), table.limit(0)).collect() == []
