@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window, WindowSpec
 
 from panelops.operators.calendar import trading_days
 
@@ -12,6 +12,16 @@ MOMENTUM_ROWS = 20
 CORRELATION_ROWS = 10
 
 
+def correlation(x: str, y: str, window: WindowSpec | None = None) -> Column:
+    """Pearson correlation of two columns without nulls; null where one of them does not vary.
+
+    ``corr`` divides by zero there, also inside a ``when`` that leaves such rows out.
+    """
+    parts = [F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)]
+    both, one, other = parts if window is None else [p.over(window) for p in parts]
+    return F.try_divide(both, one * other)
+
+
 def price_factors(daily: DataFrame) -> DataFrame:
     """``code, date, overnight_mom20, corr_price_volume_prior10`` per daily bar.
 
@@ -33,7 +43,7 @@ def price_factors(daily: DataFrame) -> DataFrame:
         "code",
         "date",
         F.when(F.count("_step").over(last) == MOMENTUM_ROWS, F.product("_step").over(last) - 1).alias("overnight_mom20"),
-        F.when(varies("close") & varies("volume"), F.corr("close", "volume").over(prior)).alias("corr_price_volume_prior10"),
+        F.when(varies("close") & varies("volume"), correlation("close", "volume", prior)).alias("corr_price_volume_prior10"),
     )
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from panelops.operators import factors
 from panelops.plans import research as jobs
 from panelops.plans import research_sql as sql
 from tests.conftest import assert_same, data_dir, duck
@@ -23,3 +26,14 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, job, query):
     root = data_dir(scale)
     assert_same(job(spark, root), duck(root), query)
+
+
+def test_correlation_is_null_where_closes_or_volumes_do_not_vary(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(12)]
+    series = {"flat": (lambda i: 7.1, lambda i: 100.0 + i), "still": (lambda i: 7.1 + i, lambda i: 0.0), "both": (lambda i: 7.0 + i, lambda i: 100.0 - i)}
+    rows = [(code, d, 7.0, 7.0, close(i), volume(i)) for code, (close, volume) in series.items() for i, d in enumerate(days)]
+    daily = spark.createDataFrame(rows, "code string, date date, open double, prev_close double, close double, volume double")
+    got = {(r.code, r.date): r.corr_price_volume_prior10 for r in factors.price_factors(daily).collect()}
+    assert len(got) == 36
+    assert {k for k, v in got.items() if v is not None} == {("both", days[10]), ("both", days[11])}
+    assert got["both", days[10]] == pytest.approx(-1)
