@@ -87,7 +87,7 @@ def rank_correlations(factors: DataFrame, names: list[str], returns: DataFrame)
         below = F.rank().over(Window.partitionBy("date", "factor").orderBy(c))
         pairs = pairs.withColumn(f"rank_{c}", below + (F.count("*").over(Window.partitionBy("date", "factor", c)) - 1) / 2)
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = pairs.groupBy("date", "factor").agg(F.count("*").alias("pairs"), F.when(varies, F.round(F.corr("rank_x", "rank_y"), 6)).alias("rank_ic"))
+    found = pairs.groupBy("date", "factor").agg(F.count("*").alias("pairs"), F.when(varies, F.round(correlation("rank_x", "rank_y"), 6)).alias("rank_ic"))
     days = long.select("date", "factor").distinct()
     return days.join(found, ["date", "factor"], "left").select("date", "factor", F.coalesce("pairs", F.lit(0)).alias("pairs"), "rank_ic")
 

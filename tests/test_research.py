@@ -37,3 +37,11 @@ def test_correlation_is_null_where_closes_or_volumes_do_not_vary(spark):
     assert len(got) == 36
     assert {k for k, v in got.items() if v is not None} == {("both", days[10]), ("both", days[11])}
     assert got["both", days[10]] == pytest.approx(-1)
+
+
+def test_rank_correlation_is_null_where_factors_or_returns_are_equal(spark):
+    values = {dt.date(2024, 1, 1): ([1.0, 1.0, 1.0], [0.1, 0.2, 0.3]), dt.date(2024, 1, 2): ([1.0, 2.0, 3.0], [0.1, 0.1, 0.1]), dt.date(2024, 1, 3): ([1.0, 2.0, 3.0], [0.1, 0.2, 0.3])}
+    found = spark.createDataFrame([(f"c{i}", d, x) for d, (xs, _) in values.items() for i, x in enumerate(xs)], "code string, date date, f double")
+    returns = spark.createDataFrame([(f"c{i}", d, y) for d, (_, ys) in values.items() for i, y in enumerate(ys)], "code string, date date, forward_return double")
+    got = sorted(tuple(r) for r in factors.rank_correlations(found, ["f"], returns).collect())
+    assert got == [(d, "f", 3, ic) for d, ic in zip(values, [None, None, 1.0])]
