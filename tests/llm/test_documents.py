@@ -185,6 +185,26 @@ def test_clean_short_texts_are_accepted(spark):
     assert len(found) == 203 and all(r.accepted for r in found)
 
 
+def test_odd_labelled_texts_do_not_let_others_pass(spark):
+    draw = random.Random(5)
+    # made-up noise, most of it with a label, and made-up texts of a rare language with many letters
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) for _ in range(14)]
+    rare = ["".join(chr(0x4E00 + min(int(draw.expovariate(0.05)), 400)) for _ in range(300)) for _ in range(15)]
+    rows = [(i, " ".join(draw.choices(WORDS, k=60)), "en") for i in range(200)] + [(200 + i, t, "zh") for i, t in enumerate(rare)]
+    rows += [(300 + i, t, "en" if i < 10 else None) for i, t in enumerate(noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    accepted = {r.doc_id for r in language_id.identify(docs, language_id.fit(docs, docs_per_language=40)).collect() if r.accepted}
+    assert accepted >= set(range(215)) and not accepted & set(range(310, 314))
+
+
+def test_language_of_long_texts_only_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_CHARS", 200)
+    rows = [(i, "kurz und gut " * 5, "de") for i in range(8)] + [(10 + i, "très long déjà " * 40, "fr") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.lang_pred, r.accepted) for r in language_id.identify(docs, language_id.fit(docs)).collect()}
+    assert found == {i: (lang, True) for i, _, lang in rows}
+
+
 def test_language_probabilities_sum_to_one():
     model = language_id.fit_texts({"x": ["abracadabra banana", "cabana bandana"], "y": ["zig zag zog"]})
     letters = sorted(set("abracadabra banana cabana bandana zig zag zog"))
