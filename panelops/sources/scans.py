@@ -218,7 +218,8 @@ def scan_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     stays); untagged lines are stdout.  A large file is read by several tasks: lines are stored once with their place in
     their split, and numbered by adding the lines of the file's splits before it.
     """
-    raw = spark.read.option("lineSep", "\n").text(folder.rstrip("/") + "/*.log")
+    # a filter on names lists the folder once; a glob in the path would look up each file in a task of its own
+    raw = spark.read.schema("value string").option("lineSep", "\n").option("pathGlobFilter", "*.log").text(folder)
     split = [F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.log$", 1).alias("exec_id"), F.col("_metadata.file_block_start").alias("_split")]
     # The ids rise by one within a split, as a task reads it in one go.
     lines = stored_copy(raw.select(*split, F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")), "log-lines")
