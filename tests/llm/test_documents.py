@@ -185,6 +185,20 @@ def test_clean_short_texts_are_accepted(spark):
     assert len(found) == 203 and all(r.accepted for r in found)
 
 
+def test_compared_lines_take_little_disk(spark, tmp_path):
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)) for _ in range(200)]  # made up
+    docs = spark.createDataFrame([(2 * i + j, t + "." * j) for i, t in enumerate(lines) for j in range(2)], "doc_id long, text string")
+    before = spark.conf.get("panelops.store.dir")
+    spark.conf.set("panelops.store.dir", str(tmp_path))
+    try:
+        marked = line_dedup.mark_lines(docs).collect()
+    finally:
+        spark.conf.set("panelops.store.dir", before)
+    assert {(r.doc_id, r.first_doc_id) for r in marked} == {(i, i - i % 2) for i in range(400)}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * 400 * 2000
+
+
 def test_odd_labelled_texts_do_not_let_others_pass(spark):
     draw = random.Random(5)
     # made-up noise, most of it with a label, and made-up texts of a rare language with many letters
