@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,27 @@ def test_near_copies(docs, none):
     assert ngram_join.linked_documents(none).count() == 0
 
 
+def peak_memory(call):
+    """The result of ``call`` and the most bytes that it held at a time."""
+    tracemalloc.start()
+    try:
+        return call(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_repeated_shingles_are_counted_in_little_memory():
+    draw = random.Random(8)
+    texts = [" ".join(f"{draw.randrange(10**6)}" for _ in range(400)) for _ in range(1500)]
+    texts += [texts[0], texts[1], texts[1], ""]
+    every, n = np.unique(np.concatenate(ngram_join.shingle_sets(texts)), return_counts=True)
+    (shingles, counts), peak = peak_memory(lambda: ngram_join.repeated_shingles(texts))
+    assert shingles.tolist() == every[n > 1].tolist() and counts.tolist() == n[n > 1].tolist()
+    assert set(counts.tolist()) == {2, 3}
+    assert peak < 4 * 8 * n.sum()
+    assert [len(x) for x in ngram_join.repeated_shingles([""])] == [0, 0]
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(200))
     random.Random(1).shuffle(ids)
@@ -228,6 +250,15 @@ def test_language_probabilities_sum_to_one():
     assert np.all(np.exp(last).sum(0) < 1.05)
 
 
+def test_many_texts_are_scored_in_little_memory():
+    model = language_id.fit_texts({"x": [" ".join(WORDS)], "y": ["zig zag zog"]})
+    texts = [" ".join(WORDS * 20)] * 500
+    model.measure(texts[:1])
+    (entropy, size), peak = peak_memory(lambda: model.measure(texts))
+    assert np.allclose(entropy, model.measure(texts[:1])[0]) and len(set(size.tolist())) == 1
+    assert peak < 32 << 20
+
+
 def test_model_without_labels(none, docs):
     got = language_id.identify(docs, language_id.fit(none)).collect()
     assert {r.lang_pred for r in got} == {"und"}
