@@ -274,6 +274,17 @@ def test_lines(spark):
     assert left == {1: (f"{long}\nshort\n",), 2: ("other words here",), 3: (None,), 4: ("",)}
 
 
+def test_lines_of_unlike_size_are_not_compared(spark):
+    docs = spark.createDataFrame([(n, "".join(chr(0x4E00 + i) for i in range(n + 7))) for n in (79, 80, 100)], "doc_id long, text string")
+    signed = line_dedup.signed_lines(docs)
+    assert {r.doc_id: r["size"] for r in signed.collect()} == {79: 79, 80: 80, 100: 100}
+    pairs = spark.createDataFrame([(79, 80), (79, 100), (80, 100), (100, 80)], "a long, b long")
+    left = line_dedup.of_like_size(pairs, signed.select(signed["doc_id"].alias("node"), "size"))
+    assert {tuple(r) for r in left.collect()} == {(79, 80), (80, 100), (100, 80)}
+    # the first 80 of 100 shingles are just enough for near copies
+    assert {r.doc_id: r.first_doc_id for r in line_dedup.mark_lines(docs).collect()} == {79: 79, 80: 79, 100: 79}
+
+
 def test_near_copies_among_lines_of_one_template(spark):
     draw = random.Random(5)
     fixed = [f"fixed{i:02}" for i in range(17)]
