@@ -10,6 +10,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from panelops.llm import byte_bpe, components, exact_dedup, language_id, line_dedup, ngram_join, packing, token_counts
@@ -221,6 +222,27 @@ def test_compared_lines_take_little_disk(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 2 * 400 * 2000
 
 
+def test_lines_with_a_passage_in_common_take_little_disk(spark, tmp_path):
+    draw = random.Random(7)
+    passage = " ".join(WORDS)
+
+    def made_up() -> str:
+        return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(20))
+
+    lines = [f"{made_up()} {passage} {made_up()}" for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(lines + [t + " end" for t in lines[:50]])), "doc_id long, text string")
+    before = spark.conf.get("panelops.store.dir")
+    spark.conf.set("panelops.store.dir", str(tmp_path))
+    try:
+        marked = line_dedup.mark_lines(docs).collect()
+    finally:
+        spark.conf.set("panelops.store.dir", before)
+    assert {r.doc_id: r.first_doc_id for r in marked} == {i: i if i < 600 else i - 600 for i in range(650)}
+    # pairs that cannot be near copies are told apart without their texts
+    stored = [pq.read_metadata(f).num_rows for f in tmp_path.glob("line-pairs-*/*.parquet")]
+    assert 50 <= sum(stored) < 1000
+
+
 def test_odd_labelled_texts_do_not_let_others_pass(spark):
     draw = random.Random(5)
     # made-up noise, most of it with a label, and made-up texts of a rare language with many letters
