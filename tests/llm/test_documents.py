@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -157,6 +158,25 @@ def test_words_have_the_ids_of_the_whole_tokenizer():
         assert words.encode(text) == words.whole(text), text
 
 
+def test_workers_do_not_keep_vocabularies_of_earlier_jobs():
+    words = packing.word_ids(tokenizer_file("word_bpe_49k.json"))
+    assert packing.word_ids(tokenizer_file("word_bpe_49k.json")) is words
+    assert words.encode("some words")
+    left = weakref.ref(words)
+    del words
+    language_id.characters(["another job"])
+    assert left() is None
+
+
+def test_workers_get_large_texts_in_small_batches(spark):
+    def measure(batch):
+        return pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(5000, numPartitions=1).selectExpr("repeat('made up ', 500) AS text")
+    sizes = [r["size"] for r in map_batches(texts, measure, "size long").collect()]
+    assert sum(sizes) >= 5000 * 4000 and max(sizes) < 6 << 20
+
+
 def test_packing_places_every_id_once(docs, none):
     from tokenizers import Tokenizer
 
