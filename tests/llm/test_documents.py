@@ -341,6 +341,22 @@ def test_near_copies_among_lines_of_one_template(spark):
     assert {r.doc_id: r.first_doc_id for r in marked} == {i: i if i < 1500 else i - 1500 for i in range(1600)}
 
 
+def test_hundreds_of_lines_are_compared_without_storing_their_shingles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MANY", 0, raising=False)
+    draw = random.Random(8)
+    fixed = [f"fixed{i:02}" for i in range(17)]
+    lines = [fixed + [f"{draw.randrange(10**7):07}" for _ in range(7)] for _ in range(300)]  # made up
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines + [[*x[:-1], "changed"] for x in lines[:60]])]
+    before = spark.conf.get("panelops.store.dir")
+    spark.conf.set("panelops.store.dir", str(tmp_path))
+    try:
+        marked = line_dedup.mark_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("panelops.store.dir", before)
+    assert {r.doc_id: r.first_doc_id for r in marked} == {i: i if i < 300 else i - 300 for i in range(360)}
+    assert sum(pq.read_metadata(f).num_rows for f in tmp_path.glob("split-blocks-*/*.parquet")) < 3 * 360
+
+
 def test_near_copies_without_spaces(spark):
     draw = random.Random(6)
     texts = ["".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(120)) for _ in range(40)]
